@@ -54,19 +54,33 @@ def competition_rank(placed: DataFrame, pub_rollup: DataFrame) -> DataFrame:
             .select(*SPOT, "species_count", F.rank().over(w).alias("competition_rank")))
 
 
-def spots_for_species(pub_rollup: DataFrame, daily: DataFrame, placed: DataFrame, name: str,
+def most_detected_species(pub_rollup: DataFrame) -> DataFrame:
+    """One-row frame naming the public species with the most detections (ties: smallest name)."""
+    totals = pub_rollup.groupBy("scientific_name").agg(F.sum("detection_count").alias("_n"))
+    return (totals.orderBy(F.desc("_n"), "scientific_name").limit(1)
+            .select(F.col("scientific_name").alias("_target")))
+
+
+def spots_for_species(pub_rollup: DataFrame, daily: DataFrame, placed: DataFrame, name: str | None = None,
                       start=None, end=None) -> DataFrame:
-    """Spots where one public species was detected, ranked by detections (optionally in a window)."""
+    """Spots where one public species was detected, ranked by detections (optionally in a window).
+
+    Without a name the question is asked for the most detected public species, chosen
+    inside the plan rather than collected to the driver.
+    """
     if (start is None) != (end is None):
         raise ValueError("give both window dates or neither")
-    rows = pub_rollup.filter(F.col("scientific_name") == F.lit(name))
+    if name is None:
+        target = most_detected_species(pub_rollup)
+        rows = pub_rollup.join(target, F.col("scientific_name") == F.col("_target"), "left_semi")
+    else:
+        rows = pub_rollup.filter(F.col("scientific_name") == F.lit(name))
     if start is None:
         hits = rows.select(*SPOT, F.col("detection_count").alias("detections"))
     else:
         d1, d2 = check_window(start, end)
-        hits = (daily.filter((F.col("scientific_name") == F.lit(name))
-                             & F.col("observation_date").between(F.lit(d1), F.lit(d2)))
-                .join(rows.select(*SPOT), SPOT_L, "left_semi")
+        in_window = daily.filter(F.col("observation_date").between(F.lit(d1), F.lit(d2)))
+        hits = (in_window.join(rows.select(*SPOT_SPECIES), list(SPOT_SPECIES), "left_semi")
                 .groupBy(*SPOT).agg(F.sum("detection_count").alias("detections")))
     w = Window.orderBy(F.desc("detections"), "project", "spot_key")
     return hits.select(*SPOT, "detections", F.row_number().over(w).alias("rank"))

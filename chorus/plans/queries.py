@@ -328,7 +328,7 @@ def competition_rank(spark, root):
     return questions.competition_rank(c.placed, c.placed_public_rollup)
 
 
-def spots_for_species(spark, root, name: str, start=None, end=None):
+def spots_for_species(spark, root, name: str | None = None, start=None, end=None):
     c = _cat(spark, root)
     return questions.spots_for_species(c.placed_public_rollup, c.daily, c.placed, name, start, end)
 
