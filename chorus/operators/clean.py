@@ -163,7 +163,10 @@ def dedupe(gated_usable: DataFrame) -> DataFrame:
     hot spot or species does not concentrate rows in one task; Spark applies the
     ``row_number() = 1`` limit per partition before the shuffle.
     """
-    w = Window.partitionBy(*DUPLICATE_KEY).orderBy(*ARRIVAL_ORDER)
+    # Copies sharing an arrival position are ordered by their remaining values, so a
+    # rerun keeps the same copy.
+    rest = [c for c in gated_usable.columns if c not in DUPLICATE_KEY and c not in ARRIVAL_ORDER]
+    w = Window.partitionBy(*DUPLICATE_KEY).orderBy(*ARRIVAL_ORDER, *[F.col(c).asc_nulls_first() for c in rest])
     return (gated_usable.withColumn("_rn", F.row_number().over(w))
             .filter(F.col("_rn") == 1).drop("_rn"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chorus.functions.text import spot_key, strip_ws
 from chorus.operators.clean import nan_to_null
 from chorus.operators.places import job_order_by_id
+from chorus.operators.rollups import exact_mean
 
 
 def verdicts(verdict_rows: DataFrame, job_manifest: DataFrame) -> DataFrame:
@@ -73,7 +74,8 @@ def soundscape_indices(soundscape_rows: DataFrame, job_manifest: DataFrame) -> D
                          F.round("value", 4).alias("value")))
     wide_rows = (rows.filter(F.col("layout") == "wide")
                  .groupBy("project", "spot_key", "index_name", "job_order", "file_name")
-                 .agg(F.round(F.avg("value"), 4).alias("value"), F.max("row_no").alias("row_no")))
+                 .agg(F.round(exact_mean(F.col("value")), 4).cast("double").alias("value"),
+                      F.max("row_no").alias("row_no")))
     both = long_rows.unionByName(wide_rows)
     return (both.groupBy("project", "spot_key", "index_name")
             .agg(F.max_by("value", F.struct("job_order", "file_name", "row_no")).alias("value")))

@@ -26,6 +26,11 @@ def _first_in_arrival(value: Column) -> Column:
     return F.min_by(value, order)
 
 
+def exact_mean(col: Column) -> Column:
+    """Mean of the values as written (decimal arithmetic), so half-up rounding of a tie is exact."""
+    return F.avg(col.cast("decimal(20,10)"))
+
+
 def spot_species_daily(clean: DataFrame) -> DataFrame:
     """Detections per spot, species and day (no zero rows)."""
     return (clean.groupBy(*SPOT_SPECIES, "observation_date")
@@ -37,14 +42,14 @@ def species_core(clean: DataFrame) -> DataFrame:
     hour_counters = [F.count(F.when(F.col("hour") == h, 1)).alias(f"_h{h}") for h in range(HOURS)]
     agg = (clean.groupBy(*SPOT_SPECIES)
            .agg(F.count(F.lit(1)).alias("detection_count"),
-                F.avg("confidence").alias("_avg_conf"),
+                exact_mean(F.col("confidence")).alias("_avg_conf"),
                 F.max("confidence").alias("_max_conf"),
                 F.min("observation_date").alias("first_detection_date"),
                 F.max("observation_date").alias("last_detection_date"),
                 F.mode("common_name", True).alias("common_name"),
                 _first_in_arrival(F.col("category")).alias("iucn_category"),
                 *hour_counters))
-    return (agg.withColumn("average_confidence", F.round("_avg_conf", 4))
+    return (agg.withColumn("average_confidence", F.round("_avg_conf", 4).cast("double"))
             .withColumn("maximum_confidence", F.round("_max_conf", 4))
             .withColumn("hourly_counts", F.array(*[F.col(f"_h{h}") for h in range(HOURS)]))
             .drop("_avg_conf", "_max_conf", *[f"_h{h}" for h in range(HOURS)]))

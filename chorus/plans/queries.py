@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from chorus.operators import audio, audits, clean, jobs, places, projects, questions, recordings, registry, rollups
 from chorus.operators import snippets as snip
+from chorus.plans import publish
 from chorus.plans.catalogue import Catalogue
+from chorus.streaming import lateness
 
 SPOT = ["project", "spot_key"]
 SPOT_SPECIES = ["project", "spot_key", "scientific_name"]
@@ -385,6 +387,23 @@ def export_spot_features(spark, root):
     return questions.export_spot_features(c.placed, c.spots)
 
 
+def late_detections(spark, root, lateness_hours: int = 72):
+    return lateness.late_detections(_cat(spark, root).clean, lateness_hours)
+
+
+# ------------------------------------------------------------------ publishing
+def index_all_projects(spark, root, out: str | None = None):
+    return publish.index_all_projects(spark, root, out).counts
+
+
+def index_one_project(spark, root, project: str, out: str | None = None):
+    return publish.index_one_project(spark, root, project, out).counts
+
+
+def dry_run_index(spark, root, published_out: str | None = None):
+    return publish.dry_run_index(spark, root, published_out)
+
+
 # ------------------------------------------------------------------ audits and registration
 def index_warnings(spark, root):
     c = _cat(spark, root)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,15 +40,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs cut lineage and keep durable state only there, never in a folder local
-    to one machine. A session without the setting is a configuration error.
+    to one machine. On a cluster a session without the setting is a configuration
+    error; a local-mode session (one machine) gets a fresh folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return _local_path(root)
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder for "
                            "durable intermediate tables and streaming state")
-    return root
+    root = tempfile.mkdtemp(prefix="chorus-checkpoint-")
+    spark.sparkContext.setCheckpointDir(root)
+    return _local_path(spark.sparkContext.getCheckpointDir() or root)
+
+
+def _local_path(uri: str) -> str:
+    """Plain path for a ``file:`` URI (the manifests are written with ordinary file calls)."""
+    if uri.startswith("file://"):
+        return uri[len("file://"):]
+    if uri.startswith("file:"):
+        return uri[len("file:"):]
+    return uri
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
