@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 # separators, narrow no-break space, medium mathematical space, ideographic space.
 WHITESPACE_CHARS = "".join(chr(c) for c in range(sys.maxunicode + 1) if chr(c).isspace())
 WHITESPACE_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE_CHARS) + "]"
-ASCII_ONLY = r"^[\x{0}-\x{7f}]*$"
 
 
 @lru_cache(maxsize=1)
@@ -57,20 +56,34 @@ def strip_ws(col: Column) -> Column:
 
 
 def casefold(col: Column) -> Column:
-    """Full Unicode case folding; ASCII text takes the plain ``lower`` path."""
+    """Full Unicode case folding; ASCII text takes the plain ``lower`` path.
+
+    Non-ASCII text is lower-cased, single-character folds are applied with one
+    ``translate``, and the rare characters folding to several characters are
+    looked up character by character in one constant map.
+    """
     src, dst, multi = _fold_table()
     multi_class = "[" + "".join(f"\\x{{{ord(a):x}}}" for a, _ in multi) + "]"
     lowered = F.translate(F.lower(col), src, dst)
-    expanded = lowered
-    for ch, repl in multi:
-        expanded = F.replace(expanded, F.lit(ch), F.lit(repl))
+    folds = F.create_map(*[F.lit(x) for pair in multi for x in pair])
+    expanded = F.array_join(F.transform(F.split(lowered, ""), lambda c: F.coalesce(folds[c], c)), "")
     slow = F.when(lowered.rlike(multi_class), expanded).otherwise(lowered)
-    return F.when(col.rlike(ASCII_ONLY), F.lower(col)).otherwise(slow)
+    return F.when(is_ascii(col), F.lower(col)).otherwise(slow)
+
+
+def is_ascii(col: Column) -> Column:
+    """True when every character is ASCII (UTF-8 length equals character length)."""
+    return F.octet_length(col) == F.length(col)
+
+
+def remove_ws(col: Column) -> Column:
+    """Delete every Unicode white-space character (a per-character lookup, no regex)."""
+    return F.translate(col, WHITESPACE_CHARS, "")
 
 
 def spot_key(col: Column) -> Column:
     """Fold a raw spot spelling to the key deciding which spellings are one place."""
-    return casefold(F.regexp_replace(col, WHITESPACE_CLASS + "+", ""))
+    return casefold(remove_ws(col))
 
 
 def spot_key_usable(key: Column) -> Column:

@@ -130,7 +130,7 @@ def primary_output(jobs: DataFrame) -> DataFrame:
     names = F.filter(F.transform(F.coalesce(F.col("result_files"), F.array()), lambda f: basename(f["path"])),
                      lambda n: n.isNotNull())
     low = F.lower
-    keep = F.filter(names, lambda n: ~low(n).endswith(".stac.json") & ~low(n).endswith(".log")
+    keep = F.filter(names, lambda n: ~n.endswith(".stac.json") & ~low(n).endswith(".log")
                     & ~low(n).endswith(".err") & ~n.startswith("_"))
     cands = F.when(F.size(keep) > 0, keep).otherwise(names)
     csvs = F.filter(cands, lambda n: low(n).endswith(".csv"))

@@ -70,13 +70,18 @@ LEFT JOIN ({CATEGORY_MAP_SQL}) m
 WHERE d.project IN ({PUBLIC_PROJECTS_SQL})
 """
 
+# Copies at the same arrival position are ordered by their remaining values.
+_TIE_BREAK = ", ".join(f"{c} ASC NULLS FIRST" for c in (
+    "common_name", "filepath", "spot", "date", "hour_ok", "end_time", "label", "min_confidence", "iucn_category",
+    "audio_id", "observation_date", "spot_key", "spot_label", "category"))
+
 CLEAN_DETECTIONS_SQL = f"""
 SELECT project, source_file, line_no, arrived_at, spot_key, spot_label, scientific_name, common_name,
        conf AS confidence, observation_date, hour_ok AS hour, filename, start_time, end_time,
        min_confidence, category, audio_id
 FROM (
   SELECT *, row_number() OVER (PARTITION BY project, filename, start_time, scientific_name, conf
-                               ORDER BY arrived_at, source_file, line_no) AS rn
+                               ORDER BY arrived_at, source_file, line_no, {_TIE_BREAK}) AS rn
   FROM ({CATEGORISED_SQL})
   WHERE coalesce(upper({_strip('category')}), 'UNKNOWN') NOT IN ({_DROPPED})
     AND spot_key IS NOT NULL AND spot_key NOT IN ('', 'nan', 'none')

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from chorus.operators import (audio, clean, enrich, jobs, places, projects, questions, recordings, rollups,
@@ -28,10 +29,11 @@ class Catalogue:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, *, tables: RawTables | None = None,
-                 previous_spots: DataFrame | None = None):
+                 previous_spots: DataFrame | None = None, share_clean: bool = True):
         self.spark = spark
         self.raw = tables if tables is not None else RawTables(spark, root)
         self.previous_spots = previous_spots
+        self.share_clean = share_clean
 
     # ---------------------------------------------------------------- projects
     @cached_property
@@ -55,8 +57,14 @@ class Catalogue:
 
     @cached_property
     def clean(self) -> DataFrame:
-        """Clean detections (contract columns plus ``arrived_at`` for first-row rules)."""
-        return clean.clean_detections(self.raw.detections, self.public_projects, self.category_map)
+        """Clean detections (contract columns plus ``arrived_at`` for first-row rules).
+
+        Each consumer prunes different columns, so without sharing Spark would rerun
+        scan, gate and dedupe once per consumer. The stage is persisted (memory, then
+        disk); lost blocks are recomputed from lineage if an executor goes away.
+        """
+        df = clean.clean_detections(self.raw.detections, self.public_projects, self.category_map)
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.share_clean else df
 
     def materialise(self, path: str) -> "Catalogue":
         """Write the clean stage once and read it back, cutting lineage for a multi-output job."""
