@@ -73,8 +73,13 @@ def _merged_params(tasks: Column) -> Column:
 def job_facts(jobs: DataFrame) -> DataFrame:
     """One status, start, finish and merged parameter list per job."""
     tasks = F.col("tasks")
-    started_text = F.coalesce(F.array_min(F.transform(tasks, lambda t: t["started_at"])), F.col("created_at"))
-    finished_text = F.array_max(F.transform(tasks, lambda t: t["finished_at"]))
+
+    def given(field: str) -> Column:
+        # Times that are missing or blank do not take part in earliest / latest.
+        return F.filter(F.transform(tasks, lambda t: t[field]), lambda v: v.isNotNull() & (v != ""))
+
+    started_text = F.coalesce(F.array_min(given("started_at")), F.col("created_at"))
+    finished_text = F.array_max(given("finished_at"))
     return jobs.select(*JOB, _status(tasks).alias("status"),
                        parse_timestamp(started_text).alias("started_at"),
                        parse_timestamp(finished_text).alias("finished_at"),

@@ -61,3 +61,12 @@ def register_spots(registrations: DataFrame) -> DataFrame:
                 .select("batch_id", "row_no", F.lit("rejected").alias("status"),
                         F.lit(None).cast("long").alias("canonical_row_no")))
     return linked.unionByName(rejected)
+
+
+def append_created(registrations: DataFrame, result: DataFrame, registered: str) -> None:
+    """Append the created spots of a batch to the registered-spots table."""
+    created = (validate_spots(registrations)
+               .join(result.filter(F.col("status") == "created").select("batch_id", "row_no", "canonical_row_no"),
+                     ["batch_id", "row_no"])
+               .drop("valid", "reason"))
+    created.write.mode("append").parquet(registered)

@@ -197,6 +197,9 @@ def index_all_projects(spark: SparkSession, root: str, out: str | None = None) -
     raw = RawTables(spark, root)
     cat = _materialised_catalogue(spark, raw, out, run_id)
     written = _write_pass(spark, cat, out, run_id, only=None)
+    # Projects whose inputs cannot be used are quarantined with a reason; the rest go on.
+    (projects.rejected_projects(raw.project_meta)
+     .write.mode("overwrite").parquet(os.path.join(_run_dir(out, run_id), "rejected_projects")))
     # The manifest is driver-side metadata: one entry per public project folder.
     public = [r["project"] for r in cat.public_projects.collect()]
     with_rows = _projects_with_rows(_run_dir(out, run_id), list(TABLE_KEYS))

@@ -8,6 +8,8 @@ parameters as keyword arguments with documented defaults.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from chorus.operators import audio, audits, clean, jobs, places, projects, quest
 from chorus.operators import snippets as snip
 from chorus.plans import publish
 from chorus.plans.catalogue import Catalogue
+from chorus.session import scratch_path
+from chorus.sources.tables import check_required_columns, table_path
 from chorus.streaming import lateness
 
 SPOT = ["project", "spot_key"]
@@ -83,9 +87,20 @@ def dedupe_detections(spark, root):
     return _cat(spark, root).clean.select(*clean.CLEAN_COLUMNS)
 
 
-def ingest_detections(spark, root):
+def ingest_detections(spark, root, out: str | None = None):
+    """Typed detection lines split into usable and quarantined rows.
+
+    Fails naming any missing required column of the detection file. Writes the
+    usable lines as the cleaned stage and the rest, with their reason, as the
+    quarantine, under ``out`` (a fresh checkpoint-folder path by default).
+    """
+    check_required_columns(spark.read.parquet(table_path(root, "detections")).columns)
     c = _cat(spark, root)
-    return clean.ingest_detections(c.raw.detections, c.public_projects)
+    split = clean.ingest_detections(c.raw.detections, c.public_projects)
+    target = out or scratch_path(spark, "ingest")
+    split.filter("ok").write.mode("overwrite").parquet(os.path.join(target, "clean_stage"))
+    split.filter("NOT ok").write.mode("overwrite").parquet(os.path.join(target, "quarantine"))
+    return split
 
 
 # ------------------------------------------------------------------ rollups
@@ -258,9 +273,12 @@ def species_spot_count(spark, root):
     return questions.species_spot_count(c.public_species, c.placed_public_rollup)
 
 
-def species_document(spark, root):
+def species_document(spark, root, out: str | None = None):
+    """Species documents; also written as JSON lines to ``out`` (a fresh checkpoint-folder path by default)."""
     c = _cat(spark, root)
-    return questions.species_document(c.public_species, c.placed_public_rollup)
+    docs = questions.species_document(c.public_species, c.placed_public_rollup)
+    docs.write.mode("overwrite").json(out or scratch_path(spark, "species-documents"))
+    return docs
 
 
 # ------------------------------------------------------------------ snippets
@@ -382,9 +400,12 @@ def environment_window(spark, root, start=DEFAULT_WINDOW[0], end=DEFAULT_WINDOW[
     return questions.environment_window(c.raw.weather_daily, c.placed, start, end)
 
 
-def export_spot_features(spark, root):
+def export_spot_features(spark, root, out: str | None = None):
+    """GeoJSON point features; the collection is also written as text lines, one feature per line."""
     c = _cat(spark, root)
-    return questions.export_spot_features(c.placed, c.spots)
+    features = questions.export_spot_features(c.placed, c.spots)
+    features.select("feature").write.mode("overwrite").text(out or scratch_path(spark, "spot-features"))
+    return features
 
 
 def late_detections(spark, root, lateness_hours: int = 72):
@@ -423,8 +444,13 @@ def validate_spots(spark, root):
     return registry.validate_spots(_cat(spark, root).raw.spot_registrations).drop("latitude", "longitude")
 
 
-def register_spots(spark, root):
-    return registry.register_spots(_cat(spark, root).raw.spot_registrations)
+def register_spots(spark, root, registered: str | None = None):
+    """Apply registration batches; created spots are appended to the ``registered`` table."""
+    raw = _cat(spark, root).raw.spot_registrations
+    result = registry.register_spots(raw)
+    registry.append_created(raw, result, registered or scratch_path(spark, "registered-spots"))
+    return result
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F"}]
+__all__ = [n for n, v in list(globals().items())
+           if callable(v) and getattr(v, "__module__", None) == __name__ and not n.startswith("_")]
