@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chorus.functions.text import clean_name, spot_key
@@ -43,14 +43,13 @@ def modal_position(audio_files: DataFrame, public: DataFrame) -> DataFrame:
              .select("project", spot_key(F.col("spot_dir")).alias("spot_key"),
                      F.col("gps_lat").alias("lat"), F.col("gps_lon").alias("lon")))
     pairs = fixes.groupBy("project", "spot_key", "lat", "lon").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("project", "spot_key").orderBy(F.desc("n"), "lat", "lon")
-    totals = Window.partitionBy("project", "spot_key")
-    return (pairs.withColumn("_r", F.row_number().over(w))
-            .withColumn("fixes", F.sum("n").over(totals))
-            .withColumn("distinct_fixes", F.count(F.lit(1)).over(totals))
-            .filter("_r = 1")
-            .select("project", "spot_key", "lat", "lon", F.col("fixes").cast("long"),
-                    F.col("distinct_fixes").cast("long"),
+    # Most fixes first, then the smallest lat, then the smallest lon (negation is exact).
+    rank = F.struct(F.col("n"), F.lit(0.0) - F.col("lat"), F.lit(0.0) - F.col("lon"))
+    return (pairs.groupBy("project", "spot_key")
+            .agg(F.max_by(F.struct("lat", "lon"), rank).alias("_p"),
+                 F.sum("n").alias("fixes"), F.count(F.lit(1)).alias("distinct_fixes"))
+            .select("project", "spot_key", F.col("_p.lat").alias("lat"), F.col("_p.lon").alias("lon"),
+                    F.col("fixes").cast("long").alias("fixes"), F.col("distinct_fixes").cast("long").alias("distinct_fixes"),
                     (F.col("distinct_fixes") > 1).alias("conflicting")))
 
 

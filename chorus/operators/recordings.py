@@ -77,16 +77,28 @@ def recording_species(spot_recs: DataFrame, public_occ: DataFrame, dim: DataFram
 
 
 def recording_pages(spot_recs: DataFrame, page_size: int = 25) -> DataFrame:
-    """Page numbers for each spot's recordings, newest first; any page is one filter away."""
+    """Page numbers for each spot's recordings, newest first; any page is one filter away.
+
+    A spot may hold a large share of all recordings, so positions are not numbered in
+    one window over the whole spot. Recordings are numbered within (spot, day) and
+    offset by the number of recordings on newer days of the spot, which comes from a
+    small spot x day count table.
+    """
     if not 1 <= int(page_size) <= 100:
         raise ValueError(f"page size must be within 1..100, got {page_size}")
-    w = Window.partitionBy("project", "spot_key").orderBy(F.desc_nulls_last("recorded_date"), "filename")
-    total = F.count(F.lit(1)).over(Window.partitionBy("project", "spot_key"))
     L = int(page_size)
-    return (spot_recs.withColumn("position", F.row_number().over(w))
-            .withColumn("total", total)
+    day = ["project", "spot_key", "recorded_date"]
+    per_day = spot_recs.groupBy(*day).agg(F.count(F.lit(1)).alias("_n"))
+    newer_first = (Window.partitionBy("project", "spot_key").orderBy(F.desc_nulls_last("recorded_date"))
+                   .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = per_day.select(*day, F.coalesce(F.sum("_n").over(newer_first), F.lit(0)).alias("_offset"),
+                             F.sum("_n").over(Window.partitionBy("project", "spot_key")).alias("total"))
+    within = Window.partitionBy(*day).orderBy("filename")
+    return (spot_recs.withColumn("_r", F.row_number().over(within))
+            .join(offsets, day, "left")
+            .withColumn("position", (F.col("_offset") + F.col("_r")).cast("int"))
             .withColumn("page", ((F.col("position") - 1) / L).cast("int") + 1)
-            .select(*REC, "position", "page", "total",
+            .select(*REC, "position", "page", F.col("total").cast("long").alias("total"),
                     (F.col("page") * L < F.col("total")).alias("has_next"),
                     (F.col("page") > 1).alias("has_previous")))
 
