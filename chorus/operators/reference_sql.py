@@ -188,6 +188,10 @@ FROM ({CATEGORISED_SQL}) GROUP BY ALL
 
 def oracle_statements() -> dict[str, str]:
     """Query name -> reference SQL."""
+    return {**_backbone(), **oracle_statements_extra(), **oracle_statements_catalogue()}
+
+
+def _backbone() -> dict[str, str]:
     return {
         "public_projects": PUBLIC_PROJECTS_SQL,
         "category_map": CATEGORY_MAP_SQL,
@@ -199,3 +203,232 @@ def oracle_statements() -> dict[str, str]:
         "usable_rows": USABLE_ROWS_SQL,
         "conservation_gate": CONSERVATION_GATE_SQL,
     }
+
+
+# ------------------------------------------------------------------ side tables
+JOB_MANIFEST_SQL = f"""
+SELECT project, script, job_id,
+       row_number() OVER (PARTITION BY project ORDER BY dir_mtime, script, job_id)::INTEGER AS job_order
+FROM (SELECT DISTINCT ON (project, script, job_id) * FROM job_manifests) j
+WHERE project IN ({PUBLIC_PROJECTS_SQL})
+  AND NOT starts_with(script, '.') AND NOT starts_with(script, '_')
+  AND NOT EXISTS (SELECT 1 FROM audio_files a WHERE a.project = j.project AND lower(a.spot_dir) = lower(j.script))
+"""
+
+LATEST_COORDINATES_SQL = f"""
+WITH jo AS (SELECT project, job_id, max(job_order) AS job_order FROM ({JOB_MANIFEST_SQL}) GROUP BY ALL),
+items AS (
+  SELECT g.project, {_spot_key('g.name')} AS spot_key, g.lat, g.lon, jo.job_order, g.pos
+  FROM (SELECT DISTINCT ON (project, job_id, pos) * FROM geo_points) g
+  JOIN jo ON jo.project = g.project AND jo.job_id = g.job_id
+  WHERE g.lat IS NOT NULL AND g.lon IS NOT NULL AND NOT isnan(g.lat) AND NOT isnan(g.lon)
+    AND g.lat BETWEEN -90 AND 90 AND g.lon BETWEEN -180 AND 180)
+SELECT project, spot_key, arg_max(lat, job_order * 1000000 + pos) AS lat, arg_max(lon, job_order * 1000000 + pos) AS lon
+FROM items WHERE spot_key <> '' GROUP BY ALL
+"""
+
+GEO_KEY_SQL = f"""
+SELECT project, spot_key, printf('%.5f', lat) || ':' || printf('%.5f', lon) AS geo_key
+FROM ({LATEST_COORDINATES_SQL})
+"""
+
+AUDIO_COUNTS_SQL = _AUDIO_COUNTS
+
+AUDIO_METADATA_SQL = f"""
+SELECT project, spot_dir, filename, {_spot_key('spot_dir')} AS spot_key,
+       coalesce(lower(filename) LIKE '%.wav', false) AS is_wav,
+       CASE WHEN lower(filename) LIKE '%.wav' AND frames IS NOT NULL AND sample_rate > 0
+            THEN round(frames::DECIMAL(38, 10) / sample_rate, 3)::DOUBLE END AS duration_s,
+       CASE WHEN lower(filename) LIKE '%.wav' THEN sample_rate END AS sample_rate
+FROM (SELECT DISTINCT ON (project, spot_dir, filename) * FROM audio_files)
+WHERE project IN ({PUBLIC_PROJECTS_SQL})
+"""
+
+VERDICTS_SQL = f"""
+WITH jo AS (SELECT project, job_id, max(job_order) AS job_order FROM ({JOB_MANIFEST_SQL}) GROUP BY ALL),
+rows AS (
+  SELECT v.*, jo.job_order,
+         EXISTS (SELECT 1 FROM verdict_rows b WHERE b.project = v.project AND b.job_id = v.job_id
+                 AND b.file_kind = 'by_spot') AS job_by_spot
+  FROM (SELECT DISTINCT ON (project, job_id, file_kind, row_no) * FROM verdict_rows) v
+  JOIN jo ON jo.project = v.project AND jo.job_id = v.job_id),
+chosen AS (
+  SELECT *, CASE WHEN file_kind = 'by_spot' THEN {_spot_key('spot')} ELSE '*' END AS spot_key
+  FROM rows WHERE (file_kind = 'by_spot' AND job_by_spot) OR (file_kind = 'all_species' AND NOT job_by_spot)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY project, spot_key, species ORDER BY job_order DESC, row_no DESC) AS r
+  FROM chosen),
+pooled AS (SELECT project, NOT bool_or(job_by_spot) AS pooled FROM rows GROUP BY project)
+SELECT r.project, r.spot_key, r.species, r.classification,
+       CASE WHEN isnan(sci) THEN NULL ELSE sci END AS sci,
+       CASE WHEN isnan(kurtosis) THEN NULL ELSE kurtosis END AS kurtosis,
+       CASE WHEN isnan(pmr) THEN NULL ELSE pmr END AS pmr, r.total_detections, p.pooled
+FROM ranked r JOIN pooled p USING (project) WHERE r.r = 1
+"""
+
+SOUNDSCAPE_INDICES_SQL = f"""
+WITH jo AS (SELECT project, job_id, max(job_order) AS job_order FROM ({JOB_MANIFEST_SQL}) GROUP BY ALL),
+rows AS (
+  SELECT s.project, s.file_name, s.layout, s.row_no, {_spot_key('s.spot')} AS spot_key,
+         {_strip('s.index_name')} AS index_name, jo.job_order,
+         CASE WHEN isnan(TRY_CAST({_strip('s.value_text')} AS DOUBLE)) THEN NULL
+              ELSE TRY_CAST({_strip('s.value_text')} AS DOUBLE) END AS value
+  FROM (SELECT DISTINCT ON (project, job_id, file_name, index_name, row_no) * FROM soundscape_rows) s
+  JOIN jo ON jo.project = s.project AND jo.job_id = s.job_id),
+vals AS (
+  SELECT project, spot_key, index_name, job_order, file_name, row_no,
+         round(value::DECIMAL(38, 10), 4)::DOUBLE AS value
+  FROM rows WHERE layout = 'long' AND value IS NOT NULL AND index_name <> ''
+  UNION ALL
+  SELECT project, spot_key, index_name, job_order, file_name, max(row_no),
+         round(avg(value::DECIMAL(38, 10)), 4)::DOUBLE
+  FROM rows WHERE layout = 'wide' AND value IS NOT NULL AND index_name <> '' GROUP BY 1, 2, 3, 4, 5)
+SELECT project, spot_key, index_name, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY project, spot_key, index_name
+                               ORDER BY job_order DESC, file_name DESC, row_no DESC) AS r FROM vals)
+WHERE r = 1
+"""
+
+SNIPPET_INDEX_SQL = f"""
+SELECT project, pos, entry_key,
+       CASE WHEN entry_kind <> 'object' THEN 'not_object'
+            WHEN snippet_rel_path IS NULL OR {_strip('snippet_rel_path')} = '' THEN 'no_path' END AS skip_reason,
+       CASE WHEN entry_kind = 'object' AND coalesce({_strip('snippet_rel_path')}, '') <> ''
+            THEN coalesce(max_confidence, 0.0) END AS confidence,
+       CASE WHEN entry_kind = 'object' AND coalesce({_strip('snippet_rel_path')}, '') <> ''
+            THEN regexp_extract(snippet_rel_path, '([^/]*)$', 1) END AS snippet_file
+FROM (SELECT DISTINCT ON (project, pos) * FROM snippet_entries)
+WHERE project IN ({PUBLIC_PROJECTS_SQL})
+"""
+
+VALIDATE_SPOTS_SQL = f"""
+SELECT batch_id, row_no, p AS source_project_id, s AS source_spot_id, n AS name,
+       CASE WHEN d <> '' THEN d END AS description, reason IS NULL AS valid, reason
+FROM (
+  SELECT *, CASE
+      WHEN p IS NULL OR p = '' THEN 'blank_project' WHEN length(p) > 120 THEN 'project_too_long'
+      WHEN s IS NULL OR s = '' THEN 'blank_spot' WHEN length(s) > 120 THEN 'spot_too_long'
+      WHEN n IS NULL OR n = '' THEN 'blank_name' WHEN length(n) > 200 THEN 'name_too_long'
+      WHEN latitude IS NULL OR isnan(latitude) OR latitude NOT BETWEEN -90 AND 90 THEN 'bad_latitude'
+      WHEN longitude IS NULL OR isnan(longitude) OR longitude NOT BETWEEN -180 AND 180 THEN 'bad_longitude'
+    END AS reason
+  FROM (SELECT batch_id, row_no, latitude, longitude, {_strip('source_project_id')} AS p,
+               {_strip('source_spot_id')} AS s, {_strip('name')} AS n, {_strip('description')} AS d
+        FROM (SELECT DISTINCT ON (batch_id, row_no) * FROM spot_registrations)))
+"""
+
+LEDGER_AUDIT_SQL = f"""
+WITH l AS (SELECT DISTINCT project, regexp_extract({_strip('line')}, '([^/]*)$', 1) AS name FROM processed_lines
+           WHERE project IN ({PUBLIC_PROJECTS_SQL})),
+d AS (SELECT DISTINCT project, regexp_extract({_strip('filename')}, '([^/]*)$', 1) AS name FROM detections
+      WHERE project IN ({PUBLIC_PROJECTS_SQL}) AND filename IS NOT NULL)
+SELECT coalesce(l.project, d.project) AS project, coalesce(l.name, d.name) AS name,
+       CASE WHEN l.name IS NULL THEN 'not_logged' ELSE 'no_detections' END AS side
+FROM (SELECT * FROM l WHERE {_strip('name')} <> '') l
+FULL JOIN (SELECT * FROM d WHERE {_strip('name')} <> '') d ON l.project = d.project AND l.name = d.name
+WHERE l.name IS NULL OR d.name IS NULL
+"""
+
+JOB_INPUTS_LABEL_SQL = f"""
+SELECT project, script, job_id, len(files)::BIGINT AS recording_count,
+       CASE WHEN len(files) > 0 THEN 'aggregate.csv + ' || len(files) || ' recording(s)' ELSE 'aggregate.csv' END
+         AS input_label,
+       files AS input_files
+FROM (SELECT project, script, job_id,
+             list_sort(list_distinct(list_filter(coalesce([a.filename FOR a IN audio_spots], []),
+                                                 lambda x: x IS NOT NULL))) AS files
+      FROM (SELECT DISTINCT ON (project, script, job_id) * FROM job_manifests)
+      WHERE project IN ({PUBLIC_PROJECTS_SQL}))
+"""
+
+PARSE_RECORDING_NAME_SQL = """
+SELECT project, spot_dir, filename,
+       CASE WHEN m THEN regexp_extract(filename, '^(.+)_([0-9]{8})_([0-9]{6})\\.[A-Za-z0-9]+$', 1) END AS name_spot,
+       CASE WHEN m THEN try_strptime(regexp_extract(filename, '_([0-9]{8})_[0-9]{6}\\.[A-Za-z0-9]+$', 1), '%Y%m%d')::DATE
+            END AS recorded_date,
+       CASE WHEN m THEN try_strptime(regexp_extract(filename, '_([0-9]{8}_[0-9]{6})\\.[A-Za-z0-9]+$', 1),
+                                     '%Y%m%d_%H%M%S') END AS recorded_at
+FROM (SELECT *, regexp_full_match(filename, '(.+)_([0-9]{8})_([0-9]{6})\\.[A-Za-z0-9]+') AS m
+      FROM (SELECT DISTINCT ON (project, spot_dir, filename) * FROM audio_files))
+"""
+
+
+def oracle_statements_extra() -> dict[str, str]:
+    return {
+        "job_manifest": JOB_MANIFEST_SQL,
+        "latest_coordinates": LATEST_COORDINATES_SQL,
+        "geo_key": GEO_KEY_SQL,
+        "audio_counts": AUDIO_COUNTS_SQL,
+        "audio_metadata": AUDIO_METADATA_SQL,
+        "verdicts": VERDICTS_SQL,
+        "soundscape_indices": SOUNDSCAPE_INDICES_SQL,
+        "snippet_index": SNIPPET_INDEX_SQL,
+        "validate_spots": VALIDATE_SPOTS_SQL,
+        "ledger_audit": LEDGER_AUDIT_SQL,
+        "job_inputs_label": JOB_INPUTS_LABEL_SQL,
+        "parse_recording_name": PARSE_RECORDING_NAME_SQL,
+    }
+
+
+# ------------------------------------------------------------------ catalogue level
+PLACED_SQL = f"""
+SELECT s.project, s.spot_key, s.spot_label AS name, c.lat, c.lon,
+       printf('%.5f', c.lat) || ':' || printf('%.5f', c.lon) AS geo_key
+FROM ({SPOT_ROLLUP_SQL}) s JOIN ({LATEST_COORDINATES_SQL}) c USING (project, spot_key)
+"""
+
+SPECIES_DIM_SQL = f"""
+WITH c AS ({CLEAN_DETECTIONS_SQL}),
+r AS ({SPOT_SPECIES_ROLLUP_SQL}),
+names AS (SELECT project, scientific_name, arg_min(common_name, spot_key) AS common_name FROM r GROUP BY ALL),
+cats AS (SELECT project, scientific_name, category FROM (
+           SELECT *, row_number() OVER (PARTITION BY project, scientific_name
+                                        ORDER BY spot_key, arrived_at, source_file, line_no) AS k
+           FROM c WHERE category IS NOT NULL) WHERE k = 1),
+per AS (SELECT n.project, n.scientific_name, n.common_name, k.category
+        FROM names n LEFT JOIN cats k USING (project, scientific_name))
+SELECT scientific_name, common_name, category FROM (
+  SELECT *, row_number() OVER (PARTITION BY scientific_name ORDER BY project DESC) AS k FROM per) WHERE k = 1
+"""
+
+PUBLIC_SPECIES_SQL = f"""
+SELECT d.* FROM ({SPECIES_DIM_SQL}) d
+WHERE d.category IS NOT NULL AND upper({_strip('d.category')}) NOT IN ({_DROPPED})
+  AND d.scientific_name IN (SELECT r.scientific_name FROM ({SPOT_SPECIES_ROLLUP_SQL}) r
+                            JOIN ({PLACED_SQL}) p USING (project, spot_key))
+"""
+
+THREATENED_SPOTS_SQL = f"""
+SELECT project, spot_key, name, threatened_richness,
+       row_number() OVER (ORDER BY threatened_richness DESC, name, project, spot_key)::INTEGER AS rank
+FROM (SELECT p.project, p.spot_key, p.name, count(*) AS threatened_richness
+      FROM ({PLACED_SQL}) p JOIN ({SPOT_SPECIES_ROLLUP_SQL}) r USING (project, spot_key)
+      JOIN ({SPECIES_DIM_SQL}) d USING (scientific_name)
+      WHERE upper({_strip('d.category')}) IN ('VU', 'VULNERABLE') GROUP BY ALL)
+"""
+
+SPOT_RANK_SQL = f"""
+SELECT r.scientific_name, r.project, r.spot_key, r.detection_count,
+       row_number() OVER (PARTITION BY r.scientific_name
+                          ORDER BY r.detection_count DESC, r.project, r.spot_key)::INTEGER AS spot_rank
+FROM ({SPOT_SPECIES_ROLLUP_SQL}) r JOIN ({PLACED_SQL}) p USING (project, spot_key)
+WHERE r.scientific_name IN (SELECT scientific_name FROM ({PUBLIC_SPECIES_SQL}))
+"""
+
+OCCURRENCES_SQL = f"""
+SELECT c.project, c.source_file, c.line_no, c.spot_key, regexp_extract({_strip('c.filename')}, '([^/]*)$', 1) AS filename,
+       c.scientific_name, c.confidence, c.start_time, c.end_time
+FROM ({CLEAN_DETECTIONS_SQL}) c JOIN ({PLACED_SQL}) p USING (project, spot_key)
+WHERE regexp_extract({_strip('c.filename')}, '([^/]*)$', 1) <> ''
+"""
+
+
+def oracle_statements_catalogue() -> dict[str, str]:
+    return {
+        "place_spots": PLACED_SQL,
+        "species_dim": SPECIES_DIM_SQL,
+        "public_species": PUBLIC_SPECIES_SQL,
+        "threatened_spots": THREATENED_SPOTS_SQL,
+        "spot_rank": SPOT_RANK_SQL,
+        "occurrences": OCCURRENCES_SQL,
+    }
