@@ -188,7 +188,7 @@ FROM ({CATEGORISED_SQL}) GROUP BY ALL
 
 def oracle_statements() -> dict[str, str]:
     """Query name -> reference SQL."""
-    return {**_backbone(), **oracle_statements_extra(), **oracle_statements_catalogue()}
+    return {**_backbone(), **oracle_statements_extra(), **oracle_statements_catalogue(), **oracle_statements_jobs()}
 
 
 def _backbone() -> dict[str, str]:
@@ -432,3 +432,180 @@ def oracle_statements_catalogue() -> dict[str, str]:
         "spot_rank": SPOT_RANK_SQL,
         "occurrences": OCCURRENCES_SQL,
     }
+
+
+# ------------------------------------------------------------------ jobs, recordings, snippets
+_PUBLIC_JOBS = f"""(SELECT * FROM (SELECT DISTINCT ON (project, script, job_id) * FROM job_manifests)
+                    WHERE project IN ({PUBLIC_PROJECTS_SQL}))"""
+
+JOB_FACTS_SQL = f"""
+WITH j AS (SELECT j.*, m.job_order FROM {_PUBLIC_JOBS} j JOIN ({JOB_MANIFEST_SQL}) m USING (project, script, job_id)),
+s AS (
+  SELECT project, script, job_id, created_at, tasks,
+         [lower({_strip('t.status')}) FOR t IN coalesce(tasks, [])] AS st,
+         list_filter([t.started_at FOR t IN coalesce(tasks, [])], lambda v: v IS NOT NULL AND v <> '') AS starts,
+         list_filter([t.finished_at FOR t IN coalesce(tasks, [])], lambda v: v IS NOT NULL AND v <> '') AS ends
+  FROM j)
+SELECT project, script, job_id,
+       CASE WHEN len(st) = 0 THEN 'completed'
+            WHEN list_bool_or([coalesce(x IN ('failed', 'error'), false) FOR x IN st]) THEN 'failed'
+            WHEN list_bool_and([coalesce(x IN ('completed', 'success', 'succeeded', 'done'), false) FOR x IN st])
+              THEN 'completed'
+            ELSE 'running' END AS status,
+       TRY_CAST(coalesce(list_min(starts), created_at) AS TIMESTAMPTZ)::TIMESTAMP AS started_at,
+       TRY_CAST(list_max(ends) AS TIMESTAMPTZ)::TIMESTAMP AS finished_at
+FROM s
+"""
+
+PRIMARY_SHARE_SQL = f"""
+SELECT project, script, job_id, sh.step, sh.hash, sh.path, sh.expire, sh.has_password FROM (
+  SELECT project, script, job_id,
+         coalesce(list_filter(hs, lambda x: x.step = script)[1], hs[1]) AS sh
+  FROM (SELECT project, script, job_id,
+               list_filter(coalesce(shares, []), lambda x: x.hash IS NOT NULL AND {_strip('x.hash')} <> '') AS hs
+        FROM {_PUBLIC_JOBS}))
+WHERE sh IS NOT NULL
+"""
+
+SHARE_URL_SQL = f"""
+SELECT j.project, j.script, j.job_id,
+       CASE WHEN s.hash IS NULL OR (s.expire <> 0 AND s.expire <= 1767225600) THEN NULL
+            ELSE 'https://files.example.org/share/' || s.hash END AS url
+FROM {_PUBLIC_JOBS} j LEFT JOIN ({PRIMARY_SHARE_SQL}) s USING (project, script, job_id)
+"""
+
+PRIMARY_OUTPUT_SQL = f"""
+WITH n AS (
+  SELECT project, script, job_id,
+         list_filter([regexp_extract(f.path, '([^/]*)$', 1) FOR f IN coalesce(result_files, [])],
+                     lambda x: x IS NOT NULL) AS names
+  FROM {_PUBLIC_JOBS}),
+k AS (
+  SELECT *, list_filter(names, lambda x: NOT suffix(x, '.stac.json') AND NOT suffix(lower(x), '.log')
+                        AND NOT suffix(lower(x), '.err') AND NOT starts_with(x, '_')) AS keep
+  FROM n WHERE len(names) > 0),
+c AS (SELECT *, CASE WHEN len(keep) > 0 THEN keep ELSE names END AS cands FROM k),
+t AS (
+  SELECT *, CASE
+      WHEN len(list_filter(cands, lambda x: suffix(lower(x), '.csv'))) > 0
+        THEN list_filter(cands, lambda x: suffix(lower(x), '.csv'))
+      WHEN len(list_filter(cands, lambda x: NOT (suffix(lower(x), '.png') OR suffix(lower(x), '.jpg')
+                                          OR suffix(lower(x), '.jpeg') OR suffix(lower(x), '.svg')))) > 0
+        THEN list_filter(cands, lambda x: NOT (suffix(lower(x), '.png') OR suffix(lower(x), '.jpg')
+                                         OR suffix(lower(x), '.jpeg') OR suffix(lower(x), '.svg')))
+      ELSE cands END AS tier FROM c)
+SELECT project, script, job_id,
+       list_sort([{{'len': length(x), 'name': x}} FOR x IN tier])[1].name AS primary_name
+FROM t
+"""
+
+JOB_SPOT_KEYS_SQL = f"""
+SELECT DISTINCT project, script, job_id, {_spot_key('s')} AS spot_key
+FROM (SELECT project, script, job_id,
+             unnest(CASE WHEN len(coalesce(spots, [])) > 0 THEN spots
+                         ELSE [a.spot FOR a IN coalesce(audio_spots, [])] END) AS s
+      FROM {_PUBLIC_JOBS})
+WHERE s IS NOT NULL AND {_spot_key('s')} <> ''
+"""
+
+RECORDINGS_SQL = f"""
+WITH o AS (
+  SELECT c.*, regexp_extract({_strip('c.filename')}, '([^/]*)$', 1) AS fname
+  FROM ({CLEAN_DETECTIONS_SQL}) c JOIN ({PLACED_SQL}) p USING (project, spot_key)),
+f AS (
+  SELECT project, spot_key, fname, count(*) AS detections,
+         arg_min({{'d': observation_date}}, (arrived_at, source_file, line_no)).d AS recorded_date,
+         arg_min({{'h': hour}}, (arrived_at, source_file, line_no)).h AS hour,
+         arg_min({{'a': {_strip('audio_id')}}}, (arrived_at, source_file, line_no)).a AS given_id
+  FROM o WHERE fname <> '' GROUP BY ALL),
+m AS (
+  SELECT project, spot_key, filename, arg_min(duration_s, spot_dir) AS duration_s, arg_min(sample_rate, spot_dir) AS sample_rate
+  FROM ({AUDIO_METADATA_SQL}) GROUP BY ALL)
+SELECT f.project, f.spot_key, f.fname AS filename,
+       CASE WHEN coalesce(given_id, '') <> '' THEN given_id
+            ELSE 'aud_' || left(sha256({_strip('f.project')} || chr(0) || f.spot_key || chr(0) || f.fname), 24) END
+         AS audio_id,
+       'projects/' || f.project || '/' || f.spot_key || '/audio/' || f.fname AS relative_path,
+       recorded_date, hour, detections, m.duration_s, m.sample_rate
+FROM f LEFT JOIN m ON m.project = f.project AND m.spot_key = f.spot_key AND m.filename = f.fname
+"""
+
+MIGRATION_JOIN_SQL = f"""
+WITH r AS ({SPOT_SPECIES_ROLLUP_SQL}), v AS ({VERDICTS_SQL})
+SELECT r.project, r.spot_key, r.scientific_name,
+       coalesce(a.classification, b.classification) AS migration_class,
+       CASE WHEN a.species IS NOT NULL THEN a.spot_key WHEN b.species IS NOT NULL THEN '*' END AS verdict_spot,
+       CASE WHEN a.species IS NOT NULL THEN map_from_entries(list_filter(
+                [{{'k': 'sci', 'v': a.sci}}, {{'k': 'kurtosis', 'v': a.kurtosis}}, {{'k': 'pmr', 'v': a.pmr}}],
+                lambda e: e.v IS NOT NULL AND NOT isnan(e.v)))
+            WHEN b.species IS NOT NULL THEN map_from_entries(list_filter(
+                [{{'k': 'sci', 'v': b.sci}}, {{'k': 'kurtosis', 'v': b.kurtosis}}, {{'k': 'pmr', 'v': b.pmr}}],
+                lambda e: e.v IS NOT NULL AND NOT isnan(e.v)))
+            ELSE MAP {{}}::MAP(VARCHAR, DOUBLE) END AS metrics
+FROM r
+LEFT JOIN v a ON a.project = r.project AND a.spot_key = r.spot_key AND a.species = r.common_name
+LEFT JOIN v b ON b.project = r.project AND b.spot_key = '*' AND b.species = r.common_name
+"""
+
+UNANALYSED_AUDIO_SQL = f"""
+SELECT a.project, a.spot_dir, a.filename
+FROM (SELECT DISTINCT ON (project, spot_dir, filename) * FROM audio_files) a
+WHERE a.project IN ({PUBLIC_PROJECTS_SQL})
+  AND NOT EXISTS (SELECT 1 FROM detections d
+                  WHERE d.project = a.project
+                    AND regexp_extract({_strip('d.filename')}, '([^/]*)$', 1) = a.filename
+                    AND {_spot_key('d.spot')} = {_spot_key('a.spot_dir')})
+"""
+
+REGISTER_SPOTS_SQL = f"""
+WITH v AS ({VALIDATE_SPOTS_SQL}),
+r AS (SELECT v.*, s.latitude, s.longitude FROM v JOIN spot_registrations s USING (batch_id, row_no)),
+k AS (SELECT *, row_number() OVER (PARTITION BY source_project_id, source_spot_id ORDER BY batch_id, row_no) AS kr
+      FROM r WHERE valid),
+c AS (SELECT *, first_value(row_no) OVER (PARTITION BY latitude, longitude ORDER BY batch_id, row_no) AS canon
+      FROM k WHERE kr = 1)
+SELECT batch_id, row_no, 'rejected' AS status, NULL::BIGINT AS canonical_row_no FROM v WHERE NOT valid
+UNION ALL SELECT batch_id, row_no, 'conflict', NULL FROM k WHERE kr > 1
+UNION ALL SELECT batch_id, row_no, 'created', canon FROM c
+"""
+
+COMMON_NAME_MODE_SQL = f"""
+WITH c AS ({CLEAN_DETECTIONS_SQL}),
+n AS (SELECT project, spot_key, scientific_name, common_name, count(*) AS uses
+      FROM c WHERE common_name IS NOT NULL GROUP BY ALL),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY project, spot_key, scientific_name
+                                                     ORDER BY uses DESC, common_name) AS r FROM n) WHERE r = 1),
+keys AS (SELECT DISTINCT project, spot_key, scientific_name FROM c),
+var AS (SELECT project, spot_key, scientific_name, count(*) AS variants FROM n GROUP BY ALL)
+SELECT k.project, k.spot_key, k.scientific_name, t.common_name, t.uses, coalesce(v.variants, 0) AS variants
+FROM keys k LEFT JOIN top t USING (project, spot_key, scientific_name)
+LEFT JOIN var v USING (project, spot_key, scientific_name)
+"""
+
+DATE_WINDOW_SQL = f"""
+WITH d AS (SELECT * FROM ({SPOT_SPECIES_DAILY_SQL})
+           WHERE observation_date BETWEEN DATE '2025-04-01' AND DATE '2025-07-31'),
+r AS ({SPOT_SPECIES_ROLLUP_SQL}), a AS ({ACTIVITY_RANK_SQL})
+SELECT d.project, d.spot_key, d.scientific_name, sum(d.detection_count)::BIGINT AS window_count,
+       count(*) AS window_days, min(d.observation_date) AS window_first, max(d.observation_date) AS window_last,
+       list_sort(list({{'date': strftime(d.observation_date, '%Y-%m-%d'), 'count': d.detection_count}})) AS window_daily,
+       any_value(a.activity_rank) AS activity_rank, any_value(r.maximum_confidence) AS maximum_confidence
+FROM d JOIN r USING (project, spot_key, scientific_name) JOIN a USING (project, spot_key, scientific_name)
+GROUP BY 1, 2, 3
+"""
+
+
+def oracle_statements_jobs() -> dict[str, str]:
+    return {
+        "job_facts": JOB_FACTS_SQL,
+        "primary_share": PRIMARY_SHARE_SQL,
+        "share_url": SHARE_URL_SQL,
+        "primary_output": PRIMARY_OUTPUT_SQL,
+        "job_spot_keys": JOB_SPOT_KEYS_SQL,
+        "recordings": RECORDINGS_SQL,
+        "migration_join": MIGRATION_JOIN_SQL,
+        "unanalysed_audio": UNANALYSED_AUDIO_SQL,
+        "register_spots": REGISTER_SPOTS_SQL,
+        "common_name_mode": COMMON_NAME_MODE_SQL,
+        "date_window": DATE_WINDOW_SQL,
+    }

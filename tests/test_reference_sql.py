@@ -14,6 +14,8 @@ from compare import diff, duck_views
 # Reference SQL averages confidences in binary floating point; on an exact 4th-place
 # tie of the mean it may round the other way than the exact decimal mean.
 TIE_TOLERANT = {"spot_species_rollup": "average_confidence"}
+# Query names whose library function has a different name.
+FUNCTION = {"recordings": "recordings_table"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -21,8 +23,9 @@ TIE_TOLERANT = {"spot_species_rollup": "average_confidence"}
 def test_matches_reference(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
     con = duck_views(root, list(SCHEMAS))
+    con.execute("SET TimeZone='UTC'")
     ref = con.execute(oracle_statements()[name]).df()
-    got = getattr(q, name)(spark, root)
+    got = getattr(q, FUNCTION.get(name, name))(spark, root)
     cols = list(ref.columns)
     if name in TIE_TOLERANT:
         loose = TIE_TOLERANT[name]
