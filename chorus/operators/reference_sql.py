@@ -1,10 +1,14 @@
-"""Reference SQL (DuckDB dialect) stating what the backbone queries return.
+"""Reference SQL (DuckDB dialect) stating what the catalogue queries return.
 
 Each constant is a standalone query over the raw tables registered as views
 under their own names. They are written for clarity, not speed, and serve as an
 independent statement of the rules to compare the Spark jobs against. One
 simplification: DuckDB has no full Unicode case folding, so spot keys here use
 ``lower``; the two agree on every text without characters such as 'ß'.
+Queries whose result the rules leave partly open (which of two differing rows of
+one key is kept) or that need a previous published state have no statement here.
+Parameterised questions are stated for the parameters the named queries use by
+default (share base and moment, the 2025-04-01..2025-07-31 window, class Resident).
 """
 
 from __future__ import annotations
@@ -188,7 +192,8 @@ FROM ({CATEGORISED_SQL}) GROUP BY ALL
 
 def oracle_statements() -> dict[str, str]:
     """Query name -> reference SQL."""
-    return {**_backbone(), **oracle_statements_extra(), **oracle_statements_catalogue(), **oracle_statements_jobs()}
+    return {**_backbone(), **oracle_statements_extra(), **oracle_statements_catalogue(), **oracle_statements_jobs(),
+            **oracle_statements_questions()}
 
 
 def _backbone() -> dict[str, str]:
@@ -609,3 +614,216 @@ def oracle_statements_jobs() -> dict[str, str]:
         "common_name_mode": COMMON_NAME_MODE_SQL,
         "date_window": DATE_WINDOW_SQL,
     }
+
+
+# ------------------------------------------------------------------ remaining questions
+_PUB_ROLLUP = f"""(SELECT r.* FROM ({SPOT_SPECIES_ROLLUP_SQL}) r JOIN ({PLACED_SQL}) p USING (project, spot_key)
+                  WHERE r.scientific_name IN (SELECT scientific_name FROM ({PUBLIC_SPECIES_SQL})))"""
+
+_PUBLIC_OCC = f"""(SELECT * FROM ({OCCURRENCES_SQL})
+                   WHERE scientific_name IN (SELECT scientific_name FROM ({PUBLIC_SPECIES_SQL})))"""
+
+SNIPPET_SPECIES_SQL = f"""
+WITH u AS (SELECT i.project, i.pos, e.scientific_name AS sci, lower(e.common_name) AS cn
+           FROM ({SNIPPET_INDEX_SQL}) i JOIN (SELECT DISTINCT ON (project, pos) * FROM snippet_entries) e
+           USING (project, pos) WHERE i.skip_reason IS NULL),
+r AS ({SPOT_SPECIES_ROLLUP_SQL}), d AS ({SPECIES_DIM_SQL})
+SELECT u.project, u.pos, coalesce(
+  (SELECT min(r.scientific_name) FROM r WHERE r.project = u.project AND r.scientific_name = u.sci),
+  (SELECT min(r.scientific_name) FROM r WHERE r.project = u.project AND lower(r.common_name) = u.cn),
+  (SELECT min(d.scientific_name) FROM d WHERE d.scientific_name = u.sci),
+  (SELECT min(d.scientific_name) FROM d WHERE lower(d.common_name) = u.cn)) AS scientific_name
+FROM u
+"""
+
+SPOT_SNIPPETS_SQL = f"""
+WITH s AS ({SNIPPET_SPECIES_SQL}), i AS ({SNIPPET_INDEX_SQL}),
+e AS (SELECT DISTINCT ON (project, pos) * FROM snippet_entries),
+c AS (SELECT s.project, {_spot_key('e.spot')} AS spot_key, s.scientific_name, s.pos, i.snippet_file, i.confidence,
+             e.detection_start, e.detection_end, e.snippet_start, e.snippet_end
+      FROM s JOIN i USING (project, pos) JOIN e USING (project, pos)
+      WHERE s.scientific_name IS NOT NULL
+        AND (s.project, {_spot_key('e.spot')}, s.scientific_name) IN
+            (SELECT (project, spot_key, scientific_name) FROM ({SPOT_SPECIES_ROLLUP_SQL})))
+SELECT * EXCLUDE (k) FROM (SELECT *, row_number() OVER (PARTITION BY project, spot_key, scientific_name
+                                                       ORDER BY pos DESC) AS k FROM c) WHERE k = 1
+"""
+
+BEST_SNIPPET_SQL = f"""
+SELECT scientific_name, project, spot_key, pos, confidence, snippet_file FROM (
+  SELECT *, row_number() OVER (PARTITION BY scientific_name ORDER BY confidence DESC, project, pos) AS k
+  FROM ({SPOT_SNIPPETS_SQL})) WHERE k = 1
+"""
+
+SPOT_RECORDINGS_SQL = f"""
+SELECT o.project, o.spot_key, o.filename, any_value(r.recorded_date) AS recorded_date, count(*) AS occurrence_count,
+       max(o.confidence) AS max_confidence, min(o.start_time) AS first_start, max(o.end_time) AS last_end
+FROM {_PUBLIC_OCC} o JOIN ({RECORDINGS_SQL}) r USING (project, spot_key, filename)
+GROUP BY 1, 2, 3
+"""
+
+SPECIES_RECORDINGS_SQL = f"""
+SELECT scientific_name, project, spot_key, filename, count(*) AS occurrence_count, max(confidence) AS max_confidence,
+       min(start_time) AS first_start, max(end_time) AS last_end
+FROM {_PUBLIC_OCC} GROUP BY ALL
+"""
+
+VISIBLE_RECORDINGS_SQL = f"""
+SELECT project, spot_key, filename,
+       EXISTS (SELECT 1 FROM {_PUBLIC_OCC} o WHERE o.project = r.project AND o.spot_key = r.spot_key
+               AND o.filename = r.filename) AS visible
+FROM ({RECORDINGS_SQL}) r
+"""
+
+_JOB_SPOTS = f"""
+(SELECT k.project, k.script, k.job_id, k.spot_key,
+        CASE WHEN count(*) OVER (PARTITION BY k.project, k.script, k.job_id) = 1 THEN k.job_id
+             ELSE k.job_id || '#' || k.spot_key END AS row_id,
+        f.status, f.started_at, f.finished_at, o.primary_name, u.url
+ FROM ({JOB_SPOT_KEYS_SQL}) k JOIN ({PLACED_SQL}) p USING (project, spot_key)
+ LEFT JOIN ({JOB_FACTS_SQL}) f USING (project, script, job_id)
+ LEFT JOIN ({PRIMARY_OUTPUT_SQL}) o USING (project, script, job_id)
+ LEFT JOIN ({SHARE_URL_SQL}) u USING (project, script, job_id))
+"""
+
+JOB_SPOTS_SQL = f"SELECT * FROM {_JOB_SPOTS}"
+
+SPOT_JOBS_SQL = f"""
+SELECT project, spot_key, script, job_id, status, started_at,
+       row_number() OVER (PARTITION BY project, spot_key ORDER BY started_at DESC NULLS FIRST, job_id, script)::INTEGER
+         AS position
+FROM {_JOB_SPOTS}
+"""
+
+SPOTS_OVERVIEW_SQL = f"""
+WITH s AS (SELECT p.project, p.spot_key, p.name, p.lat, p.lon,
+                  (SELECT count(*) FROM {_PUB_ROLLUP} r WHERE r.project = p.project AND r.spot_key = p.spot_key)
+                    AS species_count,
+                  coalesce((SELECT sum(detection_count) FROM {_PUB_ROLLUP} r
+                            WHERE r.project = p.project AND r.spot_key = p.spot_key), 0)::BIGINT AS detection_total,
+                  (SELECT count(*) FROM {_JOB_SPOTS} j WHERE j.project = p.project AND j.spot_key = p.spot_key)
+                    AS job_count
+           FROM ({PLACED_SQL}) p)
+SELECT *, row_number() OVER (ORDER BY species_count DESC, project, spot_key)::INTEGER AS rank FROM s
+"""
+
+SPOTS_BY_MIGRATION_SQL = f"""
+SELECT m.project, m.spot_key, count(*) AS species_matching
+FROM ({MIGRATION_JOIN_SQL}) m JOIN {_PUB_ROLLUP} r USING (project, spot_key, scientific_name)
+WHERE lower(m.migration_class) = 'resident' GROUP BY ALL
+"""
+
+BIRD_INVENTORY_SQL = f"""
+SELECT r.project, r.spot_key, r.scientific_name, d.common_name, d.category, r.detection_count,
+       row_number() OVER (PARTITION BY r.project, r.spot_key ORDER BY r.detection_count DESC, r.scientific_name)::INTEGER
+         AS position
+FROM {_PUB_ROLLUP} r LEFT JOIN ({SPECIES_DIM_SQL}) d USING (scientific_name)
+"""
+
+SPECIES_SPOT_COUNT_SQL = f"""
+SELECT s.scientific_name, count(r.spot_key) AS spot_count, coalesce(sum(r.detection_count), 0)::BIGINT AS detections
+FROM ({PUBLIC_SPECIES_SQL}) s LEFT JOIN {_PUB_ROLLUP} r USING (scientific_name) GROUP BY 1
+"""
+
+_HOURLY = f"""
+(SELECT project, spot_key, scientific_name, h AS hour, count(hour) FILTER (WHERE hour = h) AS count
+ FROM ({CLEAN_DETECTIONS_SQL}), range(24) t(h) GROUP BY ALL)
+"""
+
+HOURLY_COUNTS_SQL = f"""
+SELECT project, spot_key, scientific_name, list(count ORDER BY hour) AS hourly_counts FROM {_HOURLY} GROUP BY ALL
+"""
+
+HOUR_HEATMAP_SQL = f"""
+WITH top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY project, spot_key
+                                                         ORDER BY detection_count DESC, scientific_name) AS k
+                            FROM {_PUB_ROLLUP}) WHERE k <= 20),
+h AS (SELECT h.*, max(h.count) OVER (PARTITION BY h.project, h.spot_key, h.scientific_name) AS mx
+      FROM {_HOURLY} h JOIN top USING (project, spot_key, scientific_name))
+SELECT project, spot_key, scientific_name, hour::INTEGER AS hour, count,
+       CASE WHEN mx > 0 THEN count / mx ELSE 0.0 END AS intensity FROM h
+"""
+
+DAILY_PAIRS_SQL = f"""
+SELECT project, spot_key, scientific_name,
+       list_sort(list({{'date': strftime(observation_date, '%Y-%m-%d'), 'count': detection_count}})) AS daily_counts
+FROM ({SPOT_SPECIES_DAILY_SQL}) GROUP BY ALL
+"""
+
+MONTHLY_COUNTS_SQL = f"""
+SELECT project, spot_key, scientific_name, list_sort(list({{'month': month, 'count': n}})) AS monthly_counts
+FROM (SELECT project, spot_key, scientific_name, strftime(observation_date, '%Y-%m') AS month,
+             sum(detection_count)::BIGINT AS n FROM ({SPOT_SPECIES_DAILY_SQL}) GROUP BY ALL)
+GROUP BY ALL
+"""
+
+MISSING_AUDIO_SQL = f"""
+SELECT r.project, r.spot_key, r.filename FROM ({RECORDINGS_SQL}) r
+WHERE NOT EXISTS (SELECT 1 FROM audio_files a WHERE a.project = r.project AND a.filename = r.filename
+                  AND {_spot_key('a.spot_dir')} = r.spot_key)
+"""
+
+UNPLACED_SPOTS_SQL = f"""
+SELECT s.project, s.spot_key, s.total_detections FROM ({SPOT_ROLLUP_SQL}) s
+WHERE NOT EXISTS (SELECT 1 FROM ({PLACED_SQL}) p WHERE p.project = s.project AND p.spot_key = s.spot_key)
+"""
+
+COERCE_ROWS_SQL = """
+SELECT project, source_file, line_no,
+       CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(date, '%Y-%m-%d')::DATE END
+         AS observation_date,
+       CASE WHEN isnan(confidence) THEN NULL ELSE confidence END AS confidence,
+       CASE WHEN hour BETWEEN 0 AND 23 THEN hour END AS hour
+FROM detections
+"""
+
+RESOLVE_CATEGORY_SQL = f"SELECT project, source_file, line_no, category FROM ({CATEGORISED_SQL})"
+
+PRUNE_HIDDEN_PROJECTS_SQL = f"""
+WITH known AS (SELECT project FROM detections UNION
+               SELECT {_strip('source_project_id')} FROM spot_registrations WHERE source_project_id IS NOT NULL)
+SELECT k.project, CASE
+    WHEN m.project IS NULL THEN 'missing'
+    WHEN NOT (regexp_full_match(m.project, '[A-Za-z0-9_][A-Za-z0-9_.-]{{0,63}}') AND position('..' IN m.project) = 0)
+      THEN 'unsafe'
+    WHEN m.meta_json IS NOT NULL AND NOT (json_valid(m.meta_json) AND json_type(m.meta_json) = 'OBJECT')
+      THEN 'unreadable'
+    ELSE 'private' END AS reason
+FROM known k LEFT JOIN project_meta m ON m.project = k.project
+WHERE k.project NOT IN ({PUBLIC_PROJECTS_SQL})
+"""
+
+INGEST_DETECTIONS_SQL = f"""
+SELECT project, source_file, line_no, spot_key, observation_date, conf AS confidence, reason IS NULL AS ok, reason
+FROM (SELECT *, CASE WHEN spot_key IS NULL OR spot_key IN ('', 'nan', 'none') THEN 'spot'
+                     WHEN observation_date IS NULL THEN 'date' WHEN scientific_name IS NULL THEN 'species'
+                     WHEN conf IS NULL THEN 'confidence' END AS reason
+      FROM ({CATEGORISED_SQL}))
+"""
+
+
+def oracle_statements_questions() -> dict[str, str]:
+    return {
+        "snippet_species": SNIPPET_SPECIES_SQL,
+        "spot_snippets": SPOT_SNIPPETS_SQL,
+        "best_snippet": BEST_SNIPPET_SQL,
+        "spot_recordings": SPOT_RECORDINGS_SQL,
+        "species_recordings": SPECIES_RECORDINGS_SQL,
+        "visible_recordings": VISIBLE_RECORDINGS_SQL,
+        "job_spots": JOB_SPOTS_SQL,
+        "spot_jobs": SPOT_JOBS_SQL,
+        "spots_overview": SPOTS_OVERVIEW_SQL,
+        "spots_by_migration": SPOTS_BY_MIGRATION_SQL,
+        "bird_inventory": BIRD_INVENTORY_SQL,
+        "species_spot_count": SPECIES_SPOT_COUNT_SQL,
+        "hourly_counts": HOURLY_COUNTS_SQL,
+        "hour_heatmap": HOUR_HEATMAP_SQL,
+        "daily_pairs": DAILY_PAIRS_SQL,
+        "monthly_counts": MONTHLY_COUNTS_SQL,
+        "missing_audio": MISSING_AUDIO_SQL,
+        "unplaced_spots": UNPLACED_SPOTS_SQL,
+        "coerce_rows": COERCE_ROWS_SQL,
+        "resolve_category": RESOLVE_CATEGORY_SQL,
+        "prune_hidden_projects": PRUNE_HIDDEN_PROJECTS_SQL,
+        "ingest_detections": INGEST_DETECTIONS_SQL,
+    }
