@@ -251,3 +251,31 @@ def export_spot_features(placed: DataFrame, spots: DataFrame) -> DataFrame:
                        props.alias("properties"))
     return (placed.join(spots.select(*SPOT, "species_richness", "total_detections"), SPOT_L, "left")
             .select(*SPOT, F.to_json(feature).alias("feature")))
+
+
+def spot_monthly_activity(daily: DataFrame, pub_rollup: DataFrame) -> DataFrame:
+    """Per placed spot and month: detections, active days and distinct public species.
+
+    Built from the daily grain (already aggregated), two levels deep, so no row
+    replication for several distinct counts is needed.
+    """
+    keys = pub_rollup.select(*SPOT_SPECIES)
+    days = (daily.join(keys, list(SPOT_SPECIES), "left_semi")
+            .withColumn("month", F.date_format("observation_date", "yyyy-MM")))
+    per_species = (days.groupBy(*SPOT, "month", "scientific_name")
+                   .agg(F.sum("detection_count").alias("_n")))
+    per_month = (per_species.groupBy(*SPOT, "month")
+                 .agg(F.sum("_n").cast("long").alias("detections"), F.count(F.lit(1)).alias("species")))
+    active = (days.select(*SPOT, "month", "observation_date").distinct()
+              .groupBy(*SPOT, "month").agg(F.count(F.lit(1)).alias("active_days")))
+    return (per_month.join(active, [*SPOT_L, "month"])
+            .select(*SPOT, "month", "detections", "active_days", "species"))
+
+
+def species_first_records(pub_rollup: DataFrame) -> DataFrame:
+    """Per project and public species: first and last detection date, and the spot of the first."""
+    first = F.min_by("spot_key", F.struct("first_detection_date", "spot_key"))
+    return (pub_rollup.groupBy("project", "scientific_name")
+            .agg(F.min("first_detection_date").alias("first_detected"),
+                 F.max("last_detection_date").alias("last_detected"),
+                 first.alias("first_spot"), F.count(F.lit(1)).alias("spots")))

@@ -802,8 +802,26 @@ FROM (SELECT *, CASE WHEN spot_key IS NULL OR spot_key IN ('', 'nan', 'none') TH
 """
 
 
+SPOT_MONTHLY_ACTIVITY_SQL = f"""
+SELECT d.project, d.spot_key, strftime(d.observation_date, '%Y-%m') AS month,
+       sum(d.detection_count)::BIGINT AS detections, count(DISTINCT d.observation_date) AS active_days,
+       count(DISTINCT d.scientific_name) AS species
+FROM ({SPOT_SPECIES_DAILY_SQL}) d JOIN {_PUB_ROLLUP} r USING (project, spot_key, scientific_name)
+GROUP BY ALL
+"""
+
+SPECIES_FIRST_RECORDS_SQL = f"""
+SELECT project, scientific_name, min(first_detection_date) AS first_detected,
+       max(last_detection_date) AS last_detected,
+       arg_min(spot_key, (first_detection_date, spot_key)) AS first_spot, count(*) AS spots
+FROM {_PUB_ROLLUP} GROUP BY ALL
+"""
+
+
 def oracle_statements_questions() -> dict[str, str]:
     return {
+        "spot_monthly_activity": SPOT_MONTHLY_ACTIVITY_SQL,
+        "species_first_records": SPECIES_FIRST_RECORDS_SQL,
         "snippet_species": SNIPPET_SPECIES_SQL,
         "spot_snippets": SPOT_SNIPPETS_SQL,
         "best_snippet": BEST_SNIPPET_SQL,

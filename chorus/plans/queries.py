@@ -408,6 +408,15 @@ def export_spot_features(spark, root, out: str | None = None):
     return features
 
 
+def spot_monthly_activity(spark, root):
+    c = _cat(spark, root)
+    return questions.spot_monthly_activity(c.daily, c.placed_public_rollup)
+
+
+def species_first_records(spark, root):
+    return questions.species_first_records(_cat(spark, root).placed_public_rollup)
+
+
 def late_detections(spark, root, lateness_hours: int = 72):
     return lateness.late_detections(_cat(spark, root).clean, lateness_hours)
 
