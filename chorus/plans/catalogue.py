@@ -81,10 +81,14 @@ class Catalogue:
     def species_core(self) -> DataFrame:
         return rollups.species_core(self.clean)
 
+    def _shared(self, df: DataFrame) -> DataFrame:
+        """Persist an aggregated frame that many outputs read (small next to the detections)."""
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.share_clean else df
+
     @cached_property
     def spot_species(self) -> DataFrame:
         """Spot x species rollup (with its 24-hour histogram column)."""
-        return rollups.spot_species_rollup(self.species_core, self.daily)
+        return self._shared(rollups.spot_species_rollup(self.species_core, self.daily))
 
     @cached_property
     def audio_counts(self) -> DataFrame:
@@ -92,7 +96,7 @@ class Catalogue:
 
     @cached_property
     def spots(self) -> DataFrame:
-        return rollups.spot_rollup(self.clean, self.spot_species, self.daily, self.audio_counts)
+        return self._shared(rollups.spot_rollup(self.clean, self.spot_species, self.daily, self.audio_counts))
 
     @cached_property
     def activity_rank(self) -> DataFrame:
@@ -144,7 +148,7 @@ class Catalogue:
     @cached_property
     def published_job_spots(self) -> DataFrame:
         """Job rows per placed spot as published without a share server (no links)."""
-        return self.job_spots(None, 0)
+        return self._shared(self.job_spots(None, 0))
 
     # ---------------------------------------------------------------- places
     @cached_property
@@ -154,7 +158,7 @@ class Catalogue:
     @cached_property
     def placed(self) -> DataFrame:
         """place_spots: rolled-up spots with a known position."""
-        return places.place_spots(self.spots, self.latest_coordinates, self.previous_spots)
+        return self._shared(places.place_spots(self.spots, self.latest_coordinates, self.previous_spots))
 
     @cached_property
     def unplaced(self) -> DataFrame:
@@ -176,7 +180,7 @@ class Catalogue:
     # ---------------------------------------------------------------- species
     @cached_property
     def species_dim(self) -> DataFrame:
-        return species.species_dim(self.spot_species, self.clean)
+        return self._shared(species.species_dim(self.spot_species, self.clean))
 
     @cached_property
     def public_species(self) -> DataFrame:

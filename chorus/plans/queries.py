@@ -32,8 +32,26 @@ SPOT_ROLLUP_COLUMNS = ["project", "spot_key", "spot_label", "label_variants", "s
                        "last_recording_date", "confidence_floor", "heterogeneous_floor"]
 
 
+_CATALOGUES: dict[tuple[int, str], Catalogue] = {}
+
+
 def _cat(spark: SparkSession, root: str) -> Catalogue:
-    return Catalogue(spark, root)
+    """The session's catalogue of ``root``: questions asked in one session share its plans
+    and its persisted clean stage. Call :func:`forget` after the input folder changes."""
+    key = (id(spark), os.path.abspath(root))
+    if key not in _CATALOGUES:
+        _CATALOGUES[key] = Catalogue(spark, root)
+    return _CATALOGUES[key]
+
+
+def forget(spark: SparkSession | None = None) -> None:
+    """Drop memoised catalogues (all, or those of one session) and their persisted stages."""
+    for key in list(_CATALOGUES):
+        if spark is None or key[0] == id(spark):
+            cat = _CATALOGUES.pop(key)
+            for name in ("clean", "spot_species", "spots", "placed", "species_dim", "published_job_spots"):
+                if name in cat.__dict__:
+                    cat.__dict__[name].unpersist()
 
 
 # ------------------------------------------------------------------ projects
