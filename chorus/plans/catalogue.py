@@ -57,7 +57,7 @@ class Catalogue:
 
     @cached_property
     def clean(self) -> DataFrame:
-        """Clean detections (contract columns plus ``arrived_at`` for first-row rules).
+        """Clean detections (published columns plus ``arrived_at`` for first-row rules).
 
         Each consumer prunes different columns, so without sharing Spark would rerun
         scan, gate and dedupe once per consumer. The stage is persisted (memory, then

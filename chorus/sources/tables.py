@@ -77,7 +77,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "processed_lines": _schema(("project", S), ("line_no", L), ("line", S)),
 }
 
-# The detection file's required-column contract: a file missing any of these cannot be read.
+# Columns every detection file must have; a file missing any of them cannot be read.
 REQUIRED_DETECTION_COLUMNS = ("scientific_name", "common_name", "confidence", "filename", "spot",
                               "date", "hour")
 
