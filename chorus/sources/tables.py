@@ -2,8 +2,10 @@
 
 Each table is the flattened form of one kind of file a project keeps on disk
 (detection CSVs, project.json, job manifests, position files, ...). They are
-read as Parquet with an explicit schema, so a drifted file fails loudly instead
-of silently shifting columns, and only the columns a job selects are scanned.
+read as Parquet with an explicit schema: columns are matched by name and type,
+so a drifted file cannot shift columns, a type change fails the read, and only
+the columns a job selects are scanned. Missing required detection columns are
+reported by :func:`check_required_columns`.
 """
 
 from __future__ import annotations
