@@ -222,7 +222,7 @@ class Catalogue:
 
     @cached_property
     def spot_recordings(self) -> DataFrame:
-        return recordings.spot_recordings(self.recordings, self.public_occurrences)
+        return self._shared(recordings.spot_recordings(self.recordings, self.public_occurrences))
 
     # ---------------------------------------------------------------- per-spot views
     @cached_property

@@ -49,7 +49,8 @@ def forget(spark: SparkSession | None = None) -> None:
     for key in list(_CATALOGUES):
         if spark is None or key[0] == id(spark):
             cat = _CATALOGUES.pop(key)
-            for name in ("clean", "spot_species", "spots", "placed", "species_dim", "published_job_spots"):
+            for name in ("clean", "spot_species", "spots", "placed", "species_dim", "published_job_spots",
+                         "spot_recordings"):
                 if name in cat.__dict__:
                     cat.__dict__[name].unpersist()
 
