@@ -153,6 +153,37 @@ class PassResult:
     out: str
     run_id: str
     counts: DataFrame
+    report: DataFrame | None = None
+
+
+def change_report(spark: SparkSession, out: str, written: dict[str, DataFrame], projects_df: DataFrame) -> DataFrame:
+    """Rows written and rows deleted per (project, table) against what is published now.
+
+    Deleted rows are published keys the pass no longer produces (a keyed anti join);
+    a project leaving the catalogue has all its published rows counted as deleted.
+    """
+    parts = []
+    for name in REPORTED_TABLES:
+        keys = TABLE_KEYS[name]
+        new = written[name].select(*keys)
+        write = new.groupBy("project").agg(F.count(F.lit(1)).alias("written"))
+        old = published_table(spark, out, name)
+        if old is not None:
+            gone = old.select(*keys).join(new, keys, "left_anti")
+            delete = gone.groupBy("project").agg(F.count(F.lit(1)).alias("deleted"))
+            present = old.select("project").distinct()
+        else:
+            delete = spark.createDataFrame([], "project string, deleted bigint")
+            present = spark.createDataFrame([], "project string")
+        parts.append(projects_df.unionByName(present).distinct()
+                     .join(write, "project", "left").join(delete, "project", "left")
+                     .select("project", F.lit(name).alias("table_name"),
+                             F.coalesce("written", F.lit(0)).cast("long").alias("written"),
+                             F.coalesce("deleted", F.lit(0)).cast("long").alias("deleted")))
+    report = parts[0]
+    for part in parts[1:]:
+        report = report.unionByName(part)
+    return report
 
 
 def _materialised_catalogue(spark: SparkSession, raw: RawTables, out: str, run_id: str) -> Catalogue:
@@ -203,10 +234,13 @@ def index_all_projects(spark: SparkSession, root: str, out: str | None = None) -
     # The manifest is driver-side metadata: one entry per public project folder.
     public = [r["project"] for r in cat.public_projects.collect()]
     with_rows = _projects_with_rows(_run_dir(out, run_id), list(TABLE_KEYS))
+    # The change report compares with the catalogue as published before the swap.
+    report_path = os.path.join(_run_dir(out, run_id), "pass_report")
+    change_report(spark, out, written, cat.public_projects).write.mode("overwrite").parquet(report_path)
     manifest = {"projects": {p: run_id for p in sorted(set(public) & with_rows)}, "species": run_id}
     _write_manifest(out, manifest)
     counts = pass_counts(written, cat.public_projects)
-    return PassResult(out, run_id, counts)
+    return PassResult(out, run_id, counts, spark.read.parquet(report_path))
 
 
 def index_one_project(spark: SparkSession, root: str, project: str, out: str | None = None) -> PassResult:

@@ -81,3 +81,15 @@ def test_approx_richness_within_tolerance(spark, data_dir):
         e = est[(r.project, r.month)]
         for got, want in ((e.est_species, r.s), (e.est_recordings, r.f)):
             assert abs(got - want) <= (2 if want < 40 else 0.05 * want)
+
+
+def test_pass_report_counts_deletes(spark):
+    out = tempfile.mkdtemp(prefix="catalogue-")
+    first = publish.index_all_projects(spark, write_store(spark, build(spark)), out)
+    assert {r.deleted for r in first.report.collect()} == {0}
+    without_b = [line for line in LINES if line[5] != "Site B"]
+    second = publish.index_all_projects(spark, write_store(spark, build(spark, detection_rows(without_b))), out)
+    report = {(r.project, r.table_name): r for r in second.report.collect()}
+    assert report[("demo", "spot_species")].deleted == 1
+    assert report[("demo", "daily")].deleted == 1
+    assert report[("demo", "spot_species")].written == 2
