@@ -818,8 +818,95 @@ FROM {_PUB_ROLLUP} GROUP BY ALL
 """
 
 
+SPECIES_DOCUMENT_SQL = f"""
+SELECT s.scientific_name, s.common_name, s.category, count(r.spot_key) AS spot_count,
+       coalesce(sum(r.detection_count), 0)::BIGINT AS detections,
+       coalesce(list({{'project': r.project, 'spot_key': r.spot_key, 'detection_count': r.detection_count}}
+                     ORDER BY r.detection_count DESC, r.project, r.spot_key)
+                FILTER (WHERE r.spot_key IS NOT NULL), []) AS spots
+FROM ({PUBLIC_SPECIES_SQL}) s LEFT JOIN {_PUB_ROLLUP} r USING (scientific_name) GROUP BY 1, 2, 3
+"""
+
+RECORDING_SPECIES_SQL = f"""
+WITH pairs AS (
+  SELECT DISTINCT r.project, r.spot_key, r.filename, d.common_name, o.scientific_name
+  FROM ({SPOT_RECORDINGS_SQL}) r JOIN {_PUBLIC_OCC} o USING (project, spot_key, filename)
+  LEFT JOIN ({SPECIES_DIM_SQL}) d ON d.scientific_name = o.scientific_name)
+SELECT project, spot_key, filename,
+       list({{'common_name': common_name, 'scientific_name': scientific_name}}
+            ORDER BY common_name ASC NULLS FIRST, scientific_name ASC NULLS FIRST) AS species
+FROM pairs GROUP BY 1, 2, 3
+"""
+
+SPOT_HOURLY_SQL = f"""
+WITH ph AS (SELECT h.* FROM {_HOURLY} h JOIN {_PUB_ROLLUP} r USING (project, spot_key, scientific_name)),
+hh AS (SELECT p.project, p.spot_key, t.i AS hour, coalesce(sum(ph.count), 0)::BIGINT AS n
+       FROM ({PLACED_SQL}) p CROSS JOIN range(24) t(i)
+       LEFT JOIN ph ON ph.project = p.project AND ph.spot_key = p.spot_key AND ph.hour = t.i
+       GROUP BY 1, 2, 3)
+SELECT project, spot_key, list(n ORDER BY hour) AS hourly FROM hh GROUP BY 1, 2
+"""
+
+TOP_SPECIES_SQL = f"""
+SELECT * FROM (SELECT project, spot_key,
+                      row_number() OVER (PARTITION BY project, spot_key
+                                         ORDER BY detection_count DESC, scientific_name)::INTEGER AS position,
+                      scientific_name, detection_count FROM {_PUB_ROLLUP}) WHERE position <= 8
+"""
+
+COMPETITION_RANK_SQL = f"""
+SELECT project, spot_key, species_count, rank() OVER (ORDER BY species_count DESC)::INTEGER AS competition_rank
+FROM (SELECT p.project, p.spot_key, count(r.scientific_name) AS species_count
+      FROM ({PLACED_SQL}) p LEFT JOIN {_PUB_ROLLUP} r USING (project, spot_key) GROUP BY 1, 2)
+"""
+
+COLOCATED_SPOTS_SQL = f"""
+SELECT geo_key, count(*) AS spot_count, list_sort(list(project || '/' || spot_key)) AS spots
+FROM ({PLACED_SQL}) GROUP BY geo_key HAVING count(*) >= 2
+"""
+
+CLEAN_FILENAME_SQL = f"""
+SELECT filename, nullif(regexp_extract({_strip('filename')}, '([^/]*)$', 1), '') AS clean_name
+FROM (SELECT DISTINCT filename FROM detections WHERE filename IS NOT NULL)
+"""
+
+NORMALISE_SPOT_SQL = f"""
+SELECT spot, {_spot_key('spot')} AS spot_key, {_strip('spot')} AS spot_label
+FROM (SELECT DISTINCT spot FROM detections WHERE spot IS NOT NULL)
+"""
+
+CONFIDENCE_FLOOR_SQL = f"SELECT project, spot_key, confidence_floor, heterogeneous_floor FROM ({SPOT_ROLLUP_SQL})"
+
+AUDIO_ID_SQL = f"SELECT project, spot_key, filename, audio_id FROM ({RECORDINGS_SQL})"
+
+SPOT_DOSSIER_SQL = f"""
+SELECT p.project, p.spot_key, s.species_richness, s.total_detections, s.active_days, s.recording_count,
+       coalesce((SELECT map_from_entries(list({{'k': i.index_name, 'v': i.value}}))
+                 FROM ({SOUNDSCAPE_INDICES_SQL}) i WHERE i.project = p.project AND i.spot_key = p.spot_key),
+                MAP {{}}::MAP(VARCHAR, DOUBLE)) AS indices,
+       h.hourly,
+       coalesce((SELECT list(a.scientific_name ORDER BY a.activity_rank) FROM ({ACTIVITY_RANK_SQL}) a
+                 WHERE a.project = p.project AND a.spot_key = p.spot_key AND a.activity_rank <= 8), [])
+         AS top_species,
+       (SELECT count(*) FROM {_JOB_SPOTS} j WHERE j.project = p.project AND j.spot_key = p.spot_key) AS job_count
+FROM ({PLACED_SQL}) p JOIN ({SPOT_ROLLUP_SQL}) s USING (project, spot_key)
+JOIN ({SPOT_HOURLY_SQL}) h USING (project, spot_key)
+"""
+
+
 def oracle_statements_questions() -> dict[str, str]:
     return {
+        "species_document": SPECIES_DOCUMENT_SQL,
+        "recording_species": RECORDING_SPECIES_SQL,
+        "spot_hourly": SPOT_HOURLY_SQL,
+        "top_species": TOP_SPECIES_SQL,
+        "competition_rank": COMPETITION_RANK_SQL,
+        "colocated_spots": COLOCATED_SPOTS_SQL,
+        "clean_filename": CLEAN_FILENAME_SQL,
+        "normalise_spot": NORMALISE_SPOT_SQL,
+        "confidence_floor": CONFIDENCE_FLOOR_SQL,
+        "audio_id": AUDIO_ID_SQL,
+        "spot_dossier": SPOT_DOSSIER_SQL,
         "spot_monthly_activity": SPOT_MONTHLY_ACTIVITY_SQL,
         "species_first_records": SPECIES_FIRST_RECORDS_SQL,
         "snippet_species": SNIPPET_SPECIES_SQL,
