@@ -68,7 +68,9 @@ class Catalogue:
 
     def materialise(self, path: str) -> "Catalogue":
         """Write the clean stage once and read it back, cutting lineage for a multi-output job."""
-        self.clean.write.mode("overwrite").parquet(path)
+        staged = self.clean
+        staged.write.mode("overwrite").parquet(path)
+        staged.unpersist()
         self.__dict__["clean"] = self.spark.read.parquet(path)
         return self
 
