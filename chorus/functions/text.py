@@ -55,9 +55,12 @@ def strip_ws(col: Column) -> Column:
     return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
-def casefold(col: Column) -> Column:
+def casefold(col: Column, ascii_test: Column | None = None) -> Column:
     """Full Unicode case folding; ASCII text takes the plain ``lower`` path.
 
+    ``ascii_test`` may name a cheaper column to test for ASCII (any text whose
+    ASCII-ness implies that of ``col``).
+
     Non-ASCII text is lower-cased, single-character folds are applied with one
     ``translate``, and the rare characters folding to several characters are
     looked up character by character in one constant map.
@@ -68,7 +71,8 @@ def casefold(col: Column) -> Column:
     folds = F.create_map(*[F.lit(x) for pair in multi for x in pair])
     expanded = F.array_join(F.transform(F.split(lowered, ""), lambda c: F.coalesce(folds[c], c)), "")
     slow = F.when(lowered.rlike(multi_class), expanded).otherwise(lowered)
-    return F.when(is_ascii(col), F.lower(col)).otherwise(slow)
+    test = col if ascii_test is None else ascii_test
+    return F.when(is_ascii(test), F.lower(col)).otherwise(slow)
 
 
 def is_ascii(col: Column) -> Column:
@@ -83,7 +87,9 @@ def remove_ws(col: Column) -> Column:
 
 def spot_key(col: Column) -> Column:
     """Fold a raw spot spelling to the key deciding which spellings are one place."""
-    return casefold(remove_ws(col))
+    # Removing white space cannot make non-ASCII text ASCII except for non-ASCII spaces,
+    # which then take the (correct, slower) general path: test the raw text.
+    return casefold(remove_ws(col), ascii_test=col)
 
 
 def spot_key_usable(key: Column) -> Column:
