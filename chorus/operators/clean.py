@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chorus.functions.text import basename, clean_name, spot_key, spot_key_usable, strip_ws
+from chorus.functions.text import clean_name, spot_key, spot_key_usable, strip_ws
 
 # Conservation categories withheld from the catalogue: extinct, critically endangered
 # and endangered species (sensitive locations), plus anything unassessed or unknown
@@ -193,7 +193,7 @@ def ingest_detections(detections: DataFrame, public: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "DROPPED_CATEGORIES", "ARRIVAL_ORDER", "DUPLICATE_KEY", "CLEAN_COLUMNS", "basename",
+    "DROPPED_CATEGORIES", "ARRIVAL_ORDER", "DUPLICATE_KEY", "CLEAN_COLUMNS",
     "parse_iso_date", "nan_to_null", "coerce_rows", "normalise_spot", "clean_filename",
     "category_map", "typed_detections", "with_category", "resolve_category", "conservation_gate",
     "usable_rows", "dedupe", "clean_detections", "ingest_detections", "passes_gate", "gate_category",

@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chorus.operators import audio, audits, clean, jobs, places, projects, questions, recordings, registry, rollups
 from chorus.operators import snippets as snip
