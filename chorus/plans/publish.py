@@ -91,16 +91,17 @@ def published_table(spark: SparkSession, out: str, table: str, schema: T.StructT
     if table == "species":
         run = manifest.get("species")
         return spark.read.parquet(os.path.join(_run_dir(out, run), "species")) if run else None
-    paths = []
+    by_run: dict[str, list[str]] = {}
     for project, run in sorted(manifest["projects"].items()):
         p = os.path.join(_run_dir(out, run), table, f"project={project}")
         if os.path.exists(p):
-            paths.append(p)
-    if not paths:
+            by_run.setdefault(run, []).append(p)
+    if not by_run:
         return None
-    # Runs share a layout; reading every listed project folder with the table folder as
-    # base path restores the project column from the folder names.
-    frames = [spark.read.option("basePath", os.path.dirname(p)).parquet(p) for p in paths]
+    # One read per run (its table folder as base path restores the project column from the
+    # folder names), so the plan grows with the number of runs, not of projects.
+    frames = [spark.read.option("basePath", os.path.join(_run_dir(out, run), table)).parquet(*paths)
+              for run, paths in sorted(by_run.items())]
     df = frames[0]
     for f in frames[1:]:
         df = df.unionByName(f, allowMissingColumns=True)
