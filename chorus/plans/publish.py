@@ -203,7 +203,7 @@ def _write_pass(spark: SparkSession, cat: Catalogue, out: str, run_id: str, only
             df = df.filter(F.col("project") == F.lit(only))
         df.write.mode("overwrite").partitionBy("project").parquet(os.path.join(run, name))
     prev_species = published_table(spark, out, "species")
-    dim = species_dim(cat.spot_species, cat.clean, previous=prev_species)
+    dim = species_dim(cat.spot_species, cat.clean, previous=prev_species, with_source=True)
     dim.write.mode("overwrite").parquet(os.path.join(run, "species"))
     # Read back with the known schema: a table with no rows has no files to infer it from.
     return {name: spark.read.schema(df.schema).parquet(os.path.join(run, name)) for name, df in tables.items()}

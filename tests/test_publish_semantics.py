@@ -93,3 +93,29 @@ def test_pass_report_counts_deletes(spark):
     assert report[("demo", "spot_species")].deleted == 1
     assert report[("demo", "daily")].deleted == 1
     assert report[("demo", "spot_species")].written == 2
+
+
+def test_species_dictionary_keeps_later_project_value_on_single_reindex(spark):
+    # Two made-up projects share one species with different common names; 'zeta' is later.
+    out = tempfile.mkdtemp(prefix="catalogue-")
+    lines = [(1, "Pavo cristatus", "Alpha name", 0.9, "a.wav", "Site A", "2025-04-10", 6, 0.0, 0.25, "LC")]
+    zlines = [(1, "Pavo cristatus", "Zeta name", 0.9, "z.wav", "Site A", "2025-04-10", 6, 0.0, 0.25, "LC")]
+    meta = [("alpha", '{"is_public": true}', None), ("zeta", '{"is_public": true}', None)]
+    geo = [("alpha", "job-1", 0, "Site A", 1.0, 1.0), ("zeta", "job-1", 0, "Site A", 2.0, 2.0)]
+    jobs = [(p, "birdnet", "job-1", None, None, [], None, None, [], [], [], []) for p in ("alpha", "zeta")]
+    rows = detection_rows(lines, project="alpha") + detection_rows(zlines, project="zeta")
+    store = write_store(spark, build(spark, rows, extra={"project_meta": meta, "geo_points": geo,
+                                                         "job_manifests": jobs}))
+    publish.index_all_projects(spark, store, out)
+    publish.index_one_project(spark, store, "alpha", out)
+    (row,) = publish.published_table(spark, out, "species").collect()
+    assert (row.common_name, row.source_project) == ("Zeta name", "zeta")
+
+
+def test_species_dictionary_never_deletes(spark):
+    out = tempfile.mkdtemp(prefix="catalogue-")
+    publish.index_all_projects(spark, write_store(spark, build(spark)), out)
+    without_b = [line for line in LINES if line[5] != "Site B"]
+    publish.index_all_projects(spark, write_store(spark, build(spark, detection_rows(without_b))), out)
+    names = {r.scientific_name for r in publish.published_table(spark, out, "species").collect()}
+    assert "Phylloscopus humei" in names  # no longer detected, still in the dictionary
