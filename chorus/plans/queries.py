@@ -31,13 +31,13 @@ SPOT_ROLLUP_COLUMNS = ["project", "spot_key", "spot_label", "label_variants", "s
                        "last_recording_date", "confidence_floor", "heterogeneous_floor"]
 
 
-_CATALOGUES: dict[tuple[int, str], Catalogue] = {}
+_CATALOGUES: dict[tuple[int, str, str], Catalogue] = {}
 
 
 def _cat(spark: SparkSession, root: str) -> Catalogue:
     """The session's catalogue of ``root``: questions asked in one session share its plans
     and its persisted clean stage. Call :func:`forget` after the input folder changes."""
-    key = (id(spark), os.path.abspath(root))
+    key = (id(spark), spark.sparkContext.applicationId, os.path.abspath(root))
     if key not in _CATALOGUES:
         _CATALOGUES[key] = Catalogue(spark, root)
     return _CATALOGUES[key]
