@@ -20,6 +20,7 @@ import json
 import os
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,9 @@ TABLE_KEYS: dict[str, list[str]] = {
     "snippets": ["project", "spot_key", "scientific_name"],
     "warnings": ["project", "spot_key", "code"],
 }
+# Table writes of one pass submitted side by side.
+WRITE_THREADS = 4
+
 # Tables reported by a pass and a dry run.
 REPORTED_TABLES = ("spots", "spot_species", "daily", "recordings", "occurrences", "jobs")
 
@@ -196,15 +200,26 @@ def _materialised_catalogue(spark: SparkSession, raw: RawTables, out: str, run_i
 
 
 def _write_pass(spark: SparkSession, cat: Catalogue, out: str, run_id: str, only: str | None) -> dict[str, DataFrame]:
+    """Write every table of the pass into the run folder.
+
+    The writes are independent jobs; they are submitted from a few threads so Spark can
+    run them side by side (small tables do not leave the cluster idle). Any failure
+    propagates before the manifest is touched, so a pass publishes all tables or none.
+    """
     run = _run_dir(out, run_id)
     tables = catalogue_tables(cat)
+    prev_species = published_table(spark, out, "species")
+    dim = species_dim(cat.spot_species, cat.clean, previous=prev_species, with_source=True)
+    writes = []
     for name, df in tables.items():
         if only is not None:
             df = df.filter(F.col("project") == F.lit(only))
-        df.write.mode("overwrite").partitionBy("project").parquet(os.path.join(run, name))
-    prev_species = published_table(spark, out, "species")
-    dim = species_dim(cat.spot_species, cat.clean, previous=prev_species, with_source=True)
-    dim.write.mode("overwrite").parquet(os.path.join(run, "species"))
+        writes.append(lambda df=df, name=name:
+                      df.write.mode("overwrite").partitionBy("project").parquet(os.path.join(run, name)))
+    writes.append(lambda: dim.write.mode("overwrite").parquet(os.path.join(run, "species")))
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
     # Read back with the known schema: a table with no rows has no files to infer it from.
     return {name: spark.read.schema(df.schema).parquet(os.path.join(run, name)) for name, df in tables.items()}
 
