@@ -104,3 +104,20 @@ def test_late_detections_brute_force(spark, data_dir):
         best = r.observation_date if best is None else max(best, r.observation_date)
     got = {(r.project, r.source_file, r.line_no) for r in q.late_detections(spark, root, 48).collect()}
     assert got == late
+
+
+def test_job_params_merge_later_wins(spark, data_dir):
+    import os
+    root = os.path.join(data_dir, "odd")
+    got = {(r.project, r.script, r.job_id): list(r.params) for r in q.job_facts(spark, root).collect()}
+    assert got
+    for r in spark.read.parquet(os.path.join(root, "job_manifests.parquet")).collect():
+        key = (r.project, r.script, r.job_id)
+        if key not in got:
+            continue
+        merged = {}
+        for task in r.tasks or []:
+            for p in task.params or []:
+                if p.key is not None:
+                    merged[p.key] = p.value
+        assert got[key] == [f"{k}={'' if v is None else v}" for k, v in sorted(merged.items())]
