@@ -117,3 +117,12 @@ def test_recordings_use_clean_names(cat):
     rec = recs[("sitea", "SITEA_20250411_170000.wav")]
     assert rec.detections == 2 and rec.hour == 17
     assert rec.audio_id.startswith("aud_") and len(rec.audio_id) == 28
+
+
+def test_index_warnings(cat):
+    from chorus.operators import audits
+    codes = {(r.spot_key, r.code) for r in audits.index_warnings(cat.spots, cat.verdicts).collect()}
+    assert ("sitea", "label_variants") in codes
+    assert ("siteb", "heterogeneous_floor") in codes
+    assert ("sitea", "heterogeneous_floor") not in codes
+    assert not any(code in ("no_floor", "pooled_verdicts") for _, code in codes)
