@@ -121,3 +121,27 @@ def test_job_params_merge_later_wins(spark, data_dir):
                 if p.key is not None:
                     merged[p.key] = p.value
         assert got[key] == [f"{k}={'' if v is None else v}" for k, v in sorted(merged.items())]
+
+
+def test_spots_for_species_with_and_without_window(spark, root):
+    import datetime as dt
+    from chorus.operators import questions
+    cat = q._cat(spark, root)
+    pub = cat.placed_public_rollup.toPandas()
+    top = pub.groupby("scientific_name").detection_count.sum().reset_index()
+    name = top.sort_values(["detection_count", "scientific_name"], ascending=[False, True]).scientific_name.iloc[0]
+    default = q.spots_for_species(spark, root).toPandas()
+    explicit = q.spots_for_species(spark, root, name).toPandas()
+    assert default.sort_values("rank").values.tolist() == explicit.sort_values("rank").values.tolist()
+    rows = pub[pub.scientific_name == name].sort_values(["detection_count", "project", "spot_key"],
+                                                        ascending=[False, True, True])
+    assert explicit.sort_values("rank").spot_key.tolist() == rows.spot_key.tolist()
+    d1, d2 = dt.date(2025, 4, 1), dt.date(2025, 7, 31)
+    daily = cat.daily.toPandas()
+    sel = daily[(daily.scientific_name == name) & (daily.observation_date >= d1) & (daily.observation_date <= d2)]
+    sel = sel.merge(rows[["project", "spot_key"]], on=["project", "spot_key"])
+    want = sel.groupby(["project", "spot_key"]).detection_count.sum().to_dict()
+    got = q.spots_for_species(spark, root, name, d1, d2).toPandas()
+    assert {(r.project, r.spot_key): r.detections for r in got.itertuples()} == want
+    with pytest.raises(ValueError):
+        questions.check_window(d2, d1)
