@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 import pytest
 
@@ -145,3 +147,44 @@ def test_spots_for_species_with_and_without_window(spark, root):
     assert {(r.project, r.spot_key): r.detections for r in got.itertuples()} == want
     with pytest.raises(ValueError):
         questions.check_window(d2, d1)
+
+
+def test_environment_window_rows(spark, root):
+    import datetime as dt
+    from chorus.functions.text import spot_key
+    from pyspark.sql import functions as F
+    got = q.environment_window(spark, root, "2025-04-01", "2025-07-31").toPandas()
+    placed = {(r.project, r.spot_key) for r in q._cat(spark, root).placed.collect()}
+    w = (spark.read.parquet(os.path.join(root, "weather_daily.parquet"))
+         .withColumn("spot_key", spot_key(F.col("spot"))).toPandas())
+    w = w[(w.observation_date >= dt.date(2025, 4, 1)) & (w.observation_date <= dt.date(2025, 7, 31))]
+    w = w[[(p, s) in placed for p, s in zip(w.project, w.spot_key)]]
+    assert set(zip(got.project, got.spot_key, got.observation_date)) == \
+        set(zip(w.project, w.spot_key, w.observation_date))
+    measures = ["rainfall_mm", "temperature_min_c", "temperature_max_c", "temperature_mean_c", "humidity_mean"]
+    for r in got.itertuples():
+        cands = w[(w.project == r.project) & (w.spot_key == r.spot_key) & (w.observation_date == r.observation_date)]
+        mine = [getattr(r, m) for m in measures]
+        assert any(all((a == b) or (a != a and b != b) for a, b in zip(mine, c)) for c in cands[measures].values)
+
+
+def test_spot_features_parse(spark, root):
+    import json
+    got = q.export_spot_features(spark, root).collect()
+    placed = {(r.project, r.spot_key): r for r in q._cat(spark, root).placed.collect()}
+    assert len(got) == len(placed)
+    for r in got:
+        f = json.loads(r.feature)
+        p = placed[(r.project, r.spot_key)]
+        assert f["type"] == "Feature" and f["geometry"]["type"] == "Point"
+        assert f["geometry"]["coordinates"] == [p.lon, p.lat]
+        assert f["properties"]["geo_key"] == p.geo_key and f["properties"]["name"] == p.name
+
+
+def test_species_search_wildcards(spark, root):
+    everyone = q.public_species(spark, root).toPandas()
+    assert q.species_search(spark, root, "", 100).count() == min(100, len(everyone))
+    one = q.species_search(spark, root, "_", 100).count()  # '_' matches any single character
+    assert one == min(100, len(everyone))
+    with pytest.raises(ValueError):
+        q.species_search(spark, root, "a", 101)
