@@ -168,3 +168,22 @@ def spot_jobs(placed: DataFrame, js: DataFrame) -> DataFrame:
             .select("project", "spot_key", "script", "job_id", "status", "started_at",
                     F.row_number().over(w).alias("position")))
 
+
+
+# Output folder of a job's results, relative to the job folder: detection jobs write into
+# their working folder, every other analysis into its results folder.
+DETECTION_SCRIPT = "birdnet"
+
+
+def job_outputs(jobs: DataFrame) -> DataFrame:
+    """Each job's output folder and the files listed under it, sorted by path."""
+    out_dir = F.when(F.col("script") == DETECTION_SCRIPT, F.lit("work/")).otherwise(F.lit("results/"))
+    under = F.filter(F.coalesce(F.col("result_files"), F.array()),
+                     lambda f: f["path"].isNotNull() & f["path"].startswith(out_dir))
+    ordered = F.array_sort(F.transform(under, lambda f: F.struct(f["path"].alias("path"),
+                                                                  f["length"].alias("length"))))
+    return jobs.select(*JOB, out_dir.alias("output_dir"),
+                       F.transform(ordered, lambda f: f["path"]).alias("outputs"),
+                       F.size(ordered).cast("long").alias("output_count"),
+                       F.aggregate(ordered, F.lit(0).cast("long"),
+                                   lambda acc, f: acc + F.coalesce(f["length"], F.lit(0))).alias("output_bytes"))

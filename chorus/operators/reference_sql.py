@@ -600,8 +600,19 @@ GROUP BY 1, 2, 3
 """
 
 
+JOB_OUTPUTS_SQL = f"""
+SELECT project, script, job_id, output_dir, [f.path FOR f IN files] AS outputs, len(files)::BIGINT AS output_count,
+       coalesce(list_sum([coalesce(f.length, 0) FOR f IN files]), 0)::BIGINT AS output_bytes
+FROM (SELECT project, script, job_id, d AS output_dir,
+             list_sort(list_filter(coalesce(result_files, []),
+                                   lambda f: f.path IS NOT NULL AND starts_with(f.path, d))) AS files
+      FROM (SELECT *, CASE WHEN script = 'birdnet' THEN 'work/' ELSE 'results/' END AS d FROM {_PUBLIC_JOBS}))
+"""
+
+
 def oracle_statements_jobs() -> dict[str, str]:
     return {
+        "job_outputs": JOB_OUTPUTS_SQL,
         "job_facts": JOB_FACTS_SQL,
         "primary_share": PRIMARY_SHARE_SQL,
         "share_url": SHARE_URL_SQL,

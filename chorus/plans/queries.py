@@ -230,6 +230,10 @@ def primary_output(spark, root):
     return _cat(spark, root).primary_output
 
 
+def job_outputs(spark, root):
+    return jobs.job_outputs(_cat(spark, root).public_jobs)
+
+
 def job_spots(spark, root, base_url: str = DEFAULT_SHARE_BASE, now: int = DEFAULT_NOW):
     return _cat(spark, root).job_spots(base_url, now)
 
