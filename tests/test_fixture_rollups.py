@@ -126,3 +126,12 @@ def test_index_warnings(cat):
     assert ("siteb", "heterogeneous_floor") in codes
     assert ("sitea", "heterogeneous_floor") not in codes
     assert not any(code in ("no_floor", "pooled_verdicts") for _, code in codes)
+
+
+def test_colocated_spots(spark):
+    from chorus.operators import places
+    # Both made-up spots report the same recorder position.
+    geo = [("demo", "job-1", 0, "Site A", 28.541, 77.1695), ("demo", "job-1", 1, "Site B", 28.541, 77.1695)]
+    cat = Catalogue(spark, tables=build(spark, extra={"geo_points": geo}))
+    (row,) = places.colocated_spots(cat.placed).collect()
+    assert (row.geo_key, row.spot_count, row.spots) == ("28.54100:77.16950", 2, ["demo/sitea", "demo/siteb"])
