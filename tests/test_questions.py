@@ -14,7 +14,6 @@ ROOT = "sf0.001"
 
 @pytest.fixture(scope="module")
 def root(data_dir):
-    import os
     return os.path.join(data_dir, ROOT)
 
 
@@ -41,7 +40,6 @@ def test_recording_pages_rejects_bad_size(spark, root):
 
 
 def test_modal_position_brute_force(spark, data_dir):
-    import os
     root = os.path.join(data_dir, "sf0.01")
     got = {(r.project, r.spot_key): r for r in q.modal_position(spark, root).collect()}
     files = q._cat(spark, root).audio_metadata.select("project", "spot_dir", "filename").toPandas()
@@ -94,7 +92,6 @@ def test_species_search_page(spark, root):
 
 
 def test_late_detections_brute_force(spark, data_dir):
-    import os
     root = os.path.join(data_dir, "sf0.01")
     clean = q._cat(spark, root).clean.toPandas().sort_values(["arrived_at", "source_file", "line_no"])
     best, late = None, set()
@@ -109,7 +106,6 @@ def test_late_detections_brute_force(spark, data_dir):
 
 
 def test_job_params_merge_later_wins(spark, data_dir):
-    import os
     root = os.path.join(data_dir, "odd")
     got = {(r.project, r.script, r.job_id): list(r.params) for r in q.job_facts(spark, root).collect()}
     assert got
