@@ -11,7 +11,8 @@ Entry points:
 
 * :class:`chorus.plans.catalogue.Catalogue` -- every derived table of one pass,
   built lazily from the raw tables of an input folder.
-* :mod:`chorus.plans.publish` -- publishing, pruning and dry runs.
+* :mod:`chorus.plans.queries` -- one function per named catalogue question.
+* :mod:`chorus.plans.publish` -- publishing, pruning, dry runs and change reports.
 * :mod:`chorus.streaming` -- incremental indexing with Structured Streaming.
 """
 
