@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.llm import encoding, lines, mixing, packing, quality, sharding, simhash, token_files, topk
+from chorus.llm import encoding, language_model, lines, mixing, packing, quality, sharding, simhash, token_files, topk
 from chorus.session import scratch_path
 
 #: Sequence length of the training runs, and the id that ends a document.
@@ -79,3 +79,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from every document."""
     return mixing.mix(documents(spark, folder)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every text under a model that learns from nine tenths of them."""
+    tenth = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(10))
+    return language_model.score(documents(spark, folder), held_out=tenth == 0)
