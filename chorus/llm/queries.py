@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.llm import encoding, language_model, lines, mixing, packing, quality, sharding, simhash, token_files, topk
+from chorus.llm import encoding, language_model, lines, mixing, packing, quality, secret_spans, sharding, simhash, token_files, topk
 from chorus.session import scratch_path
 
 #: Sequence length of the training runs, and the id that ends a document.
@@ -85,3 +85,15 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """log10 probability of every text under a model that learns from nine tenths of them."""
     tenth = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(10))
     return language_model.score(documents(spark, folder), held_out=tenth == 0)
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every text: counts and a hash of the pattern matches, and all spans with the model's."""
+    spans = secret_spans.scan(documents(spark, folder))
+    text = lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])
+    by_pattern = F.filter("spans", lambda s: s["kind"] != "model")
+    return spans.select(
+        "doc_id", *(F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+                    for kind in secret_spans.PATTERNS),
+        F.sha2(F.array_join(F.transform(by_pattern, text), ",").cast("binary"), 256).alias("base_sha256"),
+        F.array_join(F.transform("spans", text), ",").alias("spans"))
