@@ -26,6 +26,11 @@ def save(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """`docs` with _k1 and _k2, a 128-bit hash of doc_id and text that joins rows whose ids are null or repeat."""
+    return docs.withColumns({"_k1": F.xxhash64("doc_id", "text"), "_k2": F.xxhash64(F.lit(1), "doc_id", "text")})
+
+
 def slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, which bounds what a task holds as Python objects."""
     for batch in batches:

@@ -110,7 +110,7 @@ def improve(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
             break
         source = open_bins[fill[open_bins].argmin()]
         while fill[source] and _step(lengths, bins, fill, source, capacity):
-            pass
+            given_up[:] = False  # what changed may help the others
         given_up[source] = True
         failures = failures + 1 if fill[source] else 0
     return np.unique(bins, return_inverse=True)[1]

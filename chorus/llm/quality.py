@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chorus.llm.common import save, slices
+from chorus.llm.common import save, slices, with_keys
 
 #: A host's documents go when a rule's failure rate there, after shrinking, is above this.
 HOST_LIMIT = 0.5
@@ -19,6 +19,7 @@ CONTINUATION = bytes(range(0x80, 0xC0))
 SIGNALS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: What counts as a failure. A document that fails one of BASE_RULES goes whatever its host.
 BASE_RULES = {"short": "n_words < 50", "repetitive": "100 * n_repeat_words > 50 * n_words"}
+BASE_FAILED = " or ".join(BASE_RULES.values())
 RULES = BASE_RULES | {"symbols": "10 * n_symbols > word_chars"}
 
 
@@ -34,7 +35,7 @@ def judge(docs: DataFrame, host: str = "source", limit: float = HOST_LIMIT) -> D
     A null text has no words and fails. Documents without a host are judged alone. Repeated rows each
     count and return a row. An empty table returns no rows. Other columns are ignored.
     """
-    judged = save(measure(docs, host).withColumn("base_failed", F.expr(" or ".join(f"({r})" for r in BASE_RULES.values()))),
+    judged = save(measure(docs, host).withColumn("base_failed", F.expr(BASE_FAILED)),
                   "signals")
     failed = failing_hosts(judged, limit)
     return (judged.join(failed.withColumn("_failed", F.lit(True)), "host", "left")
@@ -45,28 +46,27 @@ def judge(docs: DataFrame, host: str = "source", limit: float = HOST_LIMIT) -> D
 
 def keep_good(docs: DataFrame, host: str = "source", limit: float = HOST_LIMIT) -> DataFrame:
     """The rows of `docs` that `judge` keeps, with all their columns."""
-    judged = measure(docs, host)
-    judged = save(judged, "signals")
+    keyed = with_keys(docs)
+    judged = save(measure(keyed, host, "_k1", "_k2"), "signals")
     failed = failing_hosts(judged, limit).select(F.col("host").alias("_host"))
-    body = F.xxhash64("text")
-    bad = judged.where(" or ".join(f"({r})" for r in BASE_RULES.values())).select(
-        F.col("doc_id").alias("_doc"), F.col("body").alias("_body")).distinct()
-    return (docs.join(failed, F.col(host) == F.col("_host"), "left_anti")
-            .join(bad, F.col("doc_id").eqNullSafe(F.col("_doc")) & body.eqNullSafe(F.col("_body")), "left_anti"))
+    bad = judged.where(BASE_FAILED).select("_k1", "_k2").distinct()
+    return (keyed.join(failed, F.col(host) == F.col("_host"), "left_anti")
+            .join(bad, ["_k1", "_k2"], "left_anti").select(*docs.columns))
 
 
-def measure(docs: DataFrame, host: str) -> DataFrame:
-    """(doc_id, host, body, signals): what the rules look at; body is a hash of the text."""
+def measure(docs: DataFrame, host: str, *kept: str) -> DataFrame:
+    """(doc_id, host, kept columns, signals): what the rules look at."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [signals(text or b"") for text in batch.column(3).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *(pa.array(c, pa.int64()) for c in zip(*found))],
-                                             ["doc_id", "host", "body", *SIGNALS])
-
-    columns = [F.col("doc_id").cast("long"), F.col(host).cast("string").alias("host"), F.xxhash64("text").alias("body"),
-               F.col("text").cast("binary")]
-    return docs.select(*columns).mapInArrow(run, "doc_id long, host string, body long, " + ", ".join(f"{s} long" for s in SIGNALS))
+            *columns, texts = batch.columns
+            found = [signals(text or b"") for text in texts.to_pylist()]
+            yield pa.RecordBatch.from_arrays([*columns, *(pa.array(c, pa.int64()) for c in zip(*found))],
+                                             [*batch.schema.names[:-1], *SIGNALS])
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.col(host).cast("string").alias("host"), *kept,
+                       F.col("text").cast("binary"))
+    return rows.mapInArrow(run, rows.drop("text").withColumns({s: F.lit(0).cast("long") for s in SIGNALS}).schema)
 
 
 def failing_hosts(judged: DataFrame, limit: float) -> DataFrame:

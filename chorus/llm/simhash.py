@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from chorus.llm.common import components, save, slices
+from chorus.llm.common import components, save, slices, with_keys
 
 BITS = 64
 SEED = 42
@@ -39,28 +39,46 @@ def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 2, crowded: i
     repeat a doc_id each return a row; a null doc_id stays null and gets the component of
     its fingerprint. Other columns are ignored. An empty table returns no rows.
     """
-    prints = save(fingerprints(docs, words), "fingerprints")
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
-    roots = components(links(distinct.select("print"), radius, crowded))
-    rooted = (distinct.join(roots.withColumnRenamed("node", "print"), "print", "left")
-              .select("print", "first", F.coalesce("root", "print").alias("root")))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = rooted.join(smallest, "root").select("print", "component_id")
-    return prints.join(classes, "print").select(
-        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+    prints = save(fingerprints(docs.select("doc_id", "text"), words), "fingerprints")
+    groups = grouped(prints.select("print").distinct(), radius, crowded)
+    smallest = prints.groupBy("print").agg(F.min("doc_id").alias("first")).join(groups, "print")
+    smallest = smallest.groupBy("root").agg(F.min("first").alias("component_id"))
+    return prints.join(groups.join(smallest, "root"), "print").select(
+        F.col("doc_id").cast("long"), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def keep_first(docs: DataFrame, words: int = 3, radius: int = 2, crowded: int = CROWDED) -> DataFrame:
+    """One row of each near-duplicate group, with all its columns: that of the smallest doc_id.
+
+    Rows without doc_id come last; of rows with equal doc_id any one stays, the same in each run.
+    """
+    keyed = with_keys(docs)
+    prints = save(fingerprints(keyed.select("doc_id", "_k1", "_k2", "text"), words), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_k1", "_k2")
+    first = prints.groupBy("print").agg(F.min(order).alias("first"))
+    groups = grouped(prints.select("print").distinct(), radius, crowded)
+    stay = first.join(groups, "print").groupBy("root").agg(F.min("first").alias("first")).select("first._k1", "first._k2")
+    return keyed.join(stay, ["_k1", "_k2"], "left_semi").dropDuplicates(["_k1", "_k2"]).select(*docs.columns)
+
+
+def grouped(prints: DataFrame, radius: int, crowded: int) -> DataFrame:
+    """(print, root): the smallest fingerprint reachable from each distinct one."""
+    roots = components(links(prints, radius, crowded)).withColumnRenamed("node", "print")
+    return prints.join(roots, "print", "left").select("print", F.coalesce("root", "print").alias("root"))
 
 
 def fingerprints(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, print): the 64-bit fingerprint of each text, as a signed long."""
+    """`docs` with `print`, the 64-bit fingerprint as a signed long, in place of its last column, the text."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            hashes = [shingle_hashes(text or b"", words) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(majority(hashes).view(np.int64))],
-                                             ["doc_id", "print"])
+            *kept, text = batch.columns
+            hashes = [shingle_hashes(text or b"", words) for text in text.to_pylist()]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(majority(hashes).view(np.int64))],
+                                             [*batch.schema.names[:-1], "print"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        run, "doc_id long, print long")
+    schema = docs.drop("text").withColumn("print", F.lit(0).cast("long")).schema
+    return docs.withColumn("text", F.col("text").cast("binary")).mapInArrow(run, schema)
 
 
 def shingle_hashes(text: bytes, size: int) -> np.ndarray:
