@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from chorus.llm.common import save, slices
 
-#: Most frequent words whose counts every worker holds; other words find theirs by a join.
+#: About how many of the most frequent words have counts that every worker holds; other words find theirs by a join.
 DICTIONARY = 1 << 17
 #: Of these, the words with features of their own. The rest have one of ENDINGS, by their spelling.
 OWN = 1 << 12
@@ -87,7 +87,10 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     counts = save(count_words(docs.where("not held_out")), "word-counts")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, distinct = int(size[0]), int(size[1])
-    known = counts.orderBy(F.desc("n"), "word").limit(DICTIONARY).toArrow()
+    frequent = counts
+    if distinct > DICTIONARY:  # by a threshold, for a limit would gather the words of all tasks in one
+        frequent = counts.where(F.col("n") > counts.approxQuantile("n", [1 - DICTIONARY / distinct], 1e-4)[0])
+    known = frequent.orderBy(F.desc("n"), "word").toArrow()
     words = Dictionary(known.column("word").to_pylist(), known.column("n").to_numpy())
     encoded = save(encode(docs, words), "encoded")
     model = train(encoded, words, counts)

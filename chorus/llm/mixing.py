@@ -49,11 +49,13 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = 3, se
     """
     added = ["size", "source_size", "target", "copies"]
     docs = docs.drop(*added).withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    # Drawn before the join, so that a query without the text does not shuffle it.
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
     targets = source_targets(docs.select("source", "size"), weights, most).withColumnRenamed("source", "_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
-    return (docs.join(targets, F.col("source").eqNullSafe(F.col("_source")), "left")
-            .withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long"))
+    more = (F.col("_draw") < rate - F.floor(rate)).cast("long")
+    return (docs.withColumn("_draw", draw).join(targets, F.col("source").eqNullSafe(F.col("_source")), "left")
+            .withColumn("copies", (F.floor(rate) + more).cast("long"))
             .select(*docs.columns, "source_size", "target", "copies"))
 
 

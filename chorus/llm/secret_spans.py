@@ -188,9 +188,12 @@ def windows(docs: DataFrame, sample: int) -> list[tuple[int, np.ndarray, np.ndar
     found = docs.where("text is not null").select(F.col("text").cast("binary"), draws.alias("draw")).mapInArrow(
         run, "marked boolean, file int, codes array<long>, labels array<long>")
     found = save(found, "windows")
-    order = [F.xxhash64("codes", "labels"), "codes", "labels", "file"]
-    picked = [row for marked in (True, False) for row in
-              found.where(F.col("marked") == marked).orderBy(*order).limit(sample).collect()]
+    draw = F.xxhash64("codes", "labels")
+    picked = []
+    for sort in (found.where("marked"), found.where("not marked")):
+        # Thinned out by hash first: each task sends its smallest to the driver, which must not add up.
+        thin = sort.where(F.pmod(draw, F.lit(max(1, sort.count() // (4 * sample)))) == 0)
+        picked += thin.orderBy(draw, "codes", "labels", "file").limit(sample).collect()
     return [(row["file"], np.array(row["codes"]), np.array(row["labels"])) for row in picked]
 
 
