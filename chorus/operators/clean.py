@@ -160,8 +160,7 @@ def dedupe(gated_usable: DataFrame) -> DataFrame:
     """Keep the first line, in arrival order, of each duplicate key.
 
     The window partitions on the duplicate key, which includes the file name, so a
-    hot spot or species does not concentrate rows in one task; Spark applies the
-    ``row_number() = 1`` limit per partition before the shuffle.
+    hot spot or species does not concentrate rows in one task.
     """
     # Copies sharing an arrival position are ordered by their remaining values, so a
     # rerun keeps the same copy.
@@ -175,11 +174,13 @@ def clean_detections(detections: DataFrame, public: DataFrame, cmap: DataFrame)
     """Clean detections with the arrival order kept for "first row" rules downstream."""
     categorised = with_category(typed_detections(detections, public), cmap)
     kept = categorised.filter(passes_gate(F.col("category")) & usable(categorised))
-    return dedupe(kept).select(*CLEAN_COLUMNS, "arrived_at")
+    # Only what the result holds goes through the shuffle.
+    needed = dict.fromkeys([*DUPLICATE_KEY, *ARRIVAL_ORDER, *CLEAN_COLUMNS, "arrived_at"])
+    return dedupe(kept.select(*needed)).select(*CLEAN_COLUMNS, "arrived_at")
 
 
 def ingest_detections(detections: DataFrame, public: DataFrame) -> DataFrame:
-    """Typed lines of public projects split into usable and quarantined (with a reason).
+    """Typed lines of public projects with ok, or the reason why a line is unusable.
 
     The category gate is not applied here: this is the cleaned input stage.
     """
@@ -188,8 +189,7 @@ def ingest_detections(detections: DataFrame, public: DataFrame) -> DataFrame:
               .when(F.col("observation_date").isNull(), "date")
               .when(F.col("scientific_name").isNull(), "species")
               .when(F.col("confidence").isNull(), "confidence"))
-    return typed.select("project", "source_file", "line_no", "spot_key", "observation_date",
-                        "confidence", reason.isNull().alias("ok"), reason.alias("reason"))
+    return typed.withColumns({"ok": reason.isNull(), "reason": reason})
 
 
 __all__ = [

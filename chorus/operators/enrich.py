@@ -7,13 +7,13 @@ than a sort of the whole input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chorus.functions.text import spot_key, strip_ws
 from chorus.operators.clean import nan_to_null
 from chorus.operators.places import job_order_by_id
-from chorus.operators.rollups import exact_mean
+from chorus.operators.rollups import DECIMAL_LIMIT, exact_mean
 
 
 def verdicts(verdict_rows: DataFrame, job_manifest: DataFrame) -> DataFrame:
@@ -61,11 +61,17 @@ def migration_join(rollup: DataFrame, vdf: DataFrame) -> DataFrame:
                     F.when(F.col("_m").isNull(), empty).otherwise(metrics).alias("metrics"))
 
 
+def number(text: Column) -> Column:
+    """Text as a double when it is written as a decimal number; casts alone would also take '1d' or '0x1p3'."""
+    bare = strip_ws(text)
+    return F.when(bare.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), bare.try_cast("double"))
+
+
 def soundscape_indices(soundscape_rows: DataFrame, job_manifest: DataFrame) -> DataFrame:
     """Index values per (project, spot key, index): long rows as given, wide rows averaged."""
     rows = (soundscape_rows.dropDuplicates(["project", "job_id", "file_name", "index_name", "row_no"])
             .join(job_order_by_id(job_manifest), ["project", "job_id"])
-            .withColumn("value", nan_to_null(strip_ws(F.col("value_text")).try_cast("double")))
+            .withColumn("value", number(F.col("value_text")))
             .withColumn("index_name", strip_ws(F.col("index_name")))
             .withColumn("spot_key", spot_key(F.col("spot")))
             .filter(F.col("value").isNotNull() & F.col("index_name").isNotNull() & (F.col("index_name") != "")))
@@ -74,7 +80,8 @@ def soundscape_indices(soundscape_rows: DataFrame, job_manifest: DataFrame) -> D
                          F.round("value", 4).alias("value")))
     wide_rows = (rows.filter(F.col("layout") == "wide")
                  .groupBy("project", "spot_key", "index_name", "job_order", "file_name")
-                 .agg(F.round(exact_mean(F.col("value")), 4).cast("double").alias("value"),
+                 .agg(F.when(F.max(F.abs("value")) < DECIMAL_LIMIT, F.round(exact_mean(F.col("value")), 4).cast("double"))
+                      .otherwise(F.round(F.avg("value"), 4)).alias("value"),
                       F.max("row_no").alias("row_no")))
     both = long_rows.unionByName(wide_rows)
     return (both.groupBy("project", "spot_key", "index_name")

@@ -55,8 +55,9 @@ def _status(tasks: Column) -> Column:
 
 
 def parse_timestamp(text: Column) -> Column:
-    """ISO-8601 text (a trailing Z means UTC) as a timestamp; anything unreadable is null."""
-    return F.try_to_timestamp(strip_ws(text))
+    """ISO-8601 text (a trailing Z means UTC) as a timestamp; anything without a full date is null."""
+    bare = strip_ws(text)
+    return F.when(bare.rlike(r"^\d{4}-\d{1,2}-\d{1,2}"), F.try_to_timestamp(bare))
 
 
 def _merged_params(tasks: Column) -> Column:

@@ -209,7 +209,7 @@ def species_search(public: DataFrame, text: str = "", limit: int = 20) -> DataFr
     """One page of public species whose common or scientific name contains ``text`` (any case)."""
     if not 1 <= int(limit) <= 100:
         raise ValueError(f"limit must be within 1..100, got {limit}")
-    pattern = "%" + (text or "").lower() + "%"
+    pattern = "%" + (text or "").lower().replace("\\", "\\\\") + "%"  # a backslash stands for itself
     hits = public.filter(F.lower(F.col("common_name")).like(pattern)
                          | F.lower(F.col("scientific_name")).like(pattern))
     w = Window.orderBy(F.asc("common_name"), "scientific_name")

@@ -36,37 +36,32 @@ def validate_spots(registrations: DataFrame) -> DataFrame:
                     reason.isNull().alias("valid"), reason.alias("reason"), "latitude", "longitude"))
 
 
-def register_spots(registrations: DataFrame) -> DataFrame:
-    """Apply registrations in (batch_id, row_no) order: created, conflict or rejected.
+SPOT = ["source_project_id", "source_spot_id"]
 
-    The first valid row of a (project, spot) key creates it; later rows of the key
-    conflict. A created spot links to the first created spot at exactly the same
-    coordinates. Both rules are keyed aggregates joined back, so no ordered scan
-    over the whole batch is needed.
-    """
-    v = validate_spots(registrations)
-    order = F.struct("batch_id", "row_no")
-    valid = v.filter("valid")
-    first_of_key = (valid.groupBy("source_project_id", "source_spot_id")
-                    .agg(F.min(order).alias("_first")))
-    status = (valid.join(first_of_key, ["source_project_id", "source_spot_id"])
-              .withColumn("status", F.when(order == F.col("_first"), "created").otherwise("conflict")))
-    created = status.filter(F.col("status") == "created")
-    canonical = (created.groupBy("latitude", "longitude")
-                 .agg(F.min_by("row_no", order).alias("canonical_row_no")))
-    linked = (status.join(canonical, ["latitude", "longitude"], "left")
-              .select("batch_id", "row_no", "status",
-                      F.when(F.col("status") == "created", F.col("canonical_row_no")).alias("canonical_row_no")))
-    rejected = (v.filter(~F.col("valid"))
-                .select("batch_id", "row_no", F.lit("rejected").alias("status"),
-                        F.lit(None).cast("long").alias("canonical_row_no")))
-    return linked.unionByName(rejected)
 
+def register_spots(registrations: DataFrame, registered: DataFrame | None = None) -> DataFrame:
+    """Validated rows with their status: created, conflict or rejected, and the reason when refused.
 
-def append_created(registrations: DataFrame, result: DataFrame, registered: str) -> None:
-    """Append the created spots of a batch to the registered-spots table."""
-    created = (validate_spots(registrations)
-               .join(result.filter(F.col("status") == "created").select("batch_id", "row_no", "canonical_row_no"),
-                     ["batch_id", "row_no"])
-               .drop("valid", "reason"))
-    created.write.mode("append").parquet(registered)
+    Rows count in (batch_id, row_no) order. The first valid row of a (project, spot) key creates
+    it, unless `registered` holds the key; other rows of the key conflict. A created spot
+    links to the first spot at exactly the same coordinates, registered ones first. Both rules
+    are keyed aggregates joined back, so no ordered scan over the whole batch is needed.
+    """
+    rows = validate_spots(registrations)
+    order = F.struct("batch_id", "row_no")
+    valid = rows.filter("valid")
+    first = valid.groupBy(*SPOT).agg(F.min(order).alias("_first"))
+    place = ["latitude", "longitude"]
+    if registered is not None:
+        first = first.join(registered.select(*SPOT).distinct(), SPOT, "left_anti")
+    judged = valid.join(first, SPOT, "left").withColumn(
+        "status", F.when(order == F.col("_first"), "created").otherwise("conflict")).drop("_first")
+    canonical = judged.filter("status = 'created'").groupBy(*place).agg(F.min_by("row_no", order).alias("_new"))
+    if registered is not None:
+        known = registered.groupBy(*place).agg(F.min_by("canonical_row_no", order).alias("_known"))
+        canonical = canonical.join(known, place, "left").select(*place, F.coalesce("_known", "_new").alias("_new"))
+    judged = (judged.join(canonical, place, "left")
+              .withColumn("canonical_row_no", F.when(F.col("status") == "created", F.col("_new"))).drop("_new")
+              .withColumn("reason", F.when(F.col("status") == "conflict", "already_registered")))
+    refused = rows.filter("not valid").withColumns({"status": F.lit("rejected"), "canonical_row_no": F.lit(None).cast("long")})
+    return judged.unionByName(refused).drop("valid")

@@ -26,9 +26,13 @@ def _first_in_arrival(value: Column) -> Column:
     return F.min_by(value, order)
 
 
+#: Numbers from here on do not fit the decimals of exact_mean.
+DECIMAL_LIMIT = 1e10
+
+
 def exact_mean(col: Column) -> Column:
     """Mean of the values as written (decimal arithmetic), so half-up rounding of a tie is exact."""
-    return F.avg(col.cast("decimal(20,10)"))
+    return F.avg(col.try_cast("decimal(20,10)"))
 
 
 def spot_species_daily(clean: DataFrame) -> DataFrame:

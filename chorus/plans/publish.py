@@ -16,9 +16,7 @@ touch keep their files byte for byte.
 
 from __future__ import annotations
 
-import json
 import os
-import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -31,6 +29,7 @@ from chorus.functions.text import is_safe_project_name
 from chorus.operators import audits, projects
 from chorus.operators.species import species_dim
 from chorus.plans.catalogue import Catalogue
+from chorus.sources import storage
 from chorus.sources.tables import RawTables
 from chorus.session import scratch_path
 
@@ -69,20 +68,11 @@ def _manifest_path(out: str) -> str:
 
 
 def read_manifest(out: str) -> dict:
-    path = _manifest_path(out)
-    if not os.path.exists(path):
-        return {"projects": {}, "species": None}
-    with open(path) as fh:
-        return json.load(fh)
+    return storage.read_json(_manifest_path(out), {"projects": {}, "species": None})
 
 
 def _write_manifest(out: str, manifest: dict) -> None:
-    """Replace the manifest atomically (write a sibling file, then rename over)."""
-    os.makedirs(out, exist_ok=True)
-    fd, tmp = tempfile.mkstemp(prefix="._manifest-", dir=out)
-    with os.fdopen(fd, "w") as fh:
-        json.dump(manifest, fh, sort_keys=True)
-    os.replace(tmp, _manifest_path(out))
+    storage.replace_json(_manifest_path(out), manifest)
 
 
 def _run_dir(out: str, run_id: str) -> str:
@@ -97,15 +87,20 @@ def published_table(spark: SparkSession, out: str, table: str, schema: T.StructT
         return spark.read.parquet(os.path.join(_run_dir(out, run), "species")) if run else None
     by_run: dict[str, list[str]] = {}
     for project, run in sorted(manifest["projects"].items()):
-        p = os.path.join(_run_dir(out, run), table, f"project={project}")
-        if os.path.exists(p):
-            by_run.setdefault(run, []).append(p)
-    if not by_run:
+        by_run.setdefault(run, []).append(project)
+    frames = []
+    # One read per run, so the plan grows with the number of runs, not of projects.
+    for run, wanted in sorted(by_run.items()):
+        base = os.path.join(_run_dir(out, run), table)
+        there = set(storage.partition_values(base, "project"))
+        paths = [os.path.join(base, f"project={project}") for project in wanted if project in there]
+        if paths:
+            # Folder names are text: left to itself, Spark would read project 007 as the number 7.
+            fields = spark.read.parquet(paths[0]).schema.fields
+            schema = T.StructType([*fields, T.StructField("project", T.StringType())])
+            frames.append(spark.read.schema(schema).option("basePath", base).parquet(*paths))
+    if not frames:
         return None
-    # One read per run (its table folder as base path restores the project column from the
-    # folder names), so the plan grows with the number of runs, not of projects.
-    frames = [spark.read.option("basePath", os.path.join(_run_dir(out, run), table)).parquet(*paths)
-              for run, paths in sorted(by_run.items())]
     df = frames[0]
     for f in frames[1:]:
         df = df.unionByName(f, allowMissingColumns=True)
@@ -168,6 +163,7 @@ def change_report(spark: SparkSession, out: str, written: dict[str, DataFrame],
     a project leaving the catalogue has all its published rows counted as deleted.
     """
     parts = []
+    present = _published_projects(spark, out)
     for name in REPORTED_TABLES:
         keys = TABLE_KEYS[name]
         new = written[name].select(*keys)
@@ -176,10 +172,8 @@ def change_report(spark: SparkSession, out: str, written: dict[str, DataFrame],
         if old is not None:
             gone = old.select(*keys).join(new, keys, "left_anti")
             delete = gone.groupBy("project").agg(F.count(F.lit(1)).alias("deleted"))
-            present = old.select("project").distinct()
         else:
             delete = spark.createDataFrame([], "project string, deleted bigint")
-            present = spark.createDataFrame([], "project string")
         parts.append(projects_df.unionByName(present).distinct()
                      .join(write, "project", "left").join(delete, "project", "left")
                      .select("project", F.lit(name).alias("table_name"),
@@ -225,12 +219,13 @@ def _write_pass(spark: SparkSession, cat: Catalogue, out: str, run_id: str, only
 
 
 def _projects_with_rows(run: str, tables: list[str]) -> set[str]:
-    found = set()
-    for name in tables:
-        d = os.path.join(run, name)
-        if os.path.isdir(d):
-            found |= {e.split("=", 1)[1] for e in os.listdir(d) if e.startswith("project=")}
-    return found
+    return {p for name in tables for p in storage.partition_values(os.path.join(run, name), "project")}
+
+
+def _published_projects(spark: SparkSession, out: str | None) -> DataFrame:
+    """(project) of the manifest, whether or not a table holds rows of it."""
+    named = read_manifest(out)["projects"] if out else []
+    return spark.createDataFrame([(p,) for p in named], "project string")
 
 
 def index_all_projects(spark: SparkSession, root: str, out: str | None = None) -> PassResult:
@@ -295,6 +290,7 @@ def dry_run_index(spark: SparkSession, root: str, published_out: str | None = No
     tables = catalogue_tables(cat)
     public = cat.public_projects
     rows = []
+    present = _published_projects(spark, published_out)
     for name in REPORTED_TABLES:
         keys = TABLE_KEYS[name]
         new = tables[name].join(public, "project", "left_semi").select(*keys)
@@ -303,10 +299,8 @@ def dry_run_index(spark: SparkSession, root: str, published_out: str | None = No
         if old is not None:
             gone = old.select(*keys).join(new, keys, "left_anti")
             delete = gone.groupBy("project").agg(F.count(F.lit(1)).alias("would_delete"))
-            present = old.select("project").distinct()
         else:
             delete = spark.createDataFrame([], "project string, would_delete bigint")
-            present = spark.createDataFrame([], "project string")
         projects_df = public.unionByName(present).distinct()
         rows.append(projects_df.join(write, "project", "left").join(delete, "project", "left")
                     .select("project", F.lit(name).alias("table_name"),
@@ -334,5 +328,4 @@ def published_counts(spark: SparkSession, out: str) -> DataFrame:
         if df is None:
             df = spark.createDataFrame([], "project string, scientific_name string")
         tables[name] = df
-    projects_df = spark.createDataFrame([(p,) for p in read_manifest(out)["projects"]], "project string")
-    return pass_counts(tables, projects_df)
+    return pass_counts(tables, _published_projects(spark, out))

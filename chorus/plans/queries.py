@@ -17,6 +17,7 @@ from chorus.operators import snippets as snip
 from chorus.plans import publish
 from chorus.plans.catalogue import Catalogue
 from chorus.session import scratch_path
+from chorus.sources import storage
 from chorus.sources.tables import check_required_columns, table_path
 from chorus.streaming import lateness
 
@@ -36,17 +37,21 @@ _CATALOGUES: dict[tuple[int, str, str], Catalogue] = {}
 
 def _cat(spark: SparkSession, root: str) -> Catalogue:
     """The session's catalogue of ``root``: questions asked in one session share its plans
-    and its persisted clean stage. Call :func:`forget` after the input folder changes."""
-    key = (id(spark), spark.sparkContext.applicationId, os.path.abspath(root))
+    and its persisted clean stage, until a file of the folder changes."""
+    key = (id(spark), spark.sparkContext.applicationId, root)
+    stamp = storage.stamp(root)
+    if key in _CATALOGUES and _CATALOGUES[key].stamp != stamp:
+        forget(spark, root)
     if key not in _CATALOGUES:
         _CATALOGUES[key] = Catalogue(spark, root)
+        _CATALOGUES[key].stamp = stamp
     return _CATALOGUES[key]
 
 
-def forget(spark: SparkSession | None = None) -> None:
-    """Drop memoised catalogues (all, or those of one session) and their persisted stages."""
+def forget(spark: SparkSession | None = None, root: str | None = None) -> None:
+    """Drop memoised catalogues (all, or those of one session or folder) and their persisted stages."""
     for key in list(_CATALOGUES):
-        if spark is None or key[0] == id(spark):
+        if (spark is None or key[0] == id(spark)) and root in (None, key[2]):
             cat = _CATALOGUES.pop(key)
             for name in ("clean", "spot_species", "spots", "placed", "species_dim", "published_job_spots",
                          "spot_recordings"):
@@ -118,7 +123,7 @@ def ingest_detections(spark, root, out: str | None = None):
     target = out or scratch_path(spark, "ingest")
     split.filter("ok").write.mode("overwrite").parquet(os.path.join(target, "clean_stage"))
     split.filter("NOT ok").write.mode("overwrite").parquet(os.path.join(target, "quarantine"))
-    return split
+    return split.select("project", "source_file", "line_no", "spot_key", "observation_date", "confidence", "ok", "reason")
 
 
 # ------------------------------------------------------------------ rollups
@@ -299,7 +304,7 @@ def species_document(spark, root, out: str | None = None):
     """Species documents; also written as JSON lines to ``out`` (a fresh checkpoint-folder path by default)."""
     c = _cat(spark, root)
     docs = questions.species_document(c.public_species, c.placed_public_rollup)
-    docs.write.mode("overwrite").json(out or scratch_path(spark, "species-documents"))
+    docs.write.mode("overwrite").option("ignoreNullFields", "false").json(out or scratch_path(spark, "species-documents"))
     return docs
 
 
@@ -476,11 +481,20 @@ def validate_spots(spark, root):
 
 
 def register_spots(spark, root, registered: str | None = None):
-    """Apply registration batches; created spots are appended to the ``registered`` table."""
-    raw = _cat(spark, root).raw.spot_registrations
-    result = registry.register_spots(raw)
-    registry.append_created(raw, result, registered or scratch_path(spark, "registered-spots"))
-    return result
+    """Apply registration batches against the table at ``registered``.
+
+    Created spots are appended to it, and rejected and conflicting rows with their reason
+    to the table beside it, ``<registered>-refused``.
+    """
+    registered = registered or scratch_path(spark, "registered-spots")
+    known = spark.read.parquet(registered) if storage.exists(registered) else None
+    # Written first: the result must not see the spots it adds.
+    path = scratch_path(spark, "registrations")
+    registry.register_spots(_cat(spark, root).raw.spot_registrations, known).write.parquet(path)
+    result = spark.read.parquet(path)
+    result.filter("status = 'created'").drop("status", "reason").write.mode("append").parquet(registered)
+    result.filter("status <> 'created'").drop("canonical_row_no").write.mode("append").parquet(f"{registered}-refused")
+    return result.select("batch_id", "row_no", "status", "canonical_row_no")
 
 
 __all__ = [n for n, v in list(globals().items())

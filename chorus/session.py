@@ -49,22 +49,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
-        return _local_path(root)
+        return root
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder for "
                            "durable intermediate tables and streaming state")
     root = tempfile.mkdtemp(prefix="chorus-checkpoint-")
     spark.sparkContext.setCheckpointDir(root)
-    return _local_path(spark.sparkContext.getCheckpointDir() or root)
-
-
-def _local_path(uri: str) -> str:
-    """Plain path for a ``file:`` URI (the manifests are written with ordinary file calls)."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
+    return root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
