@@ -121,6 +121,19 @@ def primary_share(jobs: DataFrame) -> DataFrame:
             .select(*JOB, "_s.step", "_s.hash", "_s.path", "_s.expire", "_s.has_password"))
 
 
+def exposed_shares(job_manifests: DataFrame, public: DataFrame, listed: DataFrame, now: int) -> DataFrame:
+    """Live download links of jobs that the public catalogue does not list, with the reason.
+
+    A link is live when it has a hash and no expiry before ``now`` (epoch seconds; 0 and null never expire).
+    """
+    shares = (job_manifests.select(*JOB, F.explode("shares").alias("s"))
+              .select(*JOB, "s.step", "s.hash", "s.path", "s.expire", "s.has_password").distinct()
+              .filter((strip_ws(F.col("hash")) != "") & (F.coalesce("expire", F.lit(0)).isin(0) | (F.col("expire") > now))))
+    return (shares.join(listed, JOB, "left_anti")
+            .join(public.select("project", F.lit("not_listed").alias("_public")), "project", "left")
+            .withColumn("reason", F.coalesce("_public", F.lit("not_public"))).drop("_public"))
+
+
 def share_url(jobs: DataFrame, shares: DataFrame, base_url: str | None, now: int) -> DataFrame:
     """Public link of each job's primary share, or null when absent, expired at ``now`` or no base."""
     base = (base_url or "").strip()

@@ -94,6 +94,54 @@ def spots_by_migration(migration: DataFrame, pub_rollup: DataFrame, verdict_clas
     return m.groupBy(*SPOT).agg(F.count(F.lit(1)).alias("species_matching"))
 
 
+def _of_class(migration: DataFrame, verdict_class: str) -> DataFrame:
+    return migration.filter(F.lower(strip_ws(F.col("migration_class"))) == verdict_class.strip().lower())
+
+
+def commonest_species(migration: DataFrame, placed: DataFrame, verdict_class: str) -> str | None:
+    """The species that carries a migration class at the most placed spots (ties: smallest name)."""
+    rows = _of_class(migration, verdict_class).join(placed, SPOT_L, "left_semi").groupBy("scientific_name").count()
+    first = rows.orderBy(F.desc("count"), "scientific_name").first()
+    return first["scientific_name"] if first else None
+
+
+def find_spots(placed: DataFrame, pub_rollup: DataFrame, daily: DataFrame, migration: DataFrame,
+               species: str | None = None, verdict_class: str | None = None, start=None, end=None) -> DataFrame:
+    """Placed spots that meet every condition given, ranked.
+
+    species: the spot has detections of this public species. verdict_class: that species, or any when none
+    is given, has the migration class there. start, end: the species was detected in the window,
+    both days included; either may be left out, and detections are counted in the window only.
+    Spots rank by the species' detections, or by their number of public species without one.
+    """
+    if species is None and (start is not None or end is not None):
+        raise ValueError("a date window needs a species")
+    if start is not None and end is not None:
+        check_window(start, end)
+    verdict_class = (verdict_class or "").strip()
+    spots = _species_count(placed, pub_rollup)
+    marked = _of_class(migration, verdict_class) if verdict_class else None
+    if species is None:
+        if marked is not None:
+            spots = spots.join(marked, SPOT_L, "left_semi")
+        spots = spots.withColumns({c: F.lit(None).cast("long") for c in ("detection_count", "active_days")})
+        order = "species_count"
+    else:
+        days = daily.filter(F.col("scientific_name") == species).join(pub_rollup, list(SPOT_SPECIES), "left_semi")
+        if marked is not None:
+            days = days.join(marked, list(SPOT_SPECIES), "left_semi")
+        if start is not None:
+            days = days.filter(F.col("observation_date") >= F.lit(_as_date(start)))
+        if end is not None:
+            days = days.filter(F.col("observation_date") <= F.lit(_as_date(end)))
+        spots = spots.join(days.groupBy(*SPOT).agg(F.sum("detection_count").alias("detection_count"),
+                                                   F.count("*").alias("active_days")), SPOT_L)
+        order = "detection_count"
+    rank = F.row_number().over(Window.orderBy(F.desc(order), "project", "spot_key"))
+    return spots.select(*SPOT, "name", "lat", "lon", "species_count", "detection_count", "active_days",
+                        rank.alias("activity_rank"))
+
+
 def spot_rank(pub_rollup: DataFrame) -> DataFrame:
     """For every public species at once, its spots ranked by detections (partitioned by species)."""
     w = Window.partitionBy("scientific_name").orderBy(F.desc("detection_count"), "project", "spot_key")

@@ -231,6 +231,11 @@ def share_url(spark, root, base_url: str = DEFAULT_SHARE_BASE, now: int = DEFAUL
     return _cat(spark, root).share_url(base_url, now)
 
 
+def exposed_shares(spark, root, now: int = DEFAULT_NOW):
+    c = _cat(spark, root)
+    return jobs.exposed_shares(c.raw.job_manifests, c.public_projects, c.published_job_spots, now)
+
+
 def primary_output(spark, root):
     return _cat(spark, root).primary_output
 
@@ -385,6 +390,16 @@ def spots_by_migration(spark, root, verdict_class: str = "Resident"):
     return questions.spots_by_migration(c.migration, c.placed_public_rollup, verdict_class)
 
 
+def find_spots(spark, root, species: str | None = None, verdict_class: str | None = "Resident",
+               start="2025-04-01", end=None):
+    """Spots by species, migration class and dates; by default for the class's commonest species."""
+    c = _cat(spark, root)
+    if species is None and verdict_class and start:
+        species = questions.commonest_species(c.migration, c.placed, verdict_class)
+        start = start if species else None
+    return questions.find_spots(c.placed, c.placed_public_rollup, c.daily, c.migration, species, verdict_class, start, end)
+
+
 def spot_rank(spark, root):
     return questions.spot_rank(_cat(spark, root).placed_public_rollup)
 
