@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from chorus.llm.common import save
 
-#: Pieces that one task packs together.
+#: Pieces that one task packs together, about: groups are drawn by hash.
 GROUP_PIECES = 1 << 16
+#: Sequence numbers set aside for each group, far more than its pieces, and groups set aside for each round.
+GROUP_NUMBERS = 1 << 20
+ROUND_GROUPS = 1 << 32
 #: A sequence filled less than this goes into the next round, with those of other groups.
 LOOSE = 0.95
 #: Bins in a row that could not be emptied, after which the local search ends.
@@ -64,10 +67,9 @@ def _pack_groups(pieces: DataFrame, groups: int, capacity: int, turn: int) -> Da
         group["bin"] = pack_group(group["length"].to_numpy(), capacity)
         group["offset"] = group.groupby("bin")["length"].cumsum() - group["length"]
         group["fill"] = group.groupby("bin")["length"].transform("sum")
-        group["sequence_id"] = (turn * groups_limit + key[0]) * GROUP_PIECES + group["bin"]
+        group["sequence_id"] = (turn * ROUND_GROUPS + key[0]) * GROUP_NUMBERS + group["bin"]
         return group[["_row", "length", "sequence_id", "offset", "fill"]]
 
-    groups_limit = 1 << 40
     group = F.pmod(F.xxhash64("_row", F.lit(turn)), F.lit(groups)).alias("group")
     return pieces.groupBy(group).applyInPandas(run, "_row long, length long, sequence_id long, offset long, fill long")
 

@@ -84,6 +84,12 @@ def test_packing_over_groups(spark, monkeypatch):
     assert placed.sequence_id.nunique() <= -(-sum(lengths) // 1000) + 1
 
 
+def test_groups_of_full_pieces_keep_their_own_sequences(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 16)
+    placed = packing.pack(spark.range(320).selectExpr("id", "10L as length"), 10).toPandas()
+    assert placed.sequence_id.nunique() == 320 and not placed.offset.any()
+
+
 def test_local_search_empties_bins():
     # Best fit puts 6+4 and 5+5 apart only when the exchange is made: fills 6+3, 5+4, 3 become two full bins.
     lengths = np.array([6, 5, 4, 3, 2])
