@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chorus.llm.common import SPACES
+from chorus.llm.common import SPACES, save
 
+#: Lines that make up more than one in this many repeats are joined apart from the others; there are fewer than this.
+COMMON = 1000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -35,9 +37,9 @@ def dedupe_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -> Dat
     lines = (docs.where("doc_id is not null").select("doc_id", body, F.posexplode(F.split("text", "\n")).alias("pos", "line"))
              .where(F.length(key) >= min_chars)
              .select("doc_id", "_body", "pos", F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2")))
-    shared = (lines.groupBy("h1", "h2").agg(F.count_distinct("doc_id").alias("n"), F.min("doc_id").alias("first"))
-              .where(F.col("n") >= max(min_docs, 2)).drop("n"))
-    drops = (lines.join(shared, ["h1", "h2"]).where("doc_id > first")
+    shared = save(lines.groupBy("h1", "h2").agg(F.count_distinct("doc_id").alias("n"), F.min("doc_id").alias("first"))
+                  .where(F.col("n") >= max(min_docs, 2)), "shared-lines")
+    drops = (first_holders(lines, shared).where("doc_id > first")
              .groupBy("doc_id", "_body").agg(F.collect_list("pos").alias("_drops")))
     text = F.coalesce("text", F.lit(""))
     split = F.split(text, "\n")
@@ -48,3 +50,17 @@ def dedupe_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -> Dat
             .withColumn("text", F.when(F.col("_drops").isNull(), text).otherwise(
                 F.array_join(F.transform(stay, lambda pos: split[pos]), "\n")))
             .select(*docs.columns, "n_lines", "n_dropped"))
+
+
+def first_holders(lines: DataFrame, shared: DataFrame) -> DataFrame:
+    """`lines` with `first`, the first document that holds the line; null if no other does.
+
+    A line that a large part of the documents holds would meet in one task. Such lines are few, so
+    every task gets them, and their copies go to the join of the others under random keys.
+    """
+    often = shared.agg(F.sum("n")).first()[0] or 0
+    common = shared.where(F.col("n") * COMMON > often).select("h1", "h2", F.col("first").alias("_common"))
+    rest = shared.where(F.col("n") * COMMON <= often).select("h1", "h2", "first")
+    spread = F.when(F.col("_common").isNull(), F.col("h1")).otherwise(F.xxhash64("doc_id", "pos"))
+    return (lines.join(F.broadcast(common), ["h1", "h2"], "left").withColumn("h1", spread)
+            .join(rest, ["h1", "h2"], "left").withColumn("first", F.coalesce("_common", "first")))

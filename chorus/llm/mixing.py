@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from chorus.llm.common import WORD
+from chorus.llm.common import WORD, save
 
 WEIGHTS = (5, 2, 1)
 
@@ -49,9 +49,10 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = 3, se
     """
     added = ["size", "source_size", "target", "copies"]
     docs = docs.drop(*added).withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-    # Drawn before the join, so that a query without the text does not shuffle it.
+    # Drawn before the join, so that a query without the text does not carry it along.
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
-    targets = source_targets(docs.select("source", "size"), weights, most).withColumnRenamed("source", "_source")
+    # Written, so that Spark knows how few sources there are and need not gather a source's documents.
+    targets = save(source_targets(docs.select("source", "size"), weights, most).withColumnRenamed("source", "_source"), "targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     more = (F.col("_draw") < rate - F.floor(rate)).cast("long")
     return (docs.withColumn("_draw", draw).join(targets, F.col("source").eqNullSafe(F.col("_source")), "left")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chorus.llm.common import save, slices, with_keys
+from chorus.llm.common import save, slices
 
 #: A host's documents go when a rule's failure rate there, after shrinking, is above this.
 HOST_LIMIT = 0.5
@@ -45,13 +45,14 @@ def judge(docs: DataFrame, host: str = "source", limit: float = HOST_LIMIT) -> D
 
 
 def keep_good(docs: DataFrame, host: str = "source", limit: float = HOST_LIMIT) -> DataFrame:
-    """The rows of `docs` that `judge` keeps, with all their columns."""
-    keyed = with_keys(docs)
-    judged = save(measure(keyed, host, "_k1", "_k2"), "signals")
-    failed = failing_hosts(judged, limit).select(F.col("host").alias("_host"))
-    bad = judged.where(BASE_FAILED).select("_k1", "_k2").distinct()
-    return (keyed.join(failed, F.col(host) == F.col("_host"), "left_anti")
-            .join(bad, ["_k1", "_k2"], "left_anti").select(*docs.columns))
+    """The rows of `docs` that `judge` keeps, with all their columns.
+
+    The texts are measured twice, for the hosts and then to filter: that costs less than
+    a shuffle in which every text meets its verdict.
+    """
+    failed = failing_hosts(save(measure(docs, host), "signals"), limit)
+    whole = measure(docs.withColumn("_row", F.struct(*docs.columns)), host, "_row")
+    return whole.where(f"not ({BASE_FAILED})").join(failed, "host", "left_anti").select("_row.*")
 
 
 def measure(docs: DataFrame, host: str, *kept: str) -> DataFrame:
@@ -81,7 +82,8 @@ def failing_hosts(judged: DataFrame, limit: float) -> DataFrame:
         # Pseudo-documents of the prior. Equal rates have no variance: then the hosts share one rate.
         weight = min(max(mean * (1 - mean) / variance - 1, 1.0), 1e6) if variance else 1e6
         rates.append((F.col(name) + mean * weight) / (F.col("n") + weight))
-    return hosts.where(F.greatest(*rates) > limit).select("host")
+    # Written, so that Spark knows how few they are and need not move the documents to join them.
+    return save(hosts.where(F.greatest(*rates) > limit).select("host"), "failing-hosts")
 
 
 def signals(text: bytes) -> tuple[int, int, int, int, int]:

@@ -2,6 +2,9 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+
+from chorus.llm import lines
 from chorus.llm.lines import dedupe_lines
 
 WHITE = " \t\n\x0b\x0c\r"
@@ -22,7 +25,9 @@ def slow(rows):
         yield doc, "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-def test_matches_plain_python(make_docs):
+@pytest.mark.parametrize("common", [1, 8, 1000])
+def test_matches_plain_python(make_docs, monkeypatch, common):
+    monkeypatch.setattr(lines, "COMMON", common)  # none, some or all of the shared lines count as common
     rng = random.Random(2)
     pool = ["The same footer line", "  the SAME footer line\t", "short", "", "Überall Ähnliche ZEILE", "überall ähnliche ZEILE",
             "Überall ähnliche zeile", "ten chars!", "nine char", "\x0bten chars!\r", "line\x85with next-line sign"] + [f"own line number {i}" for i in range(30)]
