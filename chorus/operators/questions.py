@@ -8,6 +8,7 @@ left joins instead of per-spot lookups, and windows over already-aggregated
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,23 @@ def check_window(start, end) -> tuple[dt.date, dt.date]:
     return d1, d2
 
 
+def numbered(rows: DataFrame, lead: dict[str, Callable], *then: str) -> DataFrame:
+    """`rows` with `rank`, their number in the order of the `lead` columns (each F.asc or F.desc) and then of `then`.
+
+    Rows are numbered within each combination of the lead columns, in parallel, and moved up by
+    the rows that come before it. Only one row per combination passes through a single task.
+    """
+    order = [way(name) for name, way in lead.items()]
+    before = F.sum("_n").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (rows.groupBy(*lead).agg(F.count("*").alias("_n"))
+               .select(*(F.col(name).alias(f"_{name}") for name in lead), F.coalesce(before, F.lit(0)).alias("_before")))
+    within = F.row_number().over(Window.partitionBy(*lead).orderBy(*then))
+    return (rows.withColumn("_within", within)
+            .join(offsets, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in lead])
+            .withColumn("rank", (F.col("_before") + F.col("_within")).cast("int"))
+            .drop("_within", "_before", *(f"_{name}" for name in lead)))
+
+
 def _species_count(placed: DataFrame, pub_rollup: DataFrame) -> DataFrame:
     per_spot = pub_rollup.groupBy(*SPOT).agg(F.count(F.lit(1)).alias("species_count"),
                                               F.sum("detection_count").alias("detection_total"))
@@ -40,18 +58,19 @@ def _species_count(placed: DataFrame, pub_rollup: DataFrame) -> DataFrame:
 def spots_overview(placed: DataFrame, pub_rollup: DataFrame, job_spots: DataFrame) -> DataFrame:
     """Every placed spot with public-species count, detections, job count and overall rank."""
     jobs = job_spots.groupBy(*SPOT).agg(F.count(F.lit(1)).alias("job_count"))
-    w = Window.orderBy(F.desc("species_count"), "project", "spot_key")
-    return (_species_count(placed, pub_rollup).join(jobs, SPOT_L, "left")
+    ranked = numbered(_species_count(placed, pub_rollup), {"species_count": F.desc, "project": F.asc}, "spot_key")
+    return (ranked.join(jobs, SPOT_L, "left")
             .withColumn("job_count", F.coalesce("job_count", F.lit(0)).cast("long"))
-            .select(*SPOT, "name", "lat", "lon", "species_count", "detection_total", "job_count",
-                    F.row_number().over(w).alias("rank")))
+            .select(*SPOT, "name", "lat", "lon", "species_count", "detection_total", "job_count", "rank"))
 
 
 def competition_rank(placed: DataFrame, pub_rollup: DataFrame) -> DataFrame:
     """Placed spots ranked by public-species count, equal counts sharing a rank."""
-    w = Window.orderBy(F.desc("species_count"))
-    return (_species_count(placed, pub_rollup)
-            .select(*SPOT, "species_count", F.rank().over(w).alias("competition_rank")))
+    spots = _species_count(placed, pub_rollup).select(*SPOT, "species_count")
+    above = F.sum("_n").over(Window.orderBy(F.desc("species_count")).rowsBetween(Window.unboundedPreceding, -1))
+    ranks = (spots.groupBy("species_count").agg(F.count("*").alias("_n"))  # one row per distinct count
+             .select("species_count", (F.coalesce(above, F.lit(0)) + 1).cast("int").alias("competition_rank")))
+    return spots.join(ranks, "species_count").select(*SPOT, "species_count", "competition_rank")
 
 
 def most_detected_species(pub_rollup: DataFrame) -> DataFrame:
@@ -82,8 +101,7 @@ def spots_for_species(pub_rollup: DataFrame, daily: DataFrame, placed: DataFrame
         in_window = daily.filter(F.col("observation_date").between(F.lit(d1), F.lit(d2)))
         hits = (in_window.join(rows.select(*SPOT_SPECIES), list(SPOT_SPECIES), "left_semi")
                 .groupBy(*SPOT).agg(F.sum("detection_count").alias("detections")))
-    w = Window.orderBy(F.desc("detections"), "project", "spot_key")
-    return hits.select(*SPOT, "detections", F.row_number().over(w).alias("rank"))
+    return numbered(hits, {"detections": F.desc, "project": F.asc}, "spot_key").select(*SPOT, "detections", "rank")
 
 
 def spots_by_migration(migration: DataFrame, pub_rollup: DataFrame, verdict_class: str) -> DataFrame:
@@ -137,9 +155,8 @@ def find_spots(placed: DataFrame, pub_rollup: DataFrame, daily: DataFrame, migra
         spots = spots.join(days.groupBy(*SPOT).agg(F.sum("detection_count").alias("detection_count"),
                                                    F.count("*").alias("active_days")), SPOT_L)
         order = "detection_count"
-    rank = F.row_number().over(Window.orderBy(F.desc(order), "project", "spot_key"))
-    return spots.select(*SPOT, "name", "lat", "lon", "species_count", "detection_count", "active_days",
-                        rank.alias("activity_rank"))
+    return numbered(spots, {order: F.desc, "project": F.asc}, "spot_key").select(
+        *SPOT, "name", "lat", "lon", "species_count", "detection_count", "active_days", F.col("rank").alias("activity_rank"))
 
 
 def spot_rank(pub_rollup: DataFrame) -> DataFrame:
@@ -158,9 +175,10 @@ def threatened_spots(placed: DataFrame, rollup: DataFrame, dim: DataFrame) -> Da
     vu = dim.filter(F.upper(strip_ws(F.col("category"))).isin(*THREATENED_CATEGORIES)).select("scientific_name")
     counts = (rollup.join(vu, "scientific_name", "left_semi")
               .groupBy(*SPOT).agg(F.count(F.lit(1)).alias("threatened_richness")))
-    w = Window.orderBy(F.desc("threatened_richness"), "name", "project", "spot_key")
-    return (placed.join(counts, SPOT_L)
-            .select(*SPOT, "name", "threatened_richness", F.row_number().over(w).alias("rank")))
+    # Names are nearly unique, so their first letters stand for them in the parts numbered in parallel.
+    spots = placed.join(counts, SPOT_L).withColumn("initials", F.substring("name", 1, 2))
+    return numbered(spots, {"threatened_richness": F.desc, "initials": F.asc}, "name", "project", "spot_key").select(
+        *SPOT, "name", "threatened_richness", "rank")
 
 
 def bird_inventory(pub_rollup: DataFrame, dim: DataFrame) -> DataFrame:
@@ -260,9 +278,9 @@ def species_search(public: DataFrame, text: str = "", limit: int = 20) -> DataFr
     pattern = "%" + (text or "").lower().replace("\\", "\\\\") + "%"  # a backslash stands for itself
     hits = public.filter(F.lower(F.col("common_name")).like(pattern)
                          | F.lower(F.col("scientific_name")).like(pattern))
-    w = Window.orderBy(F.asc("common_name"), "scientific_name")
-    return (hits.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= int(limit))
-            .select("position", "scientific_name", "common_name", "category"))
+    page = hits.orderBy("common_name", "scientific_name").limit(int(limit))  # each task sends only its first few
+    w = Window.orderBy("common_name", "scientific_name")
+    return page.select(F.row_number().over(w).alias("position"), "scientific_name", "common_name", "category")
 
 
 def species_spot_count(public: DataFrame, pub_rollup: DataFrame) -> DataFrame:
