@@ -271,13 +271,19 @@ def environment_window(weather: DataFrame, placed: DataFrame, start, end) -> Dat
             .select(*SPOT, "observation_date", *[F.col(f"_m.{m}").alias(m) for m in measures]))
 
 
-def species_search(public: DataFrame, text: str = "", limit: int = 20) -> DataFrame:
-    """One page of public species whose common or scientific name contains ``text`` (any case)."""
+def species_search(public: DataFrame, text: str = "", limit: int = 20, migration: DataFrame | None = None,
+                   verdict_class: str | None = None) -> DataFrame:
+    """One page of public species whose common or scientific name contains ``text`` (any case).
+
+    With ``verdict_class``, only species that carry this migration class at some spot in ``migration``.
+    """
     if not 1 <= int(limit) <= 100:
         raise ValueError(f"limit must be within 1..100, got {limit}")
     pattern = "%" + (text or "").lower().replace("\\", "\\\\") + "%"  # a backslash stands for itself
     hits = public.filter(F.lower(F.col("common_name")).like(pattern)
                          | F.lower(F.col("scientific_name")).like(pattern))
+    if (verdict_class or "").strip():
+        hits = hits.join(_of_class(migration, verdict_class), "scientific_name", "left_semi")
     page = hits.orderBy("common_name", "scientific_name").limit(int(limit))  # each task sends only its first few
     w = Window.orderBy("common_name", "scientific_name")
     return page.select(F.row_number().over(w).alias("position"), "scientific_name", "common_name", "category")

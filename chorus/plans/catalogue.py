@@ -11,6 +11,7 @@ when many outputs are produced from it in one job.
 
 from __future__ import annotations
 
+import time
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -26,14 +27,18 @@ class Catalogue:
 
     ``previous_spots`` is the spots table of the last published pass (project,
     spot_key, lat, lon); positions stored there are kept when no new one arrives.
+    ``share_base`` is the address of the server that serves the jobs' shares; without
+    one, published jobs carry no links.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, *, tables: RawTables | None = None,
-                 previous_spots: DataFrame | None = None, share_clean: bool = True):
+                 previous_spots: DataFrame | None = None, share_clean: bool = True,
+                 share_base: str | None = None):
         self.spark = spark
         self.raw = tables if tables is not None else RawTables(spark, root)
         self.previous_spots = previous_spots
         self.share_clean = share_clean
+        self.share_base = share_base
 
     # ---------------------------------------------------------------- projects
     @cached_property
@@ -149,8 +154,8 @@ class Catalogue:
 
     @cached_property
     def published_job_spots(self) -> DataFrame:
-        """Job rows per placed spot as published without a share server (no links)."""
-        return self._shared(self.job_spots(None, 0))
+        """Job rows per placed spot as published, with the links that are open now."""
+        return self._shared(self.job_spots(self.share_base, int(time.time())))
 
     # ---------------------------------------------------------------- places
     @cached_property

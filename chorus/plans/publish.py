@@ -185,9 +185,10 @@ def change_report(spark: SparkSession, out: str, written: dict[str, DataFrame],
     return report
 
 
-def _materialised_catalogue(spark: SparkSession, raw: RawTables, out: str, run_id: str) -> Catalogue:
+def _materialised_catalogue(spark: SparkSession, raw: RawTables, out: str, run_id: str,
+                            share_base: str | None) -> Catalogue:
     previous = published_table(spark, out, "spots")
-    cat = Catalogue(spark, tables=raw,
+    cat = Catalogue(spark, tables=raw, share_base=share_base,
                     previous_spots=previous.select("project", "spot_key", "lat", "lon") if previous is not None else None)
     # The clean stage feeds every table: write it once under the run, cutting lineage.
     return cat.materialise(os.path.join(_run_dir(out, run_id), "_stage", "clean"))
@@ -228,16 +229,18 @@ def _published_projects(spark: SparkSession, out: str | None) -> DataFrame:
     return spark.createDataFrame([(p,) for p in named], "project string")
 
 
-def index_all_projects(spark: SparkSession, root: str, out: str | None = None) -> PassResult:
+def index_all_projects(spark: SparkSession, root: str, out: str | None = None,
+                       share_base: str | None = None) -> PassResult:
     """Full pass over every public project: compute, write a new run, swap the manifest.
 
     Projects no longer public (or unsafe, or gone) drop out of the manifest, and with
-    them all their catalogue rows.
+    them all their catalogue rows. With ``share_base``, the address of the share server, jobs
+    are published with the links that are open at this time.
     """
     out = out or scratch_path(spark, "catalogue")
     run_id = uuid.uuid4().hex[:16]
     raw = RawTables(spark, root)
-    cat = _materialised_catalogue(spark, raw, out, run_id)
+    cat = _materialised_catalogue(spark, raw, out, run_id, share_base)
     written = _write_pass(spark, cat, out, run_id, only=None)
     # Projects whose inputs cannot be used are quarantined with a reason; the rest go on.
     (projects.rejected_projects(raw.project_meta)
@@ -254,7 +257,8 @@ def index_all_projects(spark: SparkSession, root: str, out: str | None = None) -
     return PassResult(out, run_id, counts, spark.read.parquet(report_path))
 
 
-def index_one_project(spark: SparkSession, root: str, project: str, out: str | None = None) -> PassResult:
+def index_one_project(spark: SparkSession, root: str, project: str, out: str | None = None,
+                      share_base: str | None = None) -> PassResult:
     """Re-index one project: replace only its rows; prune it when it is no longer public."""
     if not is_safe_project_name(project):
         raise UnsafeProjectError(f"unsafe project name: {project!r}")
@@ -269,7 +273,7 @@ def index_one_project(spark: SparkSession, root: str, project: str, out: str | N
         return PassResult(out, "", empty)
     run_id = uuid.uuid4().hex[:16]
     scoped = raw.with_table("project_meta", raw.project_meta.filter(F.col("project") == F.lit(project)))
-    cat = _materialised_catalogue(spark, scoped, out, run_id)
+    cat = _materialised_catalogue(spark, scoped, out, run_id, share_base)
     written = _write_pass(spark, cat, out, run_id, only=project)
     if project in _projects_with_rows(_run_dir(out, run_id), list(TABLE_KEYS)):
         manifest["projects"][project] = run_id

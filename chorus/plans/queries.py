@@ -296,8 +296,9 @@ def public_species(spark, root):
     return _cat(spark, root).public_species
 
 
-def species_search(spark, root, text: str = "an", limit: int = 20):
-    return questions.species_search(_cat(spark, root).public_species, text, limit)
+def species_search(spark, root, text: str = "an", limit: int = 20, verdict_class: str | None = None):
+    c = _cat(spark, root)
+    return questions.species_search(c.public_species, text, limit, c.migration if verdict_class else None, verdict_class)
 
 
 def species_spot_count(spark, root):

@@ -46,6 +46,17 @@ def test_pass_deletes_rows_no_longer_produced_and_keeps_positions(spark):
     assert [(r.spot_key, r.lat, r.lon) for r in spots] == [("sitea", 28.541, 77.1695)]  # stored position kept
 
 
+def test_published_jobs_link_to_their_open_shares(spark):
+    """The hashes are made up for the test."""
+    job = lambda name, share: ("demo", "birdnet", name, None, None, ["Site A"], None, None, [], [share], [], [])
+    manifests = [job("job-1", ("birdnet", "open1", "/x", 0, False)), job("job-2", ("birdnet", "past2", "/x", 1, False))]
+    root = write_store(spark, build(spark, extra={"job_manifests": manifests}))
+    out = tempfile.mkdtemp(prefix="catalogue-")
+    publish.index_all_projects(spark, root, out, share_base="https://shares.example/")
+    links = {r.job_id: r.url for r in publish.published_table(spark, out, "jobs").collect()}
+    assert links == {"job-1": "https://shares.example/share/open1", "job-2": None}
+
+
 def test_project_turning_private_is_pruned(spark):
     out = tempfile.mkdtemp(prefix="catalogue-")
     publish.index_all_projects(spark, write_store(spark, build(spark)), out)

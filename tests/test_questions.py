@@ -7,6 +7,7 @@ import os
 import duckdb
 import pytest
 
+from chorus.operators import questions
 from chorus.plans import queries as q
 
 ROOT = "sf0.001"
@@ -123,7 +124,6 @@ def test_job_params_merge_later_wins(spark, data_dir):
 
 def test_spots_for_species_with_and_without_window(spark, root):
     import datetime as dt
-    from chorus.operators import questions
     cat = q._cat(spark, root)
     pub = cat.placed_public_rollup.toPandas()
     top = pub.groupby("scientific_name").detection_count.sum().reset_index()
@@ -177,6 +177,15 @@ def test_spot_features_parse(spark, root):
         assert f["properties"]["geo_key"] == p.geo_key and f["properties"]["name"] == p.name
 
 
+def test_species_search_by_migration_class(spark):
+    public = spark.createDataFrame([("A a", "Anna", "LC"), ("B b", "Banda", "LC"), ("C c", "Cana", "LC")],
+                                   "scientific_name string, common_name string, category string")
+    migration = spark.createDataFrame([("C c", "Migratory"), ("A a", " migratory"), ("B b", "Resident"), ("A a", None)],
+                                      "scientific_name string, migration_class string")
+    hits = questions.species_search(public, "an", 20, migration, "MIGRATORY").collect()
+    assert [(r.position, r.scientific_name) for r in hits] == [(1, "A a"), (2, "C c")]
+
+
 def test_species_search_wildcards(spark, root):
     everyone = q.public_species(spark, root).toPandas()
     assert q.species_search(spark, root, "", 100).count() == min(100, len(everyone))
