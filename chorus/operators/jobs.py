@@ -18,6 +18,9 @@ JOB = ["project", "script", "job_id"]
 FAILED_STATUSES = ("failed", "error")
 DONE_STATUSES = ("completed", "success", "succeeded", "done")
 
+# Folders of a project that hold no jobs, besides hidden ones and its spots.
+OTHER_FOLDERS = ("dataset", "__pycache__")
+
 
 def public_jobs(job_manifests: DataFrame, public: DataFrame) -> DataFrame:
     """Job rows of public projects; rows equal on (project, script, job_id) are copies."""
@@ -27,14 +30,13 @@ def public_jobs(job_manifests: DataFrame, public: DataFrame) -> DataFrame:
 def job_manifest(job_manifests: DataFrame, public: DataFrame, audio_files: DataFrame) -> DataFrame:
     """Jobs of public projects in processing order (oldest job folder first).
 
-    Folders that are spot folders (their name is a spot folder of the project) and
-    folders starting with '.' or '_' are not scripts.
+    Hidden folders, OTHER_FOLDERS and the project's spot folders are not scripts. Names are
+    compared as they are: a spot folder 'BIRDNET' does not hide the script 'birdnet'.
     """
-    spot_dirs = audio_files.select("project", F.lower(F.col("spot_dir")).alias("_dir")).distinct()
+    spot_dirs = audio_files.select("project", F.col("spot_dir").alias("script"))
     jobs = (public_jobs(job_manifests, public)
-            .filter(~F.col("script").startswith(".") & ~F.col("script").startswith("_"))
-            .withColumn("_dir", F.lower(F.col("script")))
-            .join(spot_dirs, ["project", "_dir"], "left_anti"))
+            .filter(~F.col("script").startswith(".") & ~F.col("script").isin(*OTHER_FOLDERS))
+            .join(spot_dirs, ["project", "script"], "left_anti"))
     w = Window.partitionBy("project").orderBy("dir_mtime", "script", "job_id")
     return jobs.select(*JOB, F.row_number().over(w).alias("job_order"))
 

@@ -75,7 +75,7 @@ def prune_hidden_projects(project_meta: DataFrame, detections: DataFrame,
     known = (detections.select("project")
              .unionByName(spot_registrations
                           .select(strip_ws(F.col("source_project_id")).alias("project")))
-             .filter(F.col("project").isNotNull())
+             .filter(F.col("project") != "")
              .distinct())
     st = project_status(project_meta)
     public = public_projects(project_meta)

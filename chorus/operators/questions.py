@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chorus.functions.text import spot_key, strip_ws
-from chorus.operators.rollups import HOURS, SPOT, SPOT_SPECIES, date_pairs
+from chorus.operators.rollups import HOURS, SPOT, SPOT_SPECIES, date_pairs, monthly_counts
 
 SPOT_L = list(SPOT)
 
@@ -271,6 +271,12 @@ def environment_window(weather: DataFrame, placed: DataFrame, start, end) -> Dat
             .select(*SPOT, "observation_date", *[F.col(f"_m.{m}").alias(m) for m in measures]))
 
 
+def _named(species: DataFrame, text: str | None) -> DataFrame:
+    """Species whose common or scientific name contains the text, in any case."""
+    pattern = "%" + (text or "").lower().replace("\\", "\\\\") + "%"  # a backslash stands for itself
+    return species.filter(F.lower(F.col("common_name")).like(pattern) | F.lower(F.col("scientific_name")).like(pattern))
+
+
 def species_search(public: DataFrame, text: str = "", limit: int = 20, migration: DataFrame | None = None,
                    verdict_class: str | None = None) -> DataFrame:
     """One page of public species whose common or scientific name contains ``text`` (any case).
@@ -279,9 +285,7 @@ def species_search(public: DataFrame, text: str = "", limit: int = 20, migration
     """
     if not 1 <= int(limit) <= 100:
         raise ValueError(f"limit must be within 1..100, got {limit}")
-    pattern = "%" + (text or "").lower().replace("\\", "\\\\") + "%"  # a backslash stands for itself
-    hits = public.filter(F.lower(F.col("common_name")).like(pattern)
-                         | F.lower(F.col("scientific_name")).like(pattern))
+    hits = _named(public, text)
     if (verdict_class or "").strip():
         hits = hits.join(_of_class(migration, verdict_class), "scientific_name", "left_semi")
     page = hits.orderBy("common_name", "scientific_name").limit(int(limit))  # each task sends only its first few
@@ -314,6 +318,68 @@ def species_document(public: DataFrame, pub_rollup: DataFrame) -> DataFrame:
                         s["detection_count"].alias("detection_count"))).alias("spots")))
 
 
+def species_showcase(public: DataFrame, pub_rollup: DataFrame, placed: DataFrame, migration: DataFrame,
+                     best: DataFrame, text: str | None = None, verdict_class: str | None = None) -> DataFrame:
+    """Public species with their migration classes, spread over the spots and best call snippet.
+
+    text: only species with this text in a name. verdict_class: only species that have this migration
+    class at some placed spot. Case and outer white space of both don't matter; blank means not given.
+    """
+    text, verdict_class = (text or "").strip(), (verdict_class or "").strip().lower()
+    classes = (migration.filter(F.col("migration_class").isNotNull()).join(placed, SPOT_L, "left_semi")
+               .groupBy("scientific_name")
+               .agg(F.array_sort(F.collect_set(F.lower("migration_class"))).alias("migration_classes")))
+    shown = (_named(public, text) if text else public).join(classes, "scientific_name", "left").withColumn(
+        "migration_classes", F.coalesce("migration_classes", F.array().cast("array<string>")))
+    if verdict_class:
+        shown = shown.filter(F.array_contains("migration_classes", verdict_class))
+    snippet = best.select("scientific_name", F.col("snippet_file").alias("best_snippet_file"),
+                          *(F.col(c).alias(f"best_{c}") for c in ("project", "spot_key", "confidence",
+                                                                  "snippet_start", "snippet_end")))
+    return (shown.join(species_spot_count(public, pub_rollup), "scientific_name")
+            .join(snippet, "scientific_name", "left")
+            .select("scientific_name", "common_name", "category", "migration_classes", "spot_count", "detections",
+                    "best_snippet_file", "best_project", "best_spot_key", "best_confidence", "best_snippet_start",
+                    "best_snippet_end"))
+
+
+#: What a spot and species record tells of its audio snippet.
+SNIPPET = ("snippet_file", "confidence", "detection_start", "detection_end", "snippet_start", "snippet_end")
+
+
+def species_at_spot(pub_rollup: DataFrame, placed: DataFrame, dim: DataFrame, daily: DataFrame, ranks: DataFrame,
+                    migration: DataFrame, snippets: DataFrame, start=None, end=None) -> DataFrame:
+    """The whole record of each public species at each placed spot.
+
+    Counts, days and dates cover the window from start to end, both included and either optional;
+    species without a detection in it are left out. Rank, confidence, hours, months, migration class and
+    snippet are those of all time.
+    """
+    if start is not None and end is not None:
+        check_window(start, end)
+    days = daily
+    if start is not None:
+        days = days.filter(F.col("observation_date") >= F.lit(_as_date(start)))
+    if end is not None:
+        days = days.filter(F.col("observation_date") <= F.lit(_as_date(end)))
+    key = list(SPOT_SPECIES)
+    counts = days.groupBy(*key).agg(
+        F.sum("detection_count").alias("detection_count"), F.count("*").alias("active_days"),
+        F.min("observation_date").alias("first_detection_date"), F.max("observation_date").alias("last_detection_date"),
+        F.array_sort(F.collect_list(date_pairs(days))).alias("daily_counts"))
+    always = pub_rollup.select(*key, "average_confidence", "maximum_confidence", "hourly_counts")
+    return (always.join(counts, key)
+            .join(monthly_counts(daily), key)
+            .join(ranks.select(*key, "activity_rank"), key)
+            .join(migration.select(*key, "migration_class", "metrics"), key)
+            .join(snippets.select(*key, F.struct(*SNIPPET).alias("snippet")), key, "left")
+            .join(placed.select(*SPOT, "name"), SPOT_L)
+            .join(dim.select("scientific_name", "common_name", "category"), "scientific_name", "left")
+            .select(*key, "name", "common_name", "category", "detection_count", "active_days", "first_detection_date",
+                    "last_detection_date", "daily_counts", "activity_rank", "average_confidence", "maximum_confidence",
+                    "hourly_counts", "monthly_counts", "migration_class", "metrics", "snippet"))
+
+
 def export_spot_features(placed: DataFrame, spots: DataFrame) -> DataFrame:
     """Placed spots as GeoJSON point features (one JSON text per spot)."""
     props = F.struct("project", "spot_key", F.col("name"), "species_richness", "total_detections", "geo_key")

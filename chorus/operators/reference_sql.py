@@ -216,8 +216,8 @@ SELECT project, script, job_id,
        row_number() OVER (PARTITION BY project ORDER BY dir_mtime, script, job_id)::INTEGER AS job_order
 FROM (SELECT DISTINCT ON (project, script, job_id) * FROM job_manifests) j
 WHERE project IN ({PUBLIC_PROJECTS_SQL})
-  AND NOT starts_with(script, '.') AND NOT starts_with(script, '_')
-  AND NOT EXISTS (SELECT 1 FROM audio_files a WHERE a.project = j.project AND lower(a.spot_dir) = lower(j.script))
+  AND NOT starts_with(script, '.') AND script NOT IN ('dataset', '__pycache__')
+  AND NOT EXISTS (SELECT 1 FROM audio_files a WHERE a.project = j.project AND a.spot_dir = j.script)
 """
 
 LATEST_COORDINATES_SQL = f"""
@@ -801,7 +801,7 @@ SELECT k.project, CASE
       THEN 'unreadable'
     ELSE 'private' END AS reason
 FROM known k LEFT JOIN project_meta m ON m.project = k.project
-WHERE k.project NOT IN ({PUBLIC_PROJECTS_SQL})
+WHERE k.project <> '' AND k.project NOT IN ({PUBLIC_PROJECTS_SQL})
 """
 
 INGEST_DETECTIONS_SQL = f"""
@@ -905,8 +905,70 @@ JOIN ({SPOT_HOURLY_SQL}) h USING (project, spot_key)
 """
 
 
+SPECIES_SHOWCASE_SQL = f"""
+WITH m AS (SELECT scientific_name, list_sort(list(DISTINCT lower(migration_class))) AS migration_classes
+           FROM ({MIGRATION_JOIN_SQL}) JOIN ({PLACED_SQL}) USING (project, spot_key)
+           WHERE migration_class IS NOT NULL GROUP BY 1)
+SELECT scientific_name, s.common_name, s.category, m.migration_classes, n.spot_count, n.detections,
+       b.snippet_file AS best_snippet_file, b.project AS best_project, b.spot_key AS best_spot_key,
+       b.confidence AS best_confidence, e.snippet_start AS best_snippet_start, e.snippet_end AS best_snippet_end
+FROM ({PUBLIC_SPECIES_SQL}) s JOIN m USING (scientific_name) JOIN ({SPECIES_SPOT_COUNT_SQL}) n USING (scientific_name)
+LEFT JOIN ({BEST_SNIPPET_SQL}) b USING (scientific_name)
+LEFT JOIN (SELECT DISTINCT ON (project, pos) * FROM snippet_entries) e ON e.project = b.project AND e.pos = b.pos
+WHERE list_contains(m.migration_classes, 'migratory')
+"""
+
+# Average confidence is left out: on a tie of its last place either value is right.
+SPECIES_AT_SPOT_SQL = f"""
+WITH w AS (SELECT project, spot_key, scientific_name, sum(detection_count)::BIGINT AS detection_count, count(*) AS active_days,
+                  min(observation_date) AS first_detection_date, max(observation_date) AS last_detection_date,
+                  list_sort(list({{'date': strftime(observation_date, '%Y-%m-%d'), 'count': detection_count}})) AS daily_counts
+           FROM ({SPOT_SPECIES_DAILY_SQL}) WHERE observation_date >= DATE '2025-07-01' GROUP BY ALL)
+SELECT project, spot_key, scientific_name, p.name, i.common_name, i.category, w.detection_count, w.active_days,
+       w.first_detection_date, w.last_detection_date, w.daily_counts, a.activity_rank, r.maximum_confidence,
+       h.hourly_counts, c.monthly_counts, m.migration_class, m.metrics,
+       CASE WHEN s.pos IS NOT NULL THEN {{'snippet_file': s.snippet_file, 'confidence': s.confidence,
+            'detection_start': s.detection_start, 'detection_end': s.detection_end, 'snippet_start': s.snippet_start,
+            'snippet_end': s.snippet_end}} END AS snippet
+FROM ({BIRD_INVENTORY_SQL}) i JOIN w USING (project, spot_key, scientific_name)
+JOIN ({PLACED_SQL}) p USING (project, spot_key)
+JOIN ({SPOT_SPECIES_ROLLUP_SQL}) r USING (project, spot_key, scientific_name)
+JOIN ({ACTIVITY_RANK_SQL}) a USING (project, spot_key, scientific_name)
+JOIN ({HOURLY_COUNTS_SQL}) h USING (project, spot_key, scientific_name)
+JOIN ({MONTHLY_COUNTS_SQL}) c USING (project, spot_key, scientific_name)
+JOIN ({MIGRATION_JOIN_SQL}) m USING (project, spot_key, scientific_name)
+LEFT JOIN ({SPOT_SNIPPETS_SQL}) s USING (project, spot_key, scientific_name)
+"""
+
+_CORRELATIONS = ", ".join(
+    f"CASE WHEN count({m}) >= 3 AND min({m}) < max({m}) AND min(n) FILTER ({m} IS NOT NULL) < max(n) FILTER ({m} IS NOT NULL) "
+    f"THEN round(corr(n, {m}), 4) END AS {m}_correlation" for m in ("rainfall", "temperature", "humidity", "sunrise"))
+WEATHER_CORRELATIONS_SQL = f"""
+WITH d AS MATERIALIZED ({SPOT_SPECIES_DAILY_SQL}),
+w AS (SELECT project, {_spot_key('spot')} AS spot_key, observation_date,
+             avg(rainfall_mm) FILTER (isfinite(rainfall_mm)) AS rainfall,
+             avg(temperature_mean_c) FILTER (isfinite(temperature_mean_c)) AS temperature,
+             avg(humidity_mean) FILTER (isfinite(humidity_mean)) AS humidity,
+             avg(epoch(sunrise_at) - epoch(date_trunc('day', sunrise_at))) AS sunrise
+      FROM (SELECT DISTINCT * FROM weather_daily) GROUP BY ALL),
+days AS (SELECT * FROM (SELECT DISTINCT project, spot_key, observation_date FROM d) JOIN w USING (project, spot_key, observation_date)),
+cells AS (SELECT r.project, r.spot_key, r.scientific_name, days.observation_date, rainfall, temperature, humidity, sunrise,
+                 coalesce(d.detection_count, 0) AS n
+          FROM (SELECT DISTINCT project, spot_key, scientific_name FROM d) r
+          JOIN ({PLACED_SQL}) p USING (project, spot_key)
+          LEFT JOIN days USING (project, spot_key)
+          LEFT JOIN d ON d.project = r.project AND d.spot_key = r.spot_key AND d.scientific_name = r.scientific_name
+                     AND d.observation_date = days.observation_date)
+SELECT project, spot_key, scientific_name, count(observation_date) AS days, {_CORRELATIONS}
+FROM cells GROUP BY ALL
+"""
+
+
 def oracle_statements_questions() -> dict[str, str]:
     return {
+        "species_showcase": SPECIES_SHOWCASE_SQL,
+        "species_at_spot": SPECIES_AT_SPOT_SQL,
+        "weather_correlations": WEATHER_CORRELATIONS_SQL,
         "species_document": SPECIES_DOCUMENT_SQL,
         "recording_species": RECORDING_SPECIES_SQL,
         "spot_hourly": SPOT_HOURLY_SQL,

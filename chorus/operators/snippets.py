@@ -73,4 +73,5 @@ def best_snippet(spot_snips: DataFrame) -> DataFrame:
     """One snippet per species across projects: highest confidence, ties to earliest (project, pos)."""
     w = Window.partitionBy("scientific_name").orderBy(F.desc("confidence"), "project", "pos")
     return (spot_snips.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-            .select("scientific_name", "project", "spot_key", "pos", "confidence", "snippet_file"))
+            .select("scientific_name", "project", "spot_key", "pos", "confidence", "snippet_file",
+                    "snippet_start", "snippet_end"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chorus.operators import audio, audits, clean, jobs, places, projects, questions, recordings, registry, rollups
 from chorus.operators import snippets as snip
+from chorus.operators import weather
 from chorus.plans import publish
 from chorus.plans.catalogue import Catalogue
 from chorus.session import scratch_path
@@ -306,6 +307,23 @@ def species_spot_count(spark, root):
     return questions.species_spot_count(c.public_species, c.placed_public_rollup)
 
 
+def species_showcase(spark, root, text: str | None = None, verdict_class: str | None = "Migratory"):
+    c = _cat(spark, root)
+    return questions.species_showcase(c.public_species, c.placed_public_rollup, c.placed, c.migration,
+                                      snip.best_snippet(c.spot_snippets), text, verdict_class)
+
+
+def species_at_spot(spark, root, start="2025-07-01", end=None):
+    c = _cat(spark, root)
+    return questions.species_at_spot(c.placed_public_rollup, c.placed, c.species_dim, c.daily, c.activity_rank,
+                                     c.migration, c.spot_snippets, start, end)
+
+
+def weather_correlations(spark, root):
+    c = _cat(spark, root)
+    return weather.weather_correlations(c.spot_species, c.placed, c.daily, c.raw.weather_daily)
+
+
 def species_document(spark, root, out: str | None = None):
     """Species documents; also written as JSON lines to ``out`` (a fresh checkpoint-folder path by default)."""
     c = _cat(spark, root)
@@ -328,7 +346,7 @@ def spot_snippets(spark, root):
 
 
 def best_snippet(spark, root):
-    return snip.best_snippet(_cat(spark, root).spot_snippets)
+    return snip.best_snippet(_cat(spark, root).spot_snippets).drop("snippet_start", "snippet_end")
 
 
 # ------------------------------------------------------------------ recordings
