@@ -177,6 +177,22 @@ def job_spots(spot_keys: DataFrame, jobs: DataFrame, placed: DataFrame, facts: D
             .select(*JOB, "spot_key", "row_id", "status", "started_at", "finished_at", "primary_name", "url"))
 
 
+def with_provenance(listed: DataFrame, jobs: DataFrame, facts: DataFrame, inputs: DataFrame) -> DataFrame:
+    """The jobs of `job_spots` with what went in and what came out.
+
+    spots: all spots the job is listed at. outputs: names of its result files, in the order of their
+    folders. Lists are empty rather than null. Inputs are named, never linked.
+    """
+    spots = listed.groupBy(*JOB).agg(F.array_sort(F.collect_set("spot_key")).alias("spots"))
+    paths = F.filter(F.transform("result_files", lambda f: f["path"]), lambda path: path.isNotNull())
+    folders = F.array_sort(F.transform(paths, lambda path: F.split(path, "/")))
+    outputs = jobs.select(*JOB, "start_date", "end_date",
+                          F.transform(folders, lambda parts: F.element_at(parts, -1)).alias("outputs"))
+    lists = {c: F.coalesce(c, F.array().cast("array<string>")) for c in ("params", "input_files", "outputs")}
+    return (listed.join(spots, JOB).join(facts.select(*JOB, "params"), JOB, "left")
+            .join(inputs.drop("recording_count"), JOB, "left").join(outputs, JOB, "left").withColumns(lists))
+
+
 def spot_jobs(placed: DataFrame, js: DataFrame) -> DataFrame:
     """Each placed spot's jobs, most recently started first (unknown start first)."""
     w = Window.partitionBy("project", "spot_key").orderBy(F.desc_nulls_first("started_at"), "job_id", "script")

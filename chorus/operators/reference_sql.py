@@ -699,6 +699,17 @@ _JOB_SPOTS = f"""
 
 JOB_SPOTS_SQL = f"SELECT * FROM {_JOB_SPOTS}"
 
+JOB_PROVENANCE_SQL = f"""
+SELECT s.project, s.script, s.job_id, s.spot_key, s.row_id, s.status, s.started_at, s.finished_at AS completed_at,
+       s.url AS output_url, s.primary_name AS output_file, i.input_label AS input_file,
+       list_sort(list(s.spot_key) OVER (PARTITION BY s.project, s.script, s.job_id)) AS spots,
+       j.start_date AS date_start, j.end_date AS date_end, i.input_files,
+       [p[-1] FOR p IN list_sort([string_split(f.path, '/') FOR f IN coalesce(j.result_files, []) IF f.path IS NOT NULL])] AS outputs,
+       len([f FOR f IN coalesce(j.result_files, []) IF f.path IS NOT NULL]) AS output_count
+FROM {_JOB_SPOTS} s JOIN {_PUBLIC_JOBS} j USING (project, script, job_id)
+JOIN ({JOB_INPUTS_LABEL_SQL}) i USING (project, script, job_id)
+"""
+
 SPOT_JOBS_SQL = f"""
 SELECT project, spot_key, script, job_id, status, started_at,
        row_number() OVER (PARTITION BY project, spot_key ORDER BY started_at DESC NULLS FIRST, job_id, script)::INTEGER
@@ -989,6 +1000,7 @@ def oracle_statements_questions() -> dict[str, str]:
         "species_recordings": SPECIES_RECORDINGS_SQL,
         "visible_recordings": VISIBLE_RECORDINGS_SQL,
         "job_spots": JOB_SPOTS_SQL,
+        "publish_job_provenance": JOB_PROVENANCE_SQL,
         "spot_jobs": SPOT_JOBS_SQL,
         "spots_overview": SPOTS_OVERVIEW_SQL,
         "spots_by_migration": SPOTS_BY_MIGRATION_SQL,

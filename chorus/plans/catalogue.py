@@ -79,6 +79,12 @@ class Catalogue:
         self.__dict__["clean"] = self.spark.read.parquet(path)
         return self
 
+    def release(self) -> None:
+        """Give back the memory and disk of the tables this catalogue shares."""
+        for table in list(self.__dict__.values()):
+            if isinstance(table, DataFrame) and table.is_cached:
+                table.unpersist()
+
     # ---------------------------------------------------------------- rollups
     @cached_property
     def daily(self) -> DataFrame:
@@ -157,6 +163,11 @@ class Catalogue:
         """Job rows per placed spot as published, with the links that are open now."""
         return self._shared(self.job_spots(self.share_base, int(time.time())))
 
+    def job_provenance(self, listed: DataFrame) -> DataFrame:
+        """Job rows per placed spot with the jobs' parameters, inputs and outputs."""
+        inputs = jobs.job_inputs_label(self.raw.job_manifests, self.public_projects)
+        return jobs.with_provenance(listed, self.public_jobs, self.job_facts, inputs)
+
     # ---------------------------------------------------------------- places
     @cached_property
     def latest_coordinates(self) -> DataFrame:

@@ -4,7 +4,8 @@ Layout under an output folder ``out``::
 
     out/runs/<run_id>/<table>/project=<p>/part-*.parquet   catalogue rows of one run
     out/runs/<run_id>/species/part-*.parquet               the species dictionary
-    out/_manifest.json                                     project -> run_id, species -> run_id
+    out/_manifest.json                                     project -> run_id, species -> run_id,
+                                                           jobs: project -> run_id once published alone
 
 A pass writes every table of the projects it indexes into a fresh run folder,
 then replaces the manifest in one atomic rename. Readers only follow the
@@ -75,6 +76,11 @@ def _write_manifest(out: str, manifest: dict) -> None:
     storage.replace_json(_manifest_path(out), manifest)
 
 
+def _runs_by_project(manifest: dict) -> list[dict[str, str]]:
+    """The manifest's entries that map projects to runs."""
+    return [manifest[name] for name in ("projects", "jobs") if name in manifest]
+
+
 def _run_dir(out: str, run_id: str) -> str:
     return os.path.join(out, "runs", run_id)
 
@@ -86,7 +92,7 @@ def published_table(spark: SparkSession, out: str, table: str, schema: T.StructT
         run = manifest.get("species")
         return spark.read.parquet(os.path.join(_run_dir(out, run), "species")) if run else None
     by_run: dict[str, list[str]] = {}
-    for project, run in sorted(manifest["projects"].items()):
+    for project, run in sorted(manifest.get(table, manifest["projects"]).items()):
         by_run.setdefault(run, []).append(project)
     frames = []
     # One read per run, so the plan grows with the number of runs, not of projects.
@@ -121,7 +127,7 @@ def catalogue_tables(cat: Catalogue) -> dict[str, DataFrame]:
         "daily": cat.daily,
         "recordings": cat.recordings,
         "occurrences": cat.occurrences,
-        "jobs": cat.published_job_spots,
+        "jobs": cat.job_provenance(cat.published_job_spots),
         "migration": cat.migration,
         "indices": cat.soundscape,
         "snippets": cat.spot_snippets,
@@ -185,11 +191,15 @@ def change_report(spark: SparkSession, out: str, written: dict[str, DataFrame],
     return report
 
 
+def _stored_positions(spark: SparkSession, out: str) -> DataFrame | None:
+    """Where the published catalogue has its spots."""
+    spots = published_table(spark, out, "spots")
+    return None if spots is None else spots.select("project", "spot_key", "lat", "lon")
+
+
 def _materialised_catalogue(spark: SparkSession, raw: RawTables, out: str, run_id: str,
                             share_base: str | None) -> Catalogue:
-    previous = published_table(spark, out, "spots")
-    cat = Catalogue(spark, tables=raw, share_base=share_base,
-                    previous_spots=previous.select("project", "spot_key", "lat", "lon") if previous is not None else None)
+    cat = Catalogue(spark, tables=raw, share_base=share_base, previous_spots=_stored_positions(spark, out))
     # The clean stage feeds every table: write it once under the run, cutting lineage.
     return cat.materialise(os.path.join(_run_dir(out, run_id), "_stage", "clean"))
 
@@ -267,30 +277,44 @@ def index_one_project(spark: SparkSession, root: str, project: str, out: str | N
     raw = RawTables(spark, root)
     public = {r["project"] for r in projects.public_projects(raw.project_meta).collect()}
     if project not in public:
-        manifest["projects"].pop(project, None)
-        _write_manifest(out, manifest)
+        prune_projects(out, [project])
         empty = spark.createDataFrame([], COUNTS_SCHEMA)
         return PassResult(out, "", empty)
     run_id = uuid.uuid4().hex[:16]
     scoped = raw.with_table("project_meta", raw.project_meta.filter(F.col("project") == F.lit(project)))
     cat = _materialised_catalogue(spark, scoped, out, run_id, share_base)
     written = _write_pass(spark, cat, out, run_id, only=project)
-    if project in _projects_with_rows(_run_dir(out, run_id), list(TABLE_KEYS)):
-        manifest["projects"][project] = run_id
-    else:
-        manifest["projects"].pop(project, None)
+    for runs in _runs_by_project(manifest):
+        runs.pop(project, None)
+        if project in _projects_with_rows(_run_dir(out, run_id), list(TABLE_KEYS)):
+            runs[project] = run_id
     manifest["species"] = run_id
     _write_manifest(out, manifest)
     return PassResult(out, run_id, pass_counts(written, cat.public_projects))
 
 
+def publish_jobs(spark: SparkSession, root: str, out: str | None, share_base: str | None, now: int) -> DataFrame:
+    """Publish the jobs table alone, with the links open at `now` (epoch seconds), and read it back.
+
+    Links expire more often than detections change, so this table has a run of its own until the next
+    full pass. It replaces the jobs of all projects: runs no longer on disk and projects no longer public are gone.
+    """
+    out = out or scratch_path(spark, "catalogue")
+    cat = Catalogue(spark, root, previous_spots=_stored_positions(spark, out))
+    run_id = uuid.uuid4().hex[:16]
+    target = os.path.join(_run_dir(out, run_id), "jobs")
+    rows = cat.job_provenance(cat.job_spots(share_base, now))
+    rows.write.partitionBy("project").parquet(target)
+    cat.release()
+    _write_manifest(out, read_manifest(out) | {"jobs": {p: run_id for p in storage.partition_values(target, "project")}})
+    published = published_table(spark, out, "jobs")
+    return spark.createDataFrame([], rows.schema) if published is None else published
+
+
 def dry_run_index(spark: SparkSession, root: str, published_out: str | None = None) -> DataFrame:
     """What a pass would write and delete per (project, table), without writing anything."""
     raw = RawTables(spark, root)
-    prev_spots = published_table(spark, published_out, "spots") if published_out else None
-    cat = Catalogue(spark, tables=raw,
-                    previous_spots=prev_spots.select("project", "spot_key", "lat", "lon")
-                    if prev_spots is not None else None)
+    cat = Catalogue(spark, tables=raw, previous_spots=_stored_positions(spark, published_out) if published_out else None)
     tables = catalogue_tables(cat)
     public = cat.public_projects
     rows = []
@@ -319,8 +343,9 @@ def dry_run_index(spark: SparkSession, root: str, published_out: str | None = No
 def prune_projects(out: str, names: list[str]) -> None:
     """Remove projects from the published catalogue (all their tables at once)."""
     manifest = read_manifest(out)
-    for n in names:
-        manifest["projects"].pop(n, None)
+    for runs in _runs_by_project(manifest):
+        for n in names:
+            runs.pop(n, None)
     _write_manifest(out, manifest)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chorus.operators import audio, audits, clean, jobs, places, projects, questions, recordings, registry, rollups
 from chorus.operators import snippets as snip
@@ -53,11 +54,7 @@ def forget(spark: SparkSession | None = None, root: str | None = None) -> None:
     """Drop memoised catalogues (all, or those of one session or folder) and their persisted stages."""
     for key in list(_CATALOGUES):
         if (spark is None or key[0] == id(spark)) and root in (None, key[2]):
-            cat = _CATALOGUES.pop(key)
-            for name in ("clean", "spot_species", "spots", "placed", "species_dim", "published_job_spots",
-                         "spot_recordings"):
-                if name in cat.__dict__:
-                    cat.__dict__[name].unpersist()
+            _CATALOGUES.pop(key).release()
 
 
 # ------------------------------------------------------------------ projects
@@ -491,6 +488,16 @@ def index_one_project(spark, root, project: str, out: str | None = None):
     return publish.index_one_project(spark, root, project, out).counts
 
 
+def publish_job_provenance(spark, root, out: str | None = None, base_url: str = DEFAULT_SHARE_BASE, now: int = DEFAULT_NOW):
+    """Publish the jobs table alone, with its download links, and return it as published."""
+    rows = publish.publish_jobs(spark, root, out, base_url, now)
+    return rows.select(*jobs.JOB, "spot_key", "row_id", "status", "started_at", F.col("finished_at").alias("completed_at"),
+                       F.col("url").alias("output_url"), F.col("primary_name").alias("output_file"),
+                       F.col("input_label").alias("input_file"), "spots", F.col("params").alias("parameters"),
+                       F.col("start_date").alias("date_start"), F.col("end_date").alias("date_end"), "input_files",
+                       "outputs", F.size("outputs").cast("long").alias("output_count"))
+
+
 def dry_run_index(spark, root, published_out: str | None = None):
     return publish.dry_run_index(spark, root, published_out)
 

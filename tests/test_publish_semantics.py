@@ -130,3 +130,29 @@ def test_species_dictionary_never_deletes(spark):
     publish.index_all_projects(spark, write_store(spark, build(spark, detection_rows(without_b))), out)
     names = {r.scientific_name for r in publish.published_table(spark, out, "species").collect()}
     assert "Phylloscopus humei" in names  # no longer detected, still in the dictionary
+
+
+def test_jobs_published_alone(spark, tmp_path):
+    """Replaced as a whole, and followed until the next full pass. The hash is made up for the test."""
+    share = [("birdnet", "abc", "/work", 100, False)]
+    files = [("work/b-1/x.csv", 1), ("work/b/y.csv", 1), (None, 1), ("work/b/y.csv", 1)]
+    job = lambda name: ("demo", "birdnet", name, None, None, ["Site A", "site b"], "2025-04-01", None, None, share, None, files)
+    store, out = str(tmp_path / "store"), str(tmp_path / "out")
+
+    def write(*names):
+        tables = build(spark, extra={"job_manifests": [job(n) for n in names]})
+        for table in SCHEMAS:
+            getattr(tables, table).write.mode("overwrite").parquet(f"{store}/{table}.parquet")
+
+    def published(now):
+        rows = publish.publish_jobs(spark, store, out, "https://files.example.org", now).collect()
+        return sorted((r.job_id, r.spot_key, r.url, r.spots, r.outputs, r.params) for r in rows)
+
+    write("job-1", "job-2")
+    rest = (["sitea", "siteb"], ["y.csv", "y.csv", "x.csv"], [])
+    link = "https://files.example.org/share/abc"
+    assert published(99) == published(99) == [(j, s, link, *rest) for j in ("job-1", "job-2") for s in ("sitea", "siteb")]
+    write("job-1")
+    assert published(100) == [("job-1", s, None, *rest) for s in ("sitea", "siteb")]
+    publish.index_all_projects(spark, store, out, "https://files.example.org")
+    assert publish.published_table(spark, out, "jobs").count() == 2 and "jobs" not in publish.read_manifest(out)
