@@ -20,6 +20,7 @@ from chorus.plans import publish
 from chorus.plans.catalogue import Catalogue
 from chorus.session import scratch_path
 from chorus.sources import storage
+from chorus.sources.project_store import open_store
 from chorus.sources.tables import check_required_columns, table_path
 from chorus.streaming import lateness
 
@@ -502,6 +503,16 @@ def dry_run_index(spark, root, published_out: str | None = None):
     return publish.dry_run_index(spark, root, published_out)
 
 
+def index_project_store(spark, store: str, report: str | None = None):
+    """Species at each spot, from the project folders under `store` (see chorus.sources.project_store).
+
+    The columns of each detection file, and the required ones it lacks, are written to the new folder `report`.
+    """
+    tables = open_store(spark, store, report or scratch_path(spark, "store-report"))
+    cat = Catalogue(spark, tables=tables, share_clean=False).materialise(scratch_path(spark, "store-clean"))
+    return cat.spot_species.select(*(c for c in ROLLUP_COLUMNS if c != "average_confidence"))
+
+
 # ------------------------------------------------------------------ audits and registration
 def index_warnings(spark, root):
     c = _cat(spark, root)
