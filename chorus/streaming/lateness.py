@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from chorus.operators.clean import ARRIVAL_ORDER
 
+#: Lines that one bucket, which is sorted in one task, holds at most, about.
+BUCKET_LINES = 1 << 20
+
 
 def earlier_max(df: DataFrame, value: str, order: tuple[str, ...] = ARRIVAL_ORDER,
                 buckets: int | None = None) -> DataFrame:
@@ -24,10 +27,10 @@ def earlier_max(df: DataFrame, value: str, order: tuple[str, ...] = ARRIVAL_ORDE
     buckets at approximate quantiles (fixed boundaries, so every branch of the plan
     agrees on them); equal timestamps always share a bucket, keeping the order whole.
     """
-    n = buckets or max(2, df.sparkSession.sparkContext.defaultParallelism)
+    n = buckets or max(2, df.sparkSession.sparkContext.defaultParallelism, df.count() // BUCKET_LINES)
     micros = F.unix_micros(F.col(order[0]).cast("timestamp")).cast("double")
     keyed = df.withColumn("_t", micros)
-    cuts = sorted(set(keyed.approxQuantile("_t", [i / n for i in range(1, n)], 0.001)))
+    cuts = sorted(set(keyed.approxQuantile("_t", [i / n for i in range(1, n)], min(0.001, 0.25 / n))))
     splits = [-float("inf")] + cuts + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="_t", outputCol="_b").transform(keyed).drop("_t")
     within = Window.partitionBy("_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
