@@ -27,9 +27,9 @@ def judge(docs: DataFrame, host: str = "source", limit: float = HOST_LIMIT) -> D
     """(doc_id, host, signals, base_failed, host_failed, kept), one row per document.
 
     The failures of each rule are counted per host. A host with few documents says little about
-    itself, so its rate is shrunk towards that of all hosts: the hosts' rates give a beta
-    distribution by its moments, and a host's rate is the mean of that prior updated with its own
-    counts. host_failed: some rule's shrunk rate is above `limit`. kept: neither the
+    itself, so its rate is shrunk towards that of all hosts: the hosts' rates, less what chance
+    adds to their spread, give a beta distribution by its moments, and a host's rate is the mean
+    of that prior updated with its own counts. host_failed: some rule's shrunk rate is above `limit`. kept: neither the
     document nor its host failed.
 
     A null text has no words and fails. Documents without a host are judged alone. Repeated rows each
@@ -74,18 +74,30 @@ def failing_hosts(judged: DataFrame, limit: float) -> DataFrame:
     """(host): those where a rule's shrunk failure rate is above the limit."""
     hosts = judged.where("host is not null").groupBy("host").agg(
         F.count("*").alias("n"), *(F.count_if(F.expr(rule)).alias(name) for name, rule in RULES.items()))
-    moments = hosts.agg(*(f(F.col(name) / F.col("n")).alias(f"{name}_{label}") for name in RULES
-                          for f, label in ((F.avg, "mean"), (F.var_pop, "variance")))).first()
+    moments = hosts.agg(F.count("*").alias("hosts"), F.avg(1 / F.col("n")).alias("chance"),
+                        *(f(F.col(name) / F.col("n")).alias(f"{name}_{label}") for name in RULES
+                          for f, label in ((F.avg, "mean"), (F.var_samp, "variance")))).first()
     rates = []
     for name in RULES:
         mean, variance = moments[f"{name}_mean"] or 0.0, moments[f"{name}_variance"] or 0.0
-        # Pseudo-documents of the prior. Equal rates have no variance: then the hosts share one rate.
-        weight = min(max(mean * (1 - mean) / variance - 1, 1.0), 1e6) if variance else 1e6
+        weight = prior_weight(mean, variance, moments["chance"] or 1.0, moments["hosts"])
         rates.append((F.col(name) + mean * weight) / (F.col("n") + weight))
     # Written, so that Spark knows how few they are and need not move the documents to join them.
     return save(hosts.where(F.greatest(*rates) > limit).select("host"), "failing-hosts")
 
 
+def prior_weight(mean: float, variance: float, chance: float, hosts: int) -> float:
+    """Pseudo-documents of the beta prior, from the mean and sample variance of the hosts' rates.
+
+    Rates of n documents vary even where all hosts are alike. With a prior of weight w, mean m and
+    `chance` as the average of 1 / n, the expected variance is m (1 - m) (1 + w * chance) / (1 + w),
+    which is solved for w. Hosts that differ no more than by chance share one rate.
+    """
+    spread = mean * (1 - mean) + variance / max(hosts, 1)  # m (1 - m), without the error of the measured mean
+    excess = variance - spread * chance
+    return min(max((spread - variance) / excess, 1.0), 1e6) if excess > 1e-9 * spread else 1e6
+
+
 def signals(text: bytes) -> tuple[int, int, int, int, int]:
     """Words, their code points, symbols, repeated lines, and words in repeated runs of three."""
     words = text.split()

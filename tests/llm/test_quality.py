@@ -48,3 +48,19 @@ def test_few_documents_do_not_condemn_a_host(make_docs):
     good = lambda i: " ".join(f"word{i}x{j}" for j in range(60))
     rows = [(i, good(i) if i % 10 else "short", f"site{i % 7}") for i in range(210)] + [(900, "short", "new"), (901, good(901), "new")]
     assert {r.doc_id: r.kept for r in quality.judge(make_docs(rows)).collect()}[901]
+
+
+def test_small_hosts_of_equal_quality_keep_their_clean_documents(make_docs):
+    rng = random.Random(12)
+    good = lambda i: " ".join(f"word{i}x{j}" for j in range(60))
+    rows = [(i, "short" if rng.random() < 0.3 else good(i), f"site{i // 3}") for i in range(1200)]
+    clean = [i for i, text, _ in rows if text != "short"]
+    assert sorted(r.doc_id for r in quality.keep_good(make_docs(rows)).collect()) == clean
+
+
+def test_small_hosts_that_differ_are_told_apart(make_docs):
+    good = lambda i: " ".join(f"word{i}x{j}" for j in range(60))
+    # Of eight documents each, every second host has one clean one and the others one short one.
+    rows = [(i, good(i) if (i % 8 == 0) == (i // 8 % 2 == 0) else "short", f"site{i // 8}") for i in range(400)]
+    want = [i for i in range(400) if i // 8 % 2 and i % 8]
+    assert sorted(r.doc_id for r in quality.keep_good(make_docs(rows)).collect()) == want
