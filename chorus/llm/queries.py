@@ -59,7 +59,7 @@ def checksum() -> list:
 
 
 def shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document when no shard may hold more than 64 MiB of text."""
+    """All documents, each with its shard, when no shard may hold more than 64 MiB of text."""
     return sharding.shard(documents(spark, folder), SHARD_BYTES)
 
 

@@ -11,10 +11,11 @@ from chorus.llm.common import save
 STEP = 20
 #: Bits of the key's hash, then as many that tell apart rows with equal keys.
 KEY_BITS = 60
+ADDED = ["bytes", "shard", "depth", "shard_bytes"]
 
 
 def shard(docs: DataFrame, max_bytes: int, key: str = "doc_id") -> DataFrame:
-    """(key, bytes, shard, depth, shard_bytes): the shard of every row.
+    """The rows of `docs` with bytes, shard, depth and shard_bytes: each with the shard it belongs to.
 
     All rows start in one bucket. A bucket over `max_bytes` of text splits on the next bit of the
     key's hash, and only such buckets do; `shard` is the hash prefix as a string of 0 and 1 (empty
@@ -28,12 +29,19 @@ def shard(docs: DataFrame, max_bytes: int, key: str = "doc_id") -> DataFrame:
     A single row above the limit gets a shard of its own as far as the bits tell it apart.
 
     A null text has 0 bytes, a null key hashes like any value, and repeated rows are
-    sharded one by one. An empty table returns no rows. Other columns are ignored.
+    sharded one by one. An empty table returns no rows. Columns named like the added ones are
+    replaced; all others stay, so the shards can be written from the result.
+
+    The search handles keys and sizes alone. The rows meet their shards by a number of
+    their own, so a frequent key is no burden to any one task.
     """
     spread = [F.xxhash64(F.col(key)), F.xxhash64(F.lit("row"), F.monotonically_increasing_id())]
     bits = F.concat(*(F.substring(F.lpad(F.bin(h), 64, "0"), 1, KEY_BITS) for h in spread))
-    rest = save(docs.select(key, F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"),
-                            bits.alias("bits")), "shard-keys")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    kept = [c for c in docs.columns if c not in ADDED]
+    rows = save(docs.select(*kept, size.alias("bytes"), bits.alias("_bits"), F.monotonically_increasing_id().alias("_row")),
+                "shard-rows")
+    rest = rows.select("_row", "bytes", F.col("_bits").alias("bits"))
     done = []
     for start in range(0, 2 * KEY_BITS, STEP):
         cells = rest.groupBy(F.substring("bits", 1, start + STEP).alias("cell")).agg(F.sum("bytes").alias("bytes"))
@@ -46,11 +54,13 @@ def shard(docs: DataFrame, max_bytes: int, key: str = "doc_id") -> DataFrame:
                  .join(fits, ["shard", "depth"]).groupBy("cell")
                  .agg(F.min(F.struct("depth", "shard", "shard_bytes")).alias("to")))
         placed = rest.withColumn("cell", F.substring("bits", 1, start + STEP)).join(found, "cell", "left")
-        done.append(placed.where("to is not null").select(key, "bytes", "to.shard", "to.depth", "to.shard_bytes"))
-        rest = placed.where("to is null").select(key, "bytes", "bits")
-        if last or rest.isEmpty():
+        done.append(placed.where("to is not null").select("_row", "to.shard", "to.depth", "to.shard_bytes"))
+        if last:
+            break
+        rest = save(placed.where("to is null").select("_row", "bytes", "bits"), "shard-rest")
+        if rest.isEmpty():
             break
-    result = done[0]
+    places = done[0]
     for more in done[1:]:
-        result = result.unionAll(more)
-    return result
+        places = places.unionAll(more)
+    return rows.join(places, "_row").select(*kept, *ADDED)

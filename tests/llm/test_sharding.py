@@ -24,7 +24,17 @@ def test_rows_with_one_key_split_too(make_docs):
     assert sorted(sums)[-1] == 5000 and sorted(sums)[-2] <= 400
 
 
+def test_shards_hold_the_texts_of_rows_with_one_key(make_docs):
+    docs = make_docs([(1, f"text {i:04}") for i in range(300)] + [(None, f"none {i:04}") for i in range(100)] + [(2, None)])
+    got = shard(docs, 400)
+    assert got.select(*docs.columns).exceptAll(docs).isEmpty() and got.count() == docs.count()
+    for _, rows in got.toPandas().groupby("shard"):
+        assert rows.text.str.len().sum() == rows.shard_bytes.iloc[0] <= 400
+
+
 def test_small_tables(make_docs):
     docs = make_docs([(1, "ab"), (2, "c")])
-    assert {tuple(r) for r in shard(docs, 100).collect()} == {(1, 2, "", 0, 3), (2, 1, "", 0, 3)}
+    got = shard(docs, 100)
+    assert got.columns == [*docs.columns, "bytes", "shard", "depth", "shard_bytes"]
+    assert {tuple(r) for r in got.drop("text", "lang", "source", "n_chars").collect()} == {(1, 2, "", 0, 3), (2, 1, "", 0, 3)}
     assert shard(docs.limit(0), 100).count() == 0
