@@ -3,13 +3,16 @@
 The field tags every word as outside (O), beginning (B) or inside (I) a secret. It looks at the
 word's shape (length, kinds of characters, how often they change), at the words around it
 (names such as `token`, signs such as `=`) and at how much of the file looks like
-code. It is trained on words that the patterns mark, in a bounded sample of
-windows, and finds secrets of similar shape or setting that no pattern covers.
+code. It is trained on words that the patterns mark, in a bounded sample of windows, and on
+made-up examples of further forms of keys and of what only looks like one (see `examples`). It
+finds secrets of similar shape or setting that no pattern covers.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -32,6 +35,8 @@ AROUND = 12
 LABELS = 3
 OUT, BEGIN, INSIDE = range(LABELS)
 KEPT_SHAPES = 200_000
+#: Made-up windows that the field learns from besides those of the table.
+EXAMPLES = 2000
 
 EDGES = b"\"'`.,;:!?()[]{}<>="
 #: A word's shape has 0 for digits, A for capitals and a for all other letters; signs stay.
@@ -53,11 +58,11 @@ def scan(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
 
     start and end count code points, end exclusive. `kind` is a name of PATTERNS, whose matches are
     all kept, or `model` for what the field adds where no pattern matched. The field is trained on
-    at most `sample` windows with marked words and as many without, those of smallest hash; without
-    any marked word only the patterns count. A null or empty text has no spans. Repeated
+    at most `sample` windows with marked words and as many without, those of smallest hash, and on
+    EXAMPLES made-up ones, so it also works where the patterns mark nothing. A null or empty text has no spans. Repeated
     rows each return a row. An empty table returns no rows. Other columns are ignored.
     """
-    field = train(windows(docs, sample))
+    field = train(windows(docs, sample) + examples())
     shared = docs.sparkSession.sparkContext.broadcast(field)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,10 +106,9 @@ def describe(shape: bytes) -> int:
     """The code of a word's shape: its attributes as one number."""
     core = shape.strip(EDGES)
     digits, capitals, small = (core.count(c) for c in (b"0", b"A", b"a"))
-    mixed = digits or len(core) > digits + capitals + small
     values = (np.searchsorted((3, 7, 11, 15, 23, 39), len(core)), 0 if not digits else 1 if 4 * digits < len(core) else 2,
               capitals > 0, small > 0, len(core) > digits + capitals + small,
-              np.searchsorted((1, 3, 6), len(RUNS.findall(core))) if mixed else 0, 2 if SIGN.fullmatch(shape) else 0)
+              np.searchsorted((1, 3, 6), len(RUNS.findall(core))), 2 if SIGN.fullmatch(shape) else 0)
     code = 0
     for value, size in zip(values, ATTRIBUTES.values()):
         code = code * size + int(value)
@@ -197,6 +201,50 @@ def windows(docs: DataFrame, sample: int) -> list[tuple[int, np.ndarray, np.ndar
     return [(row["file"], np.array(row["codes"]), np.array(row["labels"])) for row in picked]
 
 
+def examples(count: int = EXAMPLES) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """(file kind, codes, labels) of made-up windows, the same in every run.
+
+    A third hold a key: letters and digits after a prefix and a sign, letters alone, letters and
+    digits with signs, or several groups of capitals and digits. A third hold what is none: date-times,
+    addresses, paths, names in programs, versions and numbers. The others are plain words.
+    """
+    rng, codes = random.Random(1), Codes()
+    low, letters, digits = string.ascii_lowercase, string.ascii_letters, string.digits
+
+    def draw(alphabet: str, least: int, most: int) -> str:
+        return "".join(rng.choices(alphabet, k=rng.randint(least, most)))
+
+    def plain(n: int) -> list[str]:
+        return [rng.choice((str.lower, str.lower, str.lower, str.title))(draw(low, 1, 11)) + rng.choice(["", "", "", "", ",", "."]) for _ in range(n)]
+
+    def moment() -> str:
+        day = f"{rng.randint(1970, 2040)}-{rng.randint(1, 12):02}-{rng.randint(1, 28):02}"
+        return day + rng.choice("T ") + f"{rng.randint(0, 23):02}:{rng.randint(0, 59):02}:{rng.randint(0, 59):02}" + rng.choice(["", "Z", "+00:00", ".123456"])
+
+    keys = [lambda: draw(low, 2, 5) + rng.choice("_-") + rng.choice(["", draw(low, 4, 4) + "_", draw(digits, 10, 12) + "-"]) + draw(letters + digits, 20, 40),
+            lambda: draw(letters, 20, 40),
+            lambda: draw(letters + digits + "+/", 24, 44),
+            lambda: " ".join(draw(string.ascii_uppercase + digits, 5, 6) for _ in range(rng.randint(3, 5)))]
+    others = [moment, moment,
+              lambda: f"https://www.{draw(low, 4, 12)}.com/" + "/".join(draw(low, 3, 9) for _ in range(3)) + rng.choice(["", "?id=" + draw(digits, 2, 8)]),
+              lambda: "/" + "/".join(draw(low, 3, 9) for _ in range(4)) + rng.choice(["", ".py", "2.txt"]),
+              lambda: rng.choice("_-").join(draw(low, 2, 9) for _ in range(rng.randint(2, 5))) + rng.choice(["", "2", "()"]),
+              lambda: "".join(draw(low, 3, 9).title() for _ in range(rng.randint(2, 4))),
+              lambda: ".".join(draw(digits, 1, 3) for _ in range(rng.randint(2, 4))),
+              lambda: " ".join(rng.choice([draw(digits, 1, 7), draw(string.ascii_uppercase, 2, 6)]) for _ in range(4))]
+    made = []
+    for i in range(count):
+        before, after = plain(AROUND), plain(AROUND)
+        if rng.random() < 0.5:
+            before[-2:] = rng.choice([["token", "="], ["my", "key:"], ["the", "secret"], [draw(low, 3, 9), "="], [draw(low, 3, 9), "is"]])
+        inner = rng.choice((keys, others)[i % 3])().split() if i % 3 < 2 else []
+        labels = np.zeros(len(before) + len(inner) + len(after), np.int64)
+        if i % 3 == 0:
+            labels[len(before):len(before) + len(inner)] = [BEGIN] + [INSIDE] * (len(inner) - 1)
+        made.append((rng.randrange(FILES), codes.of(" ".join(before + inner + after).encode()), labels))
+    return made
+
+
 @dataclass
 class Field:
     """Scores of the labels for a word's own code and those of its neighbours, for the file, and of label pairs."""
