@@ -10,13 +10,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.llm import encoding, language_model, lines, mixing, packing, quality, secret_spans, sharding, simhash, token_files, topk
+from chorus.llm import encoding, language_model, lines, mixing, packing, quality, secret_spans, sharding, simhash, token_files, topk, url_filter
 from chorus.session import scratch_path
 
 #: Sequence length of the training runs, and the id that ends a document.
 SEQUENCE = 4096
 END_ID = 1
 SHARD_BYTES = 64 << 20
+#: Host, path and action of the crawl's rules.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block")]
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +99,9 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
                     for kind in secret_spans.PATTERNS),
         F.sha2(F.array_join(F.transform(by_pattern, text), ",").cast("binary"), 256).alias("base_sha256"),
         F.array_join(F.transform("spans", text), ",").alias("spans"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages the crawl keeps, by rules for their urls and for other addresses of the same page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
+    return url_filter.judge(spark.read.parquet(f"{folder}/pages.parquet"), rules)
