@@ -42,13 +42,13 @@ def dedupe_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -> Dat
     drops = (first_holders(lines, shared).where("doc_id > first")
              .groupBy("doc_id", "_body").agg(F.collect_list("pos").alias("_drops")))
     text = F.coalesce("text", F.lit(""))
-    split = F.split(text, "\n")
-    stay = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "_drops")
+    stay = lambda parts: F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "_drops")
+    # The lines are an argument of transform(), not part of its function, so a text is split once and not for each line.
+    rest = F.transform(F.array(F.split(text, "\n")), lambda parts: F.array_join(F.transform(stay(parts), lambda pos: parts[pos]), "\n"))[0]
     return (docs.withColumn("_body", body).join(drops, ["doc_id", "_body"], "left")
             .withColumn("n_lines", (F.length(text) - F.length(F.replace(text, F.lit("\n"))) + 1).cast("long"))
             .withColumn("n_dropped", F.coalesce(F.size(F.array_distinct("_drops")), F.lit(0)).cast("long"))
-            .withColumn("text", F.when(F.col("_drops").isNull(), text).otherwise(
-                F.array_join(F.transform(stay, lambda pos: split[pos]), "\n")))
+            .withColumn("text", F.when(F.col("_drops").isNull(), text).otherwise(rest))
             .select(*docs.columns, "n_lines", "n_dropped"))
 
 

@@ -22,8 +22,8 @@ from pyspark.sql.window import Window
 
 from chorus.llm.common import save
 
-#: A subtree of at most so many conversations is one shard.
-SHARD_CONVERSATIONS = 50_000
+#: A subtree of at most so many conversations is one shard, or of one in so many if that is more.
+SHARD_CONVERSATIONS, SHARD_PART = 1000, 10_000
 #: Turns of a conversation that one task puts in order together.
 BLOCK_TURNS = 4096
 #: Waiting totals a queue holds in memory, and how many it reads back at once.
@@ -53,7 +53,7 @@ def _running(turns: DataFrame, value, aggregate, join, name: str) -> DataFrame:
             .withColumn(name, F.coalesce(join(F.col(name), F.col("_before")), name)).drop("_block", "_before"))
 
 
-def prefixes(turns: DataFrame, conversations: DataFrame | None = None, shard_conversations: int = SHARD_CONVERSATIONS) -> DataFrame:
+def prefixes(turns: DataFrame, conversations: DataFrame | None = None, shard_conversations: int | None = None) -> DataFrame:
     """One row per distinct sequence of first turns, from the empty one (depth 0) that all conversations share.
 
     `turns` has conv_id, turn, role and text. Turns are ordered by turn, null first, and
@@ -90,7 +90,7 @@ def prefixes(turns: DataFrame, conversations: DataFrame | None = None, shard_con
     nodes = save(paths.groupBy(*NODE).agg(*(F.min(c).alias(c) for c in PARENT), F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"),
                                           ((F.count("*") - 1) * F.min("bytes")).alias("saved_tokens")).unionByName(root), "nodes")
 
-    totals = _total(nodes, paths, shard_conversations)
+    totals = _total(nodes, paths, shard_conversations or max(SHARD_CONVERSATIONS, ends.count() // SHARD_PART))
     return (totals.join(_hash_ends(ends), NODE, "left")
             .select("conv_id", "depth", "parent_conv_id", "n_convs", *TOTALS,
                     F.coalesce("ends_sha256", F.lit(hashlib.sha256().hexdigest())).alias("ends_sha256")))

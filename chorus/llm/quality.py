@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chorus.llm.common import save, slices
 
-#: A host's documents go when a rule's failure rate there, after shrinking, is above this.
+#: A host's documents go when this part of those that would pass a rule elsewhere fail it there, after shrinking.
 HOST_LIMIT = 0.5
 SYMBOLS = b"#*$%&|<>"
 #: Bytes that continue a code point in UTF-8.
@@ -29,7 +31,8 @@ def judge(docs: DataFrame, host: str = "source", limit: float = HOST_LIMIT) -> D
     The failures of each rule are counted per host. A host with few documents says little about
     itself, so its rate is shrunk towards that of all hosts: the hosts' rates, less what chance
     adds to their spread, give a beta distribution by its moments, and a host's rate is the mean
-    of that prior updated with its own counts. host_failed: some rule's shrunk rate is above `limit`. kept: neither the
+    of that prior updated with its own counts. host_failed: under some rule the share that passes is below 1 - `limit` of
+    what it is over all hosts, so a rule that most documents fail everywhere condemns no host. kept: neither the
     document nor its host failed.
 
     A null text has no words and fails. Documents without a host are judged alone. Repeated rows each
@@ -71,19 +74,19 @@ def measure(docs: DataFrame, host: str, *kept: str) -> DataFrame:
 
 
 def failing_hosts(judged: DataFrame, limit: float) -> DataFrame:
-    """(host): those where a rule's shrunk failure rate is above the limit."""
+    """(host): those that fail a rule clearly more than the others."""
     hosts = judged.where("host is not null").groupBy("host").agg(
         F.count("*").alias("n"), *(F.count_if(F.expr(rule)).alias(name) for name, rule in RULES.items()))
     moments = hosts.agg(F.count("*").alias("hosts"), F.avg(1 / F.col("n")).alias("chance"),
                         *(f(F.col(name) / F.col("n")).alias(f"{name}_{label}") for name in RULES
                           for f, label in ((F.avg, "mean"), (F.var_samp, "variance")))).first()
-    rates = []
+    worse = []
     for name in RULES:
         mean, variance = moments[f"{name}_mean"] or 0.0, moments[f"{name}_variance"] or 0.0
         weight = prior_weight(mean, variance, moments["chance"] or 1.0, moments["hosts"])
-        rates.append((F.col(name) + mean * weight) / (F.col("n") + weight))
+        worse.append((F.col(name) + mean * weight) / (F.col("n") + weight) > 1 - (1 - mean) * (1 - limit))
     # Written, so that Spark knows how few they are and need not move the documents to join them.
-    return save(hosts.where(F.greatest(*rates) > limit).select("host"), "failing-hosts")
+    return save(hosts.where(reduce(or_, worse)).select("host"), "failing-hosts")
 
 
 def prior_weight(mean: float, variance: float, chance: float, hosts: int) -> float:

@@ -97,8 +97,9 @@ def _blocked_urls(ruled: DataFrame, links: DataFrame) -> DataFrame:
     named = links.where("url is not null and target is not null").select(plain("url").alias("a"), plain("target").alias("b"))
     groups = save(components(own.unionAll(named)), "address-groups")
     fate = (ruled.where("action is not null").select(_id(F.col("url")).alias("node"), "action").distinct().join(groups, "node")
-            .groupBy("root").agg(F.bool_and(F.col("action") == BLOCK).alias("blocked")).where("blocked"))
-    return groups.join(fate, "root").select(F.col("node").alias("_url"))
+            .groupBy("root").agg(F.bool_and(F.col("action") == BLOCK).alias("blocked")).where("blocked").select("root"))
+    # Written, so that Spark knows their size and need not bring a large group together to join a short list.
+    return groups.join(save(fate, "blocked-groups"), "root").select(F.col("node").alias("_url"))
 
 
 class _Head(HTMLParser):

@@ -43,3 +43,9 @@ def test_odd_rows(make_docs):
     assert got == [(0, shared), (1, shared), (1, "x\n" + shared), (2, "")]
     assert dedupe_lines(docs.limit(0)).count() == 0
     assert dedupe_lines(docs, min_docs=3).where("n_dropped > 0").count() == 0
+
+
+def test_texts_of_many_lines(make_docs):
+    text = "\n".join(f"line number {i} of many" for i in range(200_000))
+    got = {r.doc_id: r for r in dedupe_lines(make_docs([(0, "line number 7 of many"), (1, text)])).collect()}
+    assert got[1].n_dropped == 1 and got[1].text == text.replace("line number 7 of many\n", "", 1)

@@ -64,3 +64,10 @@ def test_small_hosts_that_differ_are_told_apart(make_docs):
     rows = [(i, good(i) if (i % 8 == 0) == (i // 8 % 2 == 0) else "short", f"site{i // 8}") for i in range(400)]
     want = [i for i in range(400) if i // 8 % 2 and i % 8]
     assert sorted(r.doc_id for r in quality.keep_good(make_docs(rows)).collect()) == want
+
+
+def test_a_rule_that_most_documents_fail_condemns_only_worse_hosts(make_docs):
+    good = lambda i: " ".join(f"word{i}x{j}" for j in range(60))
+    rows = [(i, good(i) if i // 20 % 10 < 4 else "short", f"site{i % 20}") for i in range(2000)]
+    junk = [(5000 + i, "short" if i % 50 else good(i), "junk") for i in range(200)]
+    assert sorted(r.doc_id for r in quality.keep_good(make_docs(rows + junk)).collect()) == [i for i, text, _ in rows if text != "short"]
