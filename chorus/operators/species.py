@@ -9,16 +9,11 @@ from chorus.functions.text import strip_ws
 from chorus.operators.clean import ARRIVAL_ORDER, DROPPED_CATEGORIES
 
 
-def species_dim(rollup: DataFrame, clean: DataFrame, previous: DataFrame | None = None,
-                with_source: bool = False) -> DataFrame:
-    """One entry per scientific name: display common name and category.
-
-    Within a project the common name comes from the species' row at the first spot
-    key and the category is the first non-null one in (spot key, arrival) order;
-    across projects the project last in binary order wins. ``previous`` is the
-    published dictionary (with its ``source_project``): names not seen now keep
-    their stored values, and a stored entry from a project later in binary order
-    than the current one still wins unless that project was recomputed now.
+def project_names(rollup: DataFrame, clean: DataFrame) -> DataFrame:
+    """Common name and category of each species within a project.
+
+    The common name comes from the species' row at the first spot key, and the category
+    is the first non-null one in (spot key, arrival) order.
     """
     names = (rollup.groupBy("project", "scientific_name")
              .agg(F.min_by("common_name", "spot_key").alias("common_name")))
@@ -26,24 +21,29 @@ def species_dim(rollup: DataFrame, clean: DataFrame, previous: DataFrame | None
     cats = (clean.filter(F.col("category").isNotNull())
             .groupBy("project", "scientific_name")
             .agg(F.min_by("category", order).alias("category")))
-    per_project = names.join(cats, ["project", "scientific_name"], "left")
-    current = (per_project.groupBy("scientific_name")
-               .agg(F.max_by(F.struct("common_name", "category", "project"), "project").alias("_v"))
-               .select("scientific_name", "_v.common_name", "_v.category",
-                       F.col("_v.project").alias("source_project")))
-    if previous is not None:
-        recomputed = per_project.select(F.col("project").alias("source_project")).distinct()
-        stored = previous.select("scientific_name", "common_name", "category", "source_project")
-        # Stored values of projects not recomputed now compete with the current ones;
-        # names the current pass does not see at all keep their stored values.
-        from_other = stored.join(recomputed, "source_project", "left_anti")
-        unseen = stored.join(current.select("scientific_name"), "scientific_name", "left_anti")
-        both = current.unionByName(from_other).unionByName(unseen)
-        current = (both.groupBy("scientific_name")
-                   .agg(F.max_by(F.struct("common_name", "category", "source_project"), "source_project")
-                        .alias("_v"))
-                   .select("scientific_name", "_v.common_name", "_v.category", "_v.source_project"))
-    return current if with_source else current.drop("source_project")
+    return names.join(cats, ["project", "scientific_name"], "left")
+
+
+def remember_names(current: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """`current` with `seen`, and the names that only an earlier pass found in the same projects."""
+    current = current.withColumn("seen", F.lit(True))
+    if previous is None:
+        return current
+    gone = (previous.join(current, ["project", "scientific_name"], "left_anti")
+            .join(current.select("project").distinct(), "project", "left_semi"))
+    return current.unionByName(gone.withColumn("seen", F.lit(False)))
+
+
+def dictionary(names: DataFrame) -> DataFrame:
+    """One entry per scientific name; the project last in binary order wins, one that still has the species before others."""
+    order = F.struct("seen", "project") if "seen" in names.columns else F.col("project")
+    best = names.groupBy("scientific_name").agg(F.max_by(F.struct("common_name", "category", "project"), order).alias("_v"))
+    return best.select("scientific_name", "_v.common_name", "_v.category", F.col("_v.project").alias("source_project"))
+
+
+def species_dim(rollup: DataFrame, clean: DataFrame) -> DataFrame:
+    """The dictionary of one pass: display common name and category per scientific name."""
+    return dictionary(project_names(rollup, clean)).drop("source_project")
 
 
 def is_public_category(category) -> F.Column:

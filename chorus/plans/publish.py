@@ -1,24 +1,16 @@
-"""Publishing the catalogue: per-project snapshots, atomic manifest swap, pruning, dry runs.
+"""Publishing the catalogue: whole projects at a time, by any number of passes at once, with pruning and dry runs.
 
-Layout under an output folder ``out``::
-
-    out/runs/<run_id>/<table>/project=<p>/part-*.parquet   catalogue rows of one run
-    out/runs/<run_id>/species/part-*.parquet               the species dictionary
-    out/_manifest.json                                     project -> run_id, species -> run_id,
-                                                           jobs: project -> run_id once published alone
-
-A pass writes every table of the projects it indexes into a fresh run folder,
-then replaces the manifest in one atomic rename. Readers only follow the
-manifest, so a project's tables change all together or not at all, a project is
-always replaced (never incremented), an empty recompute really empties it, and
-pruning a project is dropping it from the manifest. Projects a pass does not
-touch keep their files byte for byte.
+A pass writes every table of the projects it indexes into a run folder of its own,
+then commits them (see :mod:`chorus.plans.commits`). Readers only follow the commit log, so a
+project's tables change all together or not at all, a project is always replaced (never
+incremented), an empty recompute really empties it, and pruning a project is dropping it
+from the state. Projects a pass does not touch keep their files byte for byte.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -28,8 +20,10 @@ from pyspark.sql import types as T
 
 from chorus.functions.text import is_safe_project_name
 from chorus.operators import audits, projects
-from chorus.operators.species import species_dim
+from chorus.operators.species import dictionary, project_names, remember_names
+from chorus.plans import commits
 from chorus.plans.catalogue import Catalogue
+from chorus.plans.commits import run_dir
 from chorus.sources import storage
 from chorus.sources.tables import RawTables
 from chorus.session import scratch_path
@@ -63,41 +57,20 @@ class UnsafeProjectError(ValueError):
     """A project name fails the safe-name rule; nothing is written."""
 
 
-# ------------------------------------------------------------------ manifest
-def _manifest_path(out: str) -> str:
-    return os.path.join(out, "_manifest.json")
-
-
-def read_manifest(out: str) -> dict:
-    return storage.read_json(_manifest_path(out), {"projects": {}, "species": None})
-
-
-def _write_manifest(out: str, manifest: dict) -> None:
-    storage.replace_json(_manifest_path(out), manifest)
+# ------------------------------------------------------------------ published tables
+def published_table(spark: SparkSession, out: str, table: str, state: dict | None = None) -> DataFrame | None:
+    """The published rows of ``table`` across projects (None if empty).
 
-
-def _runs_by_project(manifest: dict) -> list[dict[str, str]]:
-    """The manifest's entries that map projects to runs."""
-    return [manifest[name] for name in ("projects", "jobs") if name in manifest]
-
-
-def _run_dir(out: str, run_id: str) -> str:
-    return os.path.join(out, "runs", run_id)
-
-
-def published_table(spark: SparkSession, out: str, table: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The published rows of ``table`` across projects, following the manifest (None if empty)."""
-    manifest = read_manifest(out)
-    if table == "species":
-        run = manifest.get("species")
-        return spark.read.parquet(os.path.join(_run_dir(out, run), "species")) if run else None
+    Several tables that must agree are read from one ``state`` (:func:`commits.state`).
+    """
+    state = state or commits.state(out)
     by_run: dict[str, list[str]] = {}
-    for project, run in sorted(manifest.get(table, manifest["projects"]).items()):
+    for project, run in sorted(state.get(table, state["projects"]).items()):
         by_run.setdefault(run, []).append(project)
     frames = []
     # One read per run, so the plan grows with the number of runs, not of projects.
     for run, wanted in sorted(by_run.items()):
-        base = os.path.join(_run_dir(out, run), table)
+        base = os.path.join(run_dir(out, run), table)
         there = set(storage.partition_values(base, "project"))
         paths = [os.path.join(base, f"project={project}") for project in wanted if project in there]
         if paths:
@@ -113,6 +86,12 @@ def published_table(spark: SparkSession, out: str, table: str, schema: T.StructT
     return df
 
 
+def published_species(spark: SparkSession, out: str) -> DataFrame | None:
+    """The species dictionary; it keeps the names of projects that left the catalogue."""
+    names = published_table(spark, out, "species")
+    return None if names is None else dictionary(names)
+
+
 # ------------------------------------------------------------------ pass contents
 def catalogue_tables(cat: Catalogue) -> dict[str, DataFrame]:
     """Every per-project catalogue table of a pass.
@@ -162,21 +141,23 @@ class PassResult:
     report: DataFrame | None = None
 
 
-def change_report(spark: SparkSession, out: str, written: dict[str, DataFrame], projects_df: DataFrame) -> DataFrame:
-    """Rows written and rows deleted per (project, table) against what is published now.
+def change_report(spark: SparkSession, out: str, written: dict[str, DataFrame], projects_df: DataFrame,
+                  names: list[str] | None = None) -> DataFrame:
+    """Rows written and rows deleted per (project, table) against what is published now, for all projects or those named.
 
     Deleted rows are published keys the pass no longer produces (a keyed anti join);
     a project leaving the catalogue has all its published rows counted as deleted.
     """
-    parts = []
-    present = _published_projects(spark, out)
+    parts, state = [], commits.state(out)
+    ours = F.lit(True) if names is None else F.col("project").isin(names)
+    present = published_projects(spark, out).filter(ours)
     for name in REPORTED_TABLES:
         keys = TABLE_KEYS[name]
         new = written[name].select(*keys)
         write = new.groupBy("project").agg(F.count(F.lit(1)).alias("written"))
-        old = published_table(spark, out, name)
+        old = published_table(spark, out, name, state)
         if old is not None:
-            gone = old.select(*keys).join(new, keys, "left_anti")
+            gone = old.filter(ours).select(*keys).join(new, keys, "left_anti")
             delete = gone.groupBy("project").agg(F.count(F.lit(1)).alias("deleted"))
         else:
             delete = spark.createDataFrame([], "project string, deleted bigint")
@@ -197,74 +178,73 @@ def _stored_positions(spark: SparkSession, out: str) -> DataFrame | None:
     return None if spots is None else spots.select("project", "spot_key", "lat", "lon")
 
 
-def _materialised_catalogue(spark: SparkSession, raw: RawTables, out: str, run_id: str,
-                            share_base: str | None) -> Catalogue:
-    cat = Catalogue(spark, tables=raw, share_base=share_base, previous_spots=_stored_positions(spark, out))
-    # The clean stage feeds every table: write it once under the run, cutting lineage.
-    return cat.materialise(os.path.join(_run_dir(out, run_id), "_stage", "clean"))
+def _projects_with_rows(run: str, tables: list[str]) -> set[str]:
+    return {p for name in tables for p in storage.partition_values(os.path.join(run, name), "project")}
+
+
+def published_projects(spark: SparkSession, out: str | None) -> DataFrame:
+    """(project) of the catalogue, whether or not a table holds rows of it."""
+    named = commits.state(out)["projects"] if out else []
+    return spark.createDataFrame([(p,) for p in named], "project string")
 
 
-def _write_pass(spark: SparkSession, cat: Catalogue, out: str, run_id: str, only: str | None) -> dict[str, DataFrame]:
-    """Write every table of the pass into the run folder.
+def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write the tables of a pass into its run folder, by project.
 
     The writes are independent jobs; they are submitted from a few threads so Spark can
     run them side by side (small tables do not leave the cluster idle). Any failure
-    propagates before the manifest is touched, so a pass publishes all tables or none.
+    propagates before anything is committed, so a pass publishes all tables or none.
     """
-    run = _run_dir(out, run_id)
-    tables = catalogue_tables(cat)
-    prev_species = published_table(spark, out, "species")
-    dim = species_dim(cat.spot_species, cat.clean, previous=prev_species, with_source=True)
-    writes = []
-    for name, df in tables.items():
-        if only is not None:
-            df = df.filter(F.col("project") == F.lit(only))
-        writes.append(lambda df=df, name=name:
-                      df.write.mode("overwrite").partitionBy("project").parquet(os.path.join(run, name)))
-    writes.append(lambda: dim.write.mode("overwrite").parquet(os.path.join(run, "species")))
     with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
-        for future in [pool.submit(w) for w in writes]:
-            future.result()
+        writes = [pool.submit(df.write.partitionBy("project").parquet, os.path.join(folder, name)) for name, df in tables.items()]
+        for write in writes:
+            write.result()
     # Read back with the known schema: a table with no rows has no files to infer it from.
-    return {name: spark.read.schema(df.schema).parquet(os.path.join(run, name)) for name, df in tables.items()}
+    return {name: df.sparkSession.read.schema(df.schema).parquet(os.path.join(folder, name)) for name, df in tables.items()}
 
 
-def _projects_with_rows(run: str, tables: list[str]) -> set[str]:
-    return {p for name in tables for p in storage.partition_values(os.path.join(run, name), "project")}
+def run_pass(spark: SparkSession, root: str, out: str, run: str, names: list[str] | None = None,
+             share_base: str | None = None) -> PassResult:
+    """Index the projects named, or all, into an open run folder and publish them.
+
+    Projects of the pass that are not public (or unsafe, gone or empty) leave the catalogue with
+    all their rows. What other passes published meanwhile stays.
+    """
+    raw, folder = RawTables(spark, root), run_dir(out, run)
+    if names is not None:
+        raw = raw.with_table("project_meta", raw.project_meta.filter(F.col("project").isin(names)))
+    cat = Catalogue(spark, tables=raw, share_base=share_base, previous_spots=_stored_positions(spark, out))
+    # The clean stage feeds every table: write it once under the run, cutting lineage.
+    cat.materialise(os.path.join(folder, "_stage", "clean"))
+    species = remember_names(project_names(cat.spot_species, cat.clean), published_table(spark, out, "species"))
+    written = write_tables(catalogue_tables(cat) | {"species": species}, folder)
+    # Projects whose inputs cannot be used are quarantined with a reason; the rest go on.
+    projects.rejected_projects(raw.project_meta).write.parquet(os.path.join(folder, "rejected_projects"))
+    # The change report compares with the catalogue as published before this pass.
+    report_path = os.path.join(folder, "pass_report")
+    change_report(spark, out, written, cat.public_projects, names).write.parquet(report_path)
+    # The state is driver-side metadata: one entry per public project folder.
+    public = {r["project"] for r in cat.public_projects.collect()}
+    cat.release()
+    holding, named = public & _projects_with_rows(folder, list(TABLE_KEYS)), _projects_with_rows(folder, ["species"])
 
+    def change(state: dict) -> None:
+        if names is None and max(state.get("jobs", {}).values(), default="") < run:
+            state.pop("jobs", None)
+        commits.replace(state, run, public | set(state["projects"]) if names is None else names, holding, named)
 
-def _published_projects(spark: SparkSession, out: str | None) -> DataFrame:
-    """(project) of the manifest, whether or not a table holds rows of it."""
-    named = read_manifest(out)["projects"] if out else []
-    return spark.createDataFrame([(p,) for p in named], "project string")
+    commits.commit(out, change)
+    return PassResult(out, run, pass_counts(written, cat.public_projects), spark.read.parquet(report_path))
 
 
 def index_all_projects(spark: SparkSession, root: str, out: str | None = None,
                        share_base: str | None = None) -> PassResult:
-    """Full pass over every public project: compute, write a new run, swap the manifest.
+    """Full pass over every public project.
 
-    Projects no longer public (or unsafe, or gone) drop out of the manifest, and with
-    them all their catalogue rows. With ``share_base``, the address of the share server, jobs
-    are published with the links that are open at this time.
+    With ``share_base``, the address of the share server, jobs are published with the links that are open at this time.
     """
     out = out or scratch_path(spark, "catalogue")
-    run_id = uuid.uuid4().hex[:16]
-    raw = RawTables(spark, root)
-    cat = _materialised_catalogue(spark, raw, out, run_id, share_base)
-    written = _write_pass(spark, cat, out, run_id, only=None)
-    # Projects whose inputs cannot be used are quarantined with a reason; the rest go on.
-    (projects.rejected_projects(raw.project_meta)
-     .write.mode("overwrite").parquet(os.path.join(_run_dir(out, run_id), "rejected_projects")))
-    # The manifest is driver-side metadata: one entry per public project folder.
-    public = [r["project"] for r in cat.public_projects.collect()]
-    with_rows = _projects_with_rows(_run_dir(out, run_id), list(TABLE_KEYS))
-    # The change report compares with the catalogue as published before the swap.
-    report_path = os.path.join(_run_dir(out, run_id), "pass_report")
-    change_report(spark, out, written, cat.public_projects).write.mode("overwrite").parquet(report_path)
-    manifest = {"projects": {p: run_id for p in sorted(set(public) & with_rows)}, "species": run_id}
-    _write_manifest(out, manifest)
-    counts = pass_counts(written, cat.public_projects)
-    return PassResult(out, run_id, counts, spark.read.parquet(report_path))
+    return run_pass(spark, root, out, commits.begin(out), share_base=share_base)
 
 
 def index_one_project(spark: SparkSession, root: str, project: str, out: str | None = None,
@@ -273,24 +253,26 @@ def index_one_project(spark: SparkSession, root: str, project: str, out: str | N
     if not is_safe_project_name(project):
         raise UnsafeProjectError(f"unsafe project name: {project!r}")
     out = out or scratch_path(spark, "catalogue")
-    manifest = read_manifest(out)
-    raw = RawTables(spark, root)
-    public = {r["project"] for r in projects.public_projects(raw.project_meta).collect()}
-    if project not in public:
+    if projects.public_projects(RawTables(spark, root).project_meta).filter(F.col("project") == project).isEmpty():
         prune_projects(out, [project])
-        empty = spark.createDataFrame([], COUNTS_SCHEMA)
-        return PassResult(out, "", empty)
-    run_id = uuid.uuid4().hex[:16]
-    scoped = raw.with_table("project_meta", raw.project_meta.filter(F.col("project") == F.lit(project)))
-    cat = _materialised_catalogue(spark, scoped, out, run_id, share_base)
-    written = _write_pass(spark, cat, out, run_id, only=project)
-    for runs in _runs_by_project(manifest):
-        runs.pop(project, None)
-        if project in _projects_with_rows(_run_dir(out, run_id), list(TABLE_KEYS)):
-            runs[project] = run_id
-    manifest["species"] = run_id
-    _write_manifest(out, manifest)
-    return PassResult(out, run_id, pass_counts(written, cat.public_projects))
+        return PassResult(out, "", spark.createDataFrame([], COUNTS_SCHEMA))
+    return run_pass(spark, root, out, commits.begin(out), [project], share_base)
+
+
+def index_side_by_side(spark: SparkSession, root: str, out: str | None = None, passes: int = 2) -> DataFrame:
+    """Index all public projects in several passes at the same time; returns the counts of the published catalogue.
+
+    Each pass commits on its own when it is done. If one fails, the others still publish before its error is raised.
+    """
+    out = out or scratch_path(spark, "catalogue")
+    public = sorted(r["project"] for r in projects.public_projects(RawTables(spark, root).project_meta).collect())
+    shares = [public[i::passes] for i in range(min(passes, len(public)))]
+    runs = [commits.begin(out) for _ in shares]
+    with ThreadPoolExecutor(max_workers=max(len(shares), 1)) as pool:
+        started = [pool.submit(run_pass, spark, root, out, run, names) for run, names in zip(runs, shares)]
+    for done in started:
+        done.result()
+    return published_counts(spark, out)
 
 
 def publish_jobs(spark: SparkSession, root: str, out: str | None, share_base: str | None, now: int) -> DataFrame:
@@ -300,13 +282,18 @@ def publish_jobs(spark: SparkSession, root: str, out: str | None, share_base: st
     full pass. It replaces the jobs of all projects: runs no longer on disk and projects no longer public are gone.
     """
     out = out or scratch_path(spark, "catalogue")
+    run = commits.begin(out)
     cat = Catalogue(spark, root, previous_spots=_stored_positions(spark, out))
-    run_id = uuid.uuid4().hex[:16]
-    target = os.path.join(_run_dir(out, run_id), "jobs")
     rows = cat.job_provenance(cat.job_spots(share_base, now))
-    rows.write.partitionBy("project").parquet(target)
+    write_tables({"jobs": rows}, run_dir(out, run))
     cat.release()
-    _write_manifest(out, read_manifest(out) | {"jobs": {p: run_id for p in storage.partition_values(target, "project")}})
+    holding = storage.partition_values(os.path.join(run_dir(out, run), "jobs"), "project")
+
+    def change(state: dict) -> None:
+        newer = {p: r for p, r in state.get("jobs", state["projects"]).items() if r > run}
+        state["jobs"] = {p: run for p in holding if state["withdrawn"].get(p, "") < run} | newer
+
+    commits.commit(out, change)
     published = published_table(spark, out, "jobs")
     return spark.createDataFrame([], rows.schema) if published is None else published
 
@@ -318,7 +305,7 @@ def dry_run_index(spark: SparkSession, root: str, published_out: str | None = No
     tables = catalogue_tables(cat)
     public = cat.public_projects
     rows = []
-    present = _published_projects(spark, published_out)
+    present = published_projects(spark, published_out)
     for name in REPORTED_TABLES:
         keys = TABLE_KEYS[name]
         new = tables[name].join(public, "project", "left_semi").select(*keys)
@@ -342,19 +329,32 @@ def dry_run_index(spark: SparkSession, root: str, published_out: str | None = No
 
 def prune_projects(out: str, names: list[str]) -> None:
     """Remove projects from the published catalogue (all their tables at once)."""
-    manifest = read_manifest(out)
-    for runs in _runs_by_project(manifest):
-        for n in names:
-            runs.pop(n, None)
-    _write_manifest(out, manifest)
+    commits.withdraw(out, names)
+
+
+def unused_runs(spark: SparkSession, out: str, hours: float = 0) -> DataFrame:
+    """Run folders that no published row comes from: (pass, run, projects, bytes).
+
+    Passes that failed or were replaced leave them behind. Nothing is deleted here. Folders changed within the last
+    `hours` are left out, as a pass may still be writing them. The driver looks at one entry per folder.
+    """
+    before = storage.names(os.path.join(out, "runs"))  # listed first: a run that is committed meanwhile is in use
+    used = {run for runs in (r for name, r in commits.state(out).items() if name != "withdrawn") for run in runs.values()}
+    rows = []
+    for run in before:
+        folder = run_dir(out, run)
+        size, changed = storage.usage(folder)
+        if run not in used and changed <= time.time() - hours * 3600:
+            rows.append((int(run), run, sorted(_projects_with_rows(folder, list(TABLE_KEYS))), size))
+    return spark.createDataFrame(rows, "pass int, run string, projects array<string>, bytes bigint")
 
 
 def published_counts(spark: SparkSession, out: str) -> DataFrame:
     """Per-project row counts of the catalogue as currently published."""
-    tables = {}
+    tables, state = {}, commits.state(out)
     for name in REPORTED_TABLES:
-        df = published_table(spark, out, name)
+        df = published_table(spark, out, name, state)
         if df is None:
             df = spark.createDataFrame([], "project string, scientific_name string")
         tables[name] = df
-    return pass_counts(tables, _published_projects(spark, out))
+    return pass_counts(tables, published_projects(spark, out))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chorus.operators import audio, audits, clean, jobs, places, projects, questions, recordings, registry, rollups
 from chorus.operators import snippets as snip
 from chorus.operators import weather
-from chorus.plans import publish
+from chorus.plans import commits, publish
 from chorus.plans.catalogue import Catalogue
 from chorus.session import scratch_path
 from chorus.sources import storage
@@ -71,9 +71,14 @@ def rejected_projects(spark, root):
     return projects.rejected_projects(_cat(spark, root).raw.project_meta)
 
 
-def prune_hidden_projects(spark, root):
+def prune_hidden_projects(spark, root, out: str | None = None):
+    """Projects that must leave the catalogue; those published under ``out`` do so at once."""
     c = _cat(spark, root)
-    return projects.prune_hidden_projects(c.raw.project_meta, c.raw.detections, c.raw.spot_registrations)
+    hidden = projects.prune_hidden_projects(c.raw.project_meta, c.raw.detections, c.raw.spot_registrations)
+    if out:
+        published = publish.published_projects(spark, out).join(hidden, "project", "left_semi")
+        publish.prune_projects(out, [r["project"] for r in published.collect()])
+    return hidden
 
 
 # ------------------------------------------------------------------ cleaning
@@ -489,6 +494,10 @@ def index_one_project(spark, root, project: str, out: str | None = None):
     return publish.index_one_project(spark, root, project, out).counts
 
 
+def index_side_by_side(spark, root, out: str | None = None, passes: int = 2):
+    return publish.index_side_by_side(spark, root, out, passes)
+
+
 def publish_job_provenance(spark, root, out: str | None = None, base_url: str = DEFAULT_SHARE_BASE, now: int = DEFAULT_NOW):
     """Publish the jobs table alone, with its download links, and return it as published."""
     rows = publish.publish_jobs(spark, root, out, base_url, now)
@@ -524,8 +533,21 @@ def ledger_audit(spark, root):
     return audits.ledger_audit(c.raw.processed_lines, c.raw.detections, c.public_projects)
 
 
-def stale_rows(spark, root, previous: DataFrame):
-    return audits.stale_rows(previous, _cat(spark, root).spot_species)
+def stale_rows(spark, root, previous: DataFrame | None = None, out: str | None = None):
+    """Published species at spots that no longer occur there: of the table ``previous``, or of the catalogue under ``out``.
+
+    Projects with such rows are indexed again there, which clears the rows from all tables.
+    """
+    if previous is None:
+        previous = publish.published_table(spark, out, "spot_species")
+    stale = audits.stale_rows(previous, _cat(spark, root).spot_species)
+    if out:
+        path = scratch_path(spark, "stale-rows")  # written first: the report must not see the new pass
+        stale.write.parquet(path)
+        stale = spark.read.parquet(path)
+        if named := [r["project"] for r in stale.select("project").distinct().collect()]:
+            publish.run_pass(spark, root, out, commits.begin(out), named)
+    return stale
 
 
 def validate_spots(spark, root):

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark import SparkContext
 
 
@@ -26,6 +28,16 @@ def names(folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in files.listStatus(place)) if files.exists(place) else []
 
 
+def usage(folder: str) -> tuple[int, float]:
+    """Bytes of all files below a folder, and when one of them last changed (seconds since 1970)."""
+    place, files = _open(folder)
+    below, changed, size = files.listFiles(place, True), 0, 0
+    while below.hasNext():
+        file = below.next()
+        size, changed = size + file.getLen(), max(changed, file.getModificationTime())
+    return size, changed / 1000
+
+
 def partition_values(folder: str, column: str) -> list[str]:
     """Values of a partition column, from the names of the folders Spark wrote."""
     return [n.split("=", 1)[1] for n in names(folder) if n.startswith(f"{column}=")]
@@ -49,6 +61,56 @@ def read_json(path: str, missing: dict) -> dict:
         stream.close()
 
 
+def _write(files, place, content: dict) -> None:
+    stream = files.create(place, False)
+    try:
+        stream.write(bytearray(json.dumps(content, sort_keys=True).encode()))
+    finally:
+        stream.close()
+
+
+#: Stores where files can be linked to a name, and those where they can be renamed, in one step that fails if it is taken.
+LINKING = ("file",)
+RENAMING = ("hdfs", "webhdfs", "swebhdfs", "ofs", "o3fs")
+
+
+def create_json(path: str, content: dict) -> bool:
+    """Write a file that must not exist yet, in one step; False if somebody else made it first.
+
+    Local disks link a finished file to its name and HDFS renames one, as both fail if the name is taken. Object
+    stores have no such rename, but show a file only when it is complete and can refuse to replace one.
+    """
+    place, files = _open(path)
+    files.mkdirs(place.getParent())
+    place, files = _open(f"{files.resolvePath(place.getParent()).toString()}/{place.getName()}")  # behind mount points
+    store = files.getUri().getScheme()
+    if files.exists(place):
+        return False
+    if store not in LINKING + RENAMING:
+        return _create(files, place, content)
+    fresh = place.suffix(f".{uuid.uuid4().hex}")
+    _write(files, fresh, content)
+    try:
+        if store in RENAMING:
+            return files.rename(fresh, place)
+        os.link(fresh.toUri().getPath(), place.toUri().getPath())
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        files.delete(fresh, False)
+
+
+def _create(files, place, content: dict) -> bool:
+    try:
+        _write(files, place, content)
+        return True
+    except Py4JJavaError:
+        if files.exists(place):
+            return False
+        raise
+
+
 def replace_json(path: str, content: dict) -> None:
     """Write a sibling file, then rename it over the old one in one step."""
     context = SparkContext.getOrCreate()

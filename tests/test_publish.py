@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from chorus.plans import publish
+from chorus.plans import commits, publish
 
 
 @pytest.fixture(scope="module")
@@ -56,9 +56,9 @@ def test_one_project_leaves_others_untouched(spark, sf001, published):
     out, first = published
     projects = sorted(r.project for r in first.counts.collect())
     target, others = projects[0], projects[1:]
-    before = publish.read_manifest(out)
+    before = commits.state(out)
     result = publish.index_one_project(spark, sf001, target, out)
-    after = publish.read_manifest(out)
+    after = commits.state(out)
     assert [r.project for r in result.counts.collect()] == [target]
     for p in others:
         assert after["projects"][p] == before["projects"][p]
@@ -71,10 +71,10 @@ def test_unsafe_name_is_refused(spark, sf001):
 
 def test_prune_removes_every_table(spark, published):
     out, _ = published
-    manifest = publish.read_manifest(out)
-    victim = sorted(manifest["projects"])[0]
+    state = commits.state(out)
+    victim = sorted(state["projects"])[0]
     copy = tempfile.mkdtemp(prefix="catalogue-copy-")
-    publish._write_manifest(copy, manifest)
+    commits.commit(copy, lambda state: state.update(state))
     os.symlink(os.path.join(out, "runs"), os.path.join(copy, "runs"))
     publish.prune_projects(copy, [victim])
     for name in publish.REPORTED_TABLES:

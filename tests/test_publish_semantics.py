@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from chorus.plans import publish
+from chorus.plans import commits, publish
 from chorus.plans import queries as q
 from chorus.sources.tables import MissingColumnsError, SCHEMAS
 from fixture_tables import LINES, build, detection_rows
@@ -60,11 +60,11 @@ def test_published_jobs_link_to_their_open_shares(spark):
 def test_project_turning_private_is_pruned(spark):
     out = tempfile.mkdtemp(prefix="catalogue-")
     publish.index_all_projects(spark, write_store(spark, build(spark)), out)
-    assert "demo" in publish.read_manifest(out)["projects"]
+    assert "demo" in commits.state(out)["projects"]
     private = build(spark, extra={"project_meta": [("demo", '{"visibility": "private"}', None)]})
     result = publish.index_all_projects(spark, write_store(spark, private), out)
     assert result.counts.count() == 0
-    assert publish.read_manifest(out)["projects"] == {}
+    assert commits.state(out)["projects"] == {}
     assert publish.published_table(spark, out, "spot_species") is None
 
 
@@ -119,7 +119,7 @@ def test_species_dictionary_keeps_later_project_value_on_single_reindex(spark):
                                                          "job_manifests": jobs}))
     publish.index_all_projects(spark, store, out)
     publish.index_one_project(spark, store, "alpha", out)
-    (row,) = publish.published_table(spark, out, "species").collect()
+    (row,) = publish.published_species(spark, out).collect()
     assert (row.common_name, row.source_project) == ("Zeta name", "zeta")
 
 
@@ -128,7 +128,7 @@ def test_species_dictionary_never_deletes(spark):
     publish.index_all_projects(spark, write_store(spark, build(spark)), out)
     without_b = [line for line in LINES if line[5] != "Site B"]
     publish.index_all_projects(spark, write_store(spark, build(spark, detection_rows(without_b))), out)
-    names = {r.scientific_name for r in publish.published_table(spark, out, "species").collect()}
+    names = {r.scientific_name for r in publish.published_species(spark, out).collect()}
     assert "Phylloscopus humei" in names  # no longer detected, still in the dictionary
 
 
@@ -155,4 +155,4 @@ def test_jobs_published_alone(spark, tmp_path):
     write("job-1")
     assert published(100) == [("job-1", s, None, *rest) for s in ("sitea", "siteb")]
     publish.index_all_projects(spark, store, out, "https://files.example.org")
-    assert publish.published_table(spark, out, "jobs").count() == 2 and "jobs" not in publish.read_manifest(out)
+    assert publish.published_table(spark, out, "jobs").count() == 2 and "jobs" not in commits.state(out)

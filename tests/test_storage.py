@@ -9,8 +9,7 @@ from fixture_tables import build, detection_rows
 from test_publish_semantics import write_store
 
 from chorus.operators import enrich, jobs, questions, registry
-from chorus.plans import publish, queries
-from chorus.sources import storage
+from chorus.plans import commits, publish, queries
 from chorus.streaming import incremental
 
 
@@ -27,7 +26,7 @@ def test_names_like_numbers_stay_text(spark, tmp_path):
     for name in ("007", "2024", "alpha"):
         spark.createDataFrame([(name, "x")], "project string, spot_key string").write.partitionBy("project").parquet(
             f"{out}/runs/{name}/spots")
-    storage.replace_json(f"{out}/_manifest.json", {"projects": {n: n for n in ("007", "2024", "alpha")}, "species": None})
+    commits.commit(out, lambda state: state["projects"].update({n: n for n in ("007", "2024", "alpha")}))
     assert {r["project"] for r in publish.published_table(spark, out, "spots").collect()} == {"007", "2024", "alpha"}
 
 
@@ -44,7 +43,7 @@ def test_stream_state_under_a_uri(spark, tmp_path):
 def test_dry_run_lists_every_table_of_a_published_project(spark, tmp_path):
     root = write_store(spark, build(spark))
     out = str(tmp_path / "catalogue")
-    storage.replace_json(f"{out}/_manifest.json", {"projects": {"gone": "no-such-run"}, "species": None})
+    commits.commit(out, lambda state: state["projects"].update(gone="no-such-run"))
     rows = publish.dry_run_index(spark, root, out).collect()
     assert {r["table_name"] for r in rows if r["project"] == "gone"} == set(publish.REPORTED_TABLES)
 
