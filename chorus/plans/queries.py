@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.operators import audio, audits, clean, jobs, places, projects, questions, recordings, registry, rollups
+from chorus.operators import audio, audits, cards, clean, jobs, places, profiles, projects, questions, recordings, registry, rollups
 from chorus.operators import snippets as snip
 from chorus.operators import weather
 from chorus.plans import commits, publish
@@ -387,6 +387,23 @@ def visible_recordings(spark, root):
     return recordings.visible_recordings(c.recordings, c.public_occurrences)
 
 
+# ------------------------------------------------------------------ memory cards and recorders
+def read_recorder_cards(spark, root, report: str | None = None):
+    """Card files with what their headers tell; spots that can't be placed are also written to ``report``."""
+    files = cards.read_recorder_cards(_cat(spark, root).raw.card_files)
+    cards.spots_without_fix(files).write.parquet(report or scratch_path(spark, "spots-without-fix"))
+    return files
+
+
+def name_card_recordings(spark, root):
+    return cards.name_card_recordings(_cat(spark, root).raw.card_files)
+
+
+def recorder_outages(spark, root, until: str = "2026-07-01"):
+    c = _cat(spark, root)
+    return cards.recorder_outages(c.raw.audio_files, audio.parse_recording_name(c.raw.audio_files), c.public_projects, F.lit(until).cast("date"))
+
+
 # ------------------------------------------------------------------ catalogue questions
 # Default windows for the date-window questions: the 2025 breeding season.
 DEFAULT_WINDOW = ("2025-04-01", "2025-07-31")
@@ -477,6 +494,16 @@ def spot_monthly_activity(spark, root):
     return questions.spot_monthly_activity(c.daily, c.placed_public_rollup)
 
 
+def comparable_richness(spark, root, days: int = 10):
+    c = _cat(spark, root)
+    return profiles.comparable_richness(c.placed, c.spots, c.placed_public_rollup, c.daily, days)
+
+
+def species_profile(spark, root):
+    c = _cat(spark, root)
+    return profiles.species_profile(c.public_species, c.placed_public_rollup, c.daily, c.migration, c.placed)
+
+
 def species_first_records(spark, root):
     return questions.species_first_records(_cat(spark, root).placed_public_rollup)
 

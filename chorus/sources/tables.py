@@ -75,6 +75,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("project", S), ("spot", S), ("observation_date", T.DateType()), ("sunrise_at", TS),
         ("sunset_at", TS), ("rainfall_mm", D), ("temperature_min_c", D), ("temperature_max_c", D),
         ("temperature_mean_c", D), ("humidity_mean", D), ("severe_weather", B)),
+    # one row per file on a recorder's memory card, with its first bytes
+    "card_files": _schema(
+        ("card", S), ("path", S), ("project", S), ("spot", S), ("length", L), ("modification_time", TS),
+        ("head", T.BinaryType())),
     # one row per line of a project's processed-files ledger
     "processed_lines": _schema(("project", S), ("line_no", L), ("line", S)),
 }
