@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chorus.operators import (audio, clean, enrich, jobs, places, projects, questions, recordings, rollups,
                               snippets, species)
+from chorus.session import scratch_path
 from chorus.sources.tables import RawTables
 
 
@@ -94,14 +95,22 @@ class Catalogue:
     def species_core(self) -> DataFrame:
         return rollups.species_core(self.clean)
 
-    def _shared(self, df: DataFrame) -> DataFrame:
-        """Persist an aggregated frame that many outputs read (small next to the detections)."""
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.share_clean else df
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an aggregated table that many outputs read (small next to the detections), and read it back.
+
+        Plans above it start from its files: persisted tables would nest in each other, and planning
+        would take longer than the work.
+        """
+        if not self.share_clean:
+            return df
+        path = scratch_path(self.spark, f"shared-{name}")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     @cached_property
     def spot_species(self) -> DataFrame:
         """Spot x species rollup (with its 24-hour histogram column)."""
-        return self._shared(rollups.spot_species_rollup(self.species_core, self.daily))
+        return self._shared(rollups.spot_species_rollup(self.species_core, self.daily), "spot-species")
 
     @cached_property
     def audio_counts(self) -> DataFrame:
@@ -109,7 +118,7 @@ class Catalogue:
 
     @cached_property
     def spots(self) -> DataFrame:
-        return self._shared(rollups.spot_rollup(self.clean, self.spot_species, self.daily, self.audio_counts))
+        return self._shared(rollups.spot_rollup(self.clean, self.spot_species, self.daily, self.audio_counts), "spots")
 
     @cached_property
     def activity_rank(self) -> DataFrame:
@@ -161,7 +170,7 @@ class Catalogue:
     @cached_property
     def published_job_spots(self) -> DataFrame:
         """Job rows per placed spot as published, with the links that are open now."""
-        return self._shared(self.job_spots(self.share_base, int(time.time())))
+        return self._shared(self.job_spots(self.share_base, int(time.time())), "published-job-spots")
 
     def job_provenance(self, listed: DataFrame) -> DataFrame:
         """Job rows per placed spot with the jobs' parameters, inputs and outputs."""
@@ -176,7 +185,7 @@ class Catalogue:
     @cached_property
     def placed(self) -> DataFrame:
         """place_spots: rolled-up spots with a known position."""
-        return self._shared(places.place_spots(self.spots, self.latest_coordinates, self.previous_spots))
+        return self._shared(places.place_spots(self.spots, self.latest_coordinates, self.previous_spots), "placed")
 
     @cached_property
     def unplaced(self) -> DataFrame:
@@ -198,7 +207,7 @@ class Catalogue:
     # ---------------------------------------------------------------- species
     @cached_property
     def species_dim(self) -> DataFrame:
-        return self._shared(species.species_dim(self.spot_species, self.clean))
+        return self._shared(species.species_dim(self.spot_species, self.clean), "species-dim")
 
     @cached_property
     def public_species(self) -> DataFrame:
@@ -240,7 +249,7 @@ class Catalogue:
 
     @cached_property
     def spot_recordings(self) -> DataFrame:
-        return self._shared(recordings.spot_recordings(self.recordings, self.public_occurrences))
+        return self._shared(recordings.spot_recordings(self.recordings, self.public_occurrences), "spot-recordings")
 
     # ---------------------------------------------------------------- per-spot views
     @cached_property

@@ -20,6 +20,7 @@ from chorus.plans import commits, publish
 from chorus.plans.catalogue import Catalogue
 from chorus.session import scratch_path
 from chorus.sources import storage
+from chorus.sources.job_store import open_job_store
 from chorus.sources.project_store import open_store
 from chorus.sources.tables import check_required_columns, table_path
 from chorus.streaming import lateness
@@ -549,6 +550,28 @@ def index_project_store(spark, store: str, report: str | None = None):
     return cat.spot_species.select(*(c for c in ROLLUP_COLUMNS if c != "average_confidence"))
 
 
+def index_job_store(spark, store: str):
+    """What jobs found out about each spot, from the job folders under `store` (see chorus.sources.job_store)."""
+    return job_results(Catalogue(spark, tables=open_job_store(spark, store), share_clean=False))
+
+
+def job_results(c: Catalogue):
+    """Job count, position, soundscape indices and migration verdicts of each spot.
+
+    The spot '*' holds verdicts pooled over all spots of a project.
+    """
+    jobs_of = c.job_spot_keys.join(c.job_manifest, jobs.JOB, "left_semi").groupBy(*SPOT).agg(F.count("*").alias("job_count"))
+    indices = c.soundscape.groupBy(*SPOT).agg(F.map_from_entries(F.collect_list(F.struct("index_name", "value"))).alias("indices"))
+    verdicts = c.verdicts.groupBy(*SPOT).agg(F.array_sort(F.collect_list(F.struct(
+        "species", "classification", "sci", "kurtosis", "pmr"))).alias("verdicts"))
+    rows = jobs_of
+    for part in (c.latest_coordinates, indices, verdicts):
+        rows = rows.join(part, SPOT, "full")
+    return rows.filter("spot_key <> ''").select(
+        *SPOT, F.coalesce("job_count", F.lit(0)).alias("job_count"), "lat", "lon",
+        F.coalesce("indices", F.create_map().cast("map<string,double>")).alias("indices"), F.coalesce("verdicts", F.array()).alias("verdicts"))
+
+
 # ------------------------------------------------------------------ audits and registration
 def index_warnings(spark, root):
     c = _cat(spark, root)

@@ -20,7 +20,7 @@ from chorus.session import build_session
 def spark():
     scratch = tempfile.mkdtemp(prefix="chorus-tests-")
     session = build_session("local[4]", app_name="chorus-tests", shuffle_partitions=4,
-                            extra={"spark.checkpoint.dir": scratch, "spark.driver.memory": "4g"})
+                            extra={"spark.checkpoint.dir": scratch, "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
