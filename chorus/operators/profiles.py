@@ -37,6 +37,27 @@ def busy_hours(counts: Column) -> Column:
     return F.when(F.array_max(counts) > 0, F.array_join(ranges, ", "))
 
 
+def busy_months(counts: Column) -> Column:
+    """Months with at least half the count of the busiest one, such as 'Apr, May'; null without any."""
+    names = F.array(*map(F.lit, ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")))
+    busy = F.filter(names, lambda _, i: F.get(counts, i) * 2 >= F.array_max(counts))
+    return F.when(F.array_max(counts) > 0, F.array_join(busy, ", "))
+
+
+def with_defaults(metrics: Column, **defaults: Column) -> Column:
+    """A map of texts with further entries where it lacks their key and they are known."""
+    known = F.map_filter(F.create_map(*(part for name, value in defaults.items() for part in (F.lit(name), value))),
+                         lambda k, v: v.isNotNull() & ~F.map_contains_key(metrics, k))
+    return F.map_concat(metrics, known)
+
+
+def species_metrics(profiles: DataFrame) -> DataFrame:
+    """What a species page lists: mean migration metrics, and migration class, calling hours and season unless among them."""
+    numbers = F.transform_values("metrics", lambda k, v: F.round(v, 4).cast("string"))
+    return profiles.select("scientific_name", "common_name", with_defaults(
+        numbers, migration=F.col("migration_class"), activity_hours=F.col("activity_hours"), seasonality=busy_months(F.col("month_counts"))).alias("metrics"))
+
+
 def species_profile(public: DataFrame, rollup: DataFrame, daily: DataFrame, migration: DataFrame, placed: DataFrame) -> DataFrame:
     """Migration class, calling hours, seasonal counts and mean migration metrics of each public species.
 

@@ -332,8 +332,9 @@ def species_document(spark, root, out: str | None = None):
     """Species documents; also written as JSON lines to ``out`` (a fresh checkpoint-folder path by default)."""
     c = _cat(spark, root)
     docs = questions.species_document(c.public_species, c.placed_public_rollup)
-    docs.write.mode("overwrite").option("ignoreNullFields", "false").json(out or scratch_path(spark, "species-documents"))
-    return docs
+    out = out or scratch_path(spark, "species-documents")
+    docs.write.mode("overwrite").option("ignoreNullFields", "false").json(out)
+    return spark.read.schema(docs.schema).json(out)
 
 
 # ------------------------------------------------------------------ snippets
@@ -505,6 +506,10 @@ def species_profile(spark, root):
     return profiles.species_profile(c.public_species, c.placed_public_rollup, c.daily, c.migration, c.placed)
 
 
+def species_metrics(spark, root):
+    return profiles.species_metrics(species_profile(spark, root))
+
+
 def species_first_records(spark, root):
     return questions.species_first_records(_cat(spark, root).placed_public_rollup)
 

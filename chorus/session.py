@@ -17,10 +17,6 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # Deduplication keeps the first of rare copies with row_number() = 1. Spark would add a
-    # sort-and-limit before the shuffle, a full extra sort that removes only the few copies;
-    # the top-k windows of the catalogue run on small aggregated frames and lose nothing.
-    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
 }
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chorus.operators import audio, cards
 from chorus.sources import wav
+from chorus.sources.heads import read_heads
 from chorus.sources.tables import SCHEMAS, read_table
 
 START = dt.datetime(2025, 3, 1, 23, 59, 50)
@@ -68,7 +69,7 @@ def test_heads_read_from_files(spark, tmp_path):
     (tmp_path / "a b+%20").mkdir()
     (tmp_path / "a b+%20" / "long.wav").write_bytes(riff(fmt(), chunk(b"data", bytes(960_000))))
     (tmp_path / "broken.wav").write_bytes(b"RIFF")
-    got = {r.file.split("/")[-1]: r for r in wav.with_facts(wav.read_heads(spark, str(tmp_path), 100)).collect()}
+    got = {r.file.split("/")[-1]: r for r in wav.with_facts(read_heads(spark, str(tmp_path), 100)).collect()}
     assert (got["long.wav"].sample_rate, got["long.wav"].data_bytes, got["long.wav"].length) == (48000, 960_000, 960_044)
     assert got["broken.wav"].sample_rate is None
 

@@ -31,6 +31,14 @@ def test_busy_hours(spark):
     assert text(h0=1, h22=1, h23=1) == "00:00–01:00, 22:00–24:00" and text() is None
 
 
+def test_metrics_take_defaults_only_where_they_lack_a_key(spark):
+    row = spark.createDataFrame([({"migration": "own"}, "resident", None, [0, 4, 2, 1] + [0] * 8)],
+                                "m map<string,string>, c string, h string, months array<bigint>")
+    found = row.select(profiles.with_defaults(F.col("m"), migration=F.col("c"), activity_hours=F.col("h"),
+                                              seasonality=profiles.busy_months(F.col("months")))).first()[0]
+    assert found == {"migration": "own", "seasonality": "Feb, Mar"}
+
+
 def test_profiles_agree_with_counts(spark, sf001):
     totals = q._cat(spark, sf001).placed_public_rollup.groupBy("scientific_name").agg(F.sum("detection_count").alias("n"))
     counts = {r.scientific_name: r.n for r in totals.collect()}

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from chorus.operators import questions
+from chorus.operators import audits, questions
 from chorus.plans import queries as q
 
 ROOT = "sf0.001"
@@ -53,13 +53,13 @@ def test_modal_position_brute_force(spark, data_dir):
                      AND gps_lat BETWEEN -90 AND 90 AND gps_lon BETWEEN -180 AND 180),
              p AS (SELECT project, lower(replace(spot_dir, ' ', '')) AS spot_key, lat, lon, count(*) AS n
                    FROM f GROUP BY ALL)
-        SELECT project, spot_key, arg_max(lat, n * 1e12 - lat * 1e6) AS lat, sum(n) AS fixes,
+        SELECT project, spot_key, first(struct_pack(lat, lon) ORDER BY n DESC, lat, lon) AS fix, sum(n) AS fixes,
                count(*) AS distinct_fixes FROM p GROUP BY ALL""").df()
     public = {r.project for r in q.public_projects(spark, root).collect()}
     for r in exp.itertuples():
         if r.project in public:
             g = got[(r.project, r.spot_key)]
-            assert (g.fixes, g.distinct_fixes) == (r.fixes, r.distinct_fixes)
+            assert (g.fixes, g.distinct_fixes, g.lat, g.lon) == (r.fixes, r.distinct_fixes, r.fix["lat"], r.fix["lon"])
 
 
 def test_spot_hourly_is_sum_of_public_species(spark, root):
@@ -193,3 +193,11 @@ def test_species_search_wildcards(spark, root):
     assert one == min(100, len(everyone))
     with pytest.raises(ValueError):
         q.species_search(spark, root, "a", 101)
+
+
+def test_stale_rows_are_those_no_longer_produced(spark):
+    table = lambda *rows: spark.createDataFrame(rows, "project string, spot_key string, scientific_name string")
+    before = table(("p", "s", "Owl"), ("p", "s", "Owl"), ("p", None, "Owl"), ("p", "s", "Tit"), ("q", "s", "Owl"), ("p", "t", None))
+    stale = audits.stale_rows(before, table(("p", "s", "Owl"), ("p", None, "Owl"), ("q", "s", "Jay")))
+    assert sorted(map(tuple, stale.collect())) == [("p", "s", "Tit"), ("p", "t", None), ("q", "s", "Owl")]
+    assert audits.stale_rows(before, before).isEmpty()
