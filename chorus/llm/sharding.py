@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from chorus.llm.common import save
 
-#: Hash bits that one aggregation resolves; it returns at most 2**STEP cells per bucket it splits.
+#: Hash bits that one aggregation resolves at most; it returns up to 2**STEP cells per bucket it splits.
 STEP = 20
+#: Bits that the first aggregation looks at beyond those an even split needs.
+SPARE = 4
 #: Bits of the key's hash, then as many that tell apart rows with equal keys.
 KEY_BITS = 60
 ADDED = ["bytes", "shard", "depth", "shard_bytes"]
@@ -22,9 +24,9 @@ def shard(docs: DataFrame, max_bytes: int, key: str = "doc_id") -> DataFrame:
     when everything fits) and `depth` its length, so the distinct shards are the directory: a
     key belongs to the one shard that starts its hash.
 
-    One aggregation by 20 bits finds all splits at once: the sums of a cell's prefixes are the
-    sizes of the buckets it passes through, and its shard is the shortest prefix that fits. Buckets
-    still too large after those bits go on with the next 20. Rows with one key share its whole
+    One aggregation by a few more bits than an even split needs finds nearly all splits at once: the sums of a
+    cell's prefixes are the sizes of the buckets it passes through, and its shard is the shortest prefix that fits.
+    Buckets still too large after those bits go on with the next 20. Rows with one key share its whole
     hash; when they alone exceed the limit they split on bits of their position in the table.
     A single row above the limit gets a shard of its own as far as the bits tell it apart.
 
@@ -42,24 +44,27 @@ def shard(docs: DataFrame, max_bytes: int, key: str = "doc_id") -> DataFrame:
     rows = save(docs.select(*kept, size.alias("bytes"), bits.alias("_bits"), F.monotonically_increasing_id().alias("_row")),
                 "shard-rows")
     rest = rows.select("_row", "bytes", F.col("_bits").alias("bits"))
-    done = []
-    for start in range(0, 2 * KEY_BITS, STEP):
-        cells = rest.groupBy(F.substring("bits", 1, start + STEP).alias("cell")).agg(F.sum("bytes").alias("bytes"))
-        prefixes = cells.select("cell", "bytes", F.explode(F.sequence(F.lit(start), F.lit(start + STEP))).alias("depth"))
+    done, start = [], 0
+    total = rest.agg(F.sum("bytes")).first()[0] or 0
+    end = min((total // max(max_bytes, 1)).bit_length() + SPARE, STEP)
+    while True:
+        cells = rest.groupBy(F.substring("bits", 1, end).alias("cell")).agg(F.sum("bytes").alias("bytes"))
+        prefixes = cells.select("cell", "bytes", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("depth"))
         sums = prefixes.groupBy(F.expr("substring(cell, 1, depth)").alias("shard"), "depth").agg(
             F.sum("bytes").alias("shard_bytes"))
-        last = start + STEP == 2 * KEY_BITS
-        fits = sums.where((F.col("shard_bytes") <= max_bytes) | (F.lit(last) & (F.col("depth") == start + STEP)))
+        last = end == 2 * KEY_BITS
+        fits = sums.where((F.col("shard_bytes") <= max_bytes) | (F.lit(last) & (F.col("depth") == end)))
         found = (prefixes.drop("bytes").withColumn("shard", F.expr("substring(cell, 1, depth)"))
                  .join(fits, ["shard", "depth"]).groupBy("cell")
                  .agg(F.min(F.struct("depth", "shard", "shard_bytes")).alias("to")))
-        placed = rest.withColumn("cell", F.substring("bits", 1, start + STEP)).join(found, "cell", "left")
+        placed = rest.withColumn("cell", F.substring("bits", 1, end)).join(found, "cell", "left")
         done.append(placed.where("to is not null").select("_row", "to.shard", "to.depth", "to.shard_bytes"))
         if last:
             break
         rest = save(placed.where("to is null").select("_row", "bytes", "bits"), "shard-rest")
         if rest.isEmpty():
             break
+        start, end = end, min(end + STEP, 2 * KEY_BITS)
     places = done[0]
     for more in done[1:]:
         places = places.unionAll(more)
