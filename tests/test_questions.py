@@ -9,6 +9,7 @@ import pytest
 
 from chorus.operators import audits, questions
 from chorus.plans import queries as q
+from chorus.streaming import lateness
 
 ROOT = "sf0.001"
 
@@ -106,6 +107,17 @@ def test_late_detections_brute_force(spark, data_dir):
     assert got == late
 
 
+def test_lines_that_arrive_at_one_time_are_spread(spark):
+    rows = spark.range(1000).selectExpr("'p' as project", "timestamp_ntz'2025-01-02' as arrived_at", "string(id % 7) as source_file", "id as line_no",
+                                        "date_add(date'2025-01-01', int(id * 37 % 101)) as observation_date")
+    ordered = sorted(rows.collect(), key=lambda r: (r.source_file, r.line_no))
+    best = [None]
+    for r in ordered:
+        best.append(max(filter(None, (best[-1], r.observation_date))))
+    got = lateness.earlier_max(rows, "observation_date", buckets=8)
+    assert {r.line_no: r._earlier_max for r in got.collect()} == {r.line_no: b for r, b in zip(ordered, best)}
+
+
 def test_job_params_merge_later_wins(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     got = {(r.project, r.script, r.job_id): list(r.params) for r in q.job_facts(spark, root).collect()}
