@@ -1,19 +1,21 @@
 """A hashed maximum-entropy language model with class-factored softmax.
 
-log P(text) is the sum over its tokens of log P(class | context) + log P(word | class).
+log P(text) is the sum over its tokens of log P(class | context) + log P(subclass | class, context)
++ log P(word | subclass, context).
 
-The first factor is a softmax over CLASSES word classes. Its features are the word before, the words
-two and three places back (skips) and the pair of the last two, hashed into one weight table.
-It is trained by gradient steps in every partition at once; after each round the changes are
-averaged. The second factor has one weight per word, whose optimum needs no steps: the
-logarithm of the word's smoothed count in the training texts.
+Each factor is a softmax over at most WIDTH choices with the same features: the word before, the
+words two and three places back (skips) and the pair of the last two. A feature is hashed
+together with the class or subclass it chooses within, into one weight table that grows with the
+training texts. The table is trained by gradient steps in every partition at once; after each
+round the changes are averaged. Words with alike neighbours share classes.
 
-A text is lower-cased (A-Z) and split at white space, and ends with one end token. All words the
-training texts do not hold are one symbol per class, with the count 0.
+A text is lower-cased (A-Z) and split at white space, and ends with one end token. The OWN most
+frequent words are told apart by context. The others are first predicted by their last
+three bytes, then have their smoothed share of the words that end alike. All words
+the training texts do not hold are one more word per ending, with the count 0.
 
 Every size here is a limit on the model, not on the data: all words are counted and all
-training texts are learnt from. Words beyond the OWN most frequent ones share their features by
-their last three bytes.
+training texts are learnt from.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import repeat
 
 import numpy as np
@@ -34,39 +36,60 @@ from chorus.llm.common import save, slices
 #: About how many of the most frequent words have counts that every worker holds; other words find theirs by a join.
 DICTIONARY = 1 << 17
 #: Of these, the words with features of their own. The rest have one of ENDINGS, by their spelling.
-OWN = 1 << 12
-ENDINGS = 1 << 12
+OWN = 3 << 10
+ENDINGS = 1 << 10
 UNITS = OWN + ENDINGS
-CLASSES = 16
+#: Choices of one softmax; LEVELS of them lead to every unit, so WIDTH ** LEVELS == UNITS.
+WIDTH, LEVELS = 16, 3
 #: Frequent words that, as neighbours, tell the classes apart.
 ANCHORS = 64
+#: The weight table has at least 2 ** SLOTS[0] rows, and grows with the root of the training tokens to 2 ** SLOTS[1],
+#: which every worker can hold.
+SLOTS = 14, 18
+#: Training tokens per task for each row of that table, so that the changes sent on stay smaller than the texts.
+TOKENS_PER_SLOT = 32
 ROUNDS = 2
 RATE = 0.3
 #: Tokens per gradient step.
 STEP = 1 << 16
 SMOOTH = 0.1
+#: Highest activation of a choice; its exponential must fit 32 bits.
+LARGEST = 80
 END = b""
 BACK = 3
 
 
 @dataclass
 class Model:
-    """Weights of the class softmax, and the class and its log10 total of every unit."""
+    """The tree of classes over the units, and the weights of its softmaxes."""
 
-    classes: np.ndarray
-    totals: np.ndarray
+    choices: np.ndarray  # per level and unit: the choice that leads to it
+    nodes: np.ndarray  # per level and unit: the class in which that choice is made
+    bias: np.ndarray  # per class: the logarithms of its choices' totals
+    totals: np.ndarray  # per unit: log10 of its words' smoothed counts
     weights: np.ndarray
 
+    def slots(self, context: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Rows of the weight table for each token's features within a class."""
+        mixed = (context + (nodes << 40)[:, None]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return (mixed >> np.uint64(65 - len(self.weights).bit_length())).astype(np.int64)
+
+    def logits(self, slots: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        found = np.take(self.bias, nodes, axis=0)
+        for column in slots.T:
+            found += np.take(self.weights, column, axis=0)
+        return np.minimum(found, LARGEST, out=found)
+
     def log10(self, context: np.ndarray, units: np.ndarray) -> np.ndarray:
-        """log10 of P(class | context) / total(class) for tokens; the word's count is left to add."""
-        found = np.empty(len(units))
+        """log10 of P(unit | context) / total(unit) for tokens; the word's count is left to add."""
+        found = -self.totals[units]
         for start in range(0, len(units), STEP):
             part = slice(start, start + STEP)
-            logits = activate(self.weights, context[part])
-            peak = logits.max(axis=1)
-            norm = np.log(np.exp(logits - peak[:, None]).sum(axis=1)) + peak
-            chosen = self.classes[units[part]]
-            found[part] = (logits[np.arange(len(chosen)), chosen] - norm) / np.log(10) - self.totals[chosen]
+            for choices, nodes in zip(self.choices, self.nodes):
+                node, chosen = nodes[units[part]], choices[units[part]]
+                logits = self.logits(self.slots(context[part], node), node)
+                norm = np.log(np.exp(logits).sum(axis=1))
+                found[part] += (logits[np.arange(len(chosen)), chosen] - norm) / np.log(10)
         return found
 
 
@@ -93,7 +116,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     known = frequent.orderBy(F.desc("n"), "word").toArrow()
     words = Dictionary(known.column("word").to_pylist(), known.column("n").to_numpy())
     encoded = save(encode(docs, words), "encoded")
-    model = train(encoded, words, counts)
+    model = train(encoded, words, counts, tokens)
     scored = apply(encoded, model)
     rest = (encoded.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
             .groupBy("row").agg(F.count("n").alias("rare_known"),
@@ -166,8 +189,10 @@ def encode(docs: DataFrame, words: Dictionary) -> DataFrame:
                                 "log_counts double, units binary, rare array<binary>")
 
 
-def train(encoded: DataFrame, words: Dictionary, counts: DataFrame) -> Model:
-    texts = encoded.where("not held_out")
+def train(encoded: DataFrame, words: Dictionary, counts: DataFrame, tokens: int) -> Model:
+    low, high = SLOTS
+    slots = 1 << min(max(round(np.log2(64 * np.sqrt(tokens + 1))), low), high)
+    texts = encoded.where("not held_out").coalesce(-(-tokens // (TOKENS_PER_SLOT * slots)) or 1)
     anchor = np.full(UNITS, ANCHORS - 1)
     anchor[:ANCHORS - 1] = np.arange(ANCHORS - 1)
 
@@ -183,20 +208,17 @@ def train(encoded: DataFrame, words: Dictionary, counts: DataFrame) -> Model:
         return found
 
     found = total(texts, neighbours, np.zeros((UNITS, ANCHORS + 1), np.int64))
-    classes = cluster(found[:, :-1], found[:, -1])
-    # Distinct words per class, for the smoothing of their counts: by unit, the rare words by their endings.
-    distinct = np.bincount(words.units, minlength=UNITS).astype(float)
+    # Distinct words per unit, for the smoothing of their counts; each ending has one more for unknown words.
     spelt = F.pmod(F.crc32(F.expr("substring(word, greatest(length(word) - 2, 1), 3)")), F.lit(ENDINGS))
     every = counts.groupBy(spelt.cast("int").alias("ending")).count().toPandas()
-    distinct[OWN:] = 0
-    distinct[OWN + every["ending"].to_numpy(np.int64)] = every["count"]
-    for word in words.words[:OWN]:
+    distinct = np.zeros(UNITS)
+    distinct[OWN:] = 1
+    distinct[OWN + every["ending"].to_numpy(np.int64)] += every["count"]
+    for unit, word in enumerate(words.words[:OWN]):
+        distinct[unit] = 1
         distinct[ending(word)] -= 1
-    sums = np.bincount(classes, found[:, -1] + SMOOTH * distinct, minlength=CLASSES) + SMOOTH
-    share = np.bincount(classes, found[:, -1], minlength=CLASSES) + 1.0
-    weights = np.zeros(((BACK + 1) * UNITS + 1, CLASSES), np.float32)
-    weights[-1] = np.log(share / share.sum())
-    model = Model(classes, np.log10(sums), weights)
+    sizes = found[:, -1] + SMOOTH * distinct
+    model = plant(arrange(found[:, :-1], found[:, -1]), sizes, slots)
     for turn in range(ROUNDS):
         shared = encoded.sparkSession.sparkContext.broadcast(model)
 
@@ -204,12 +226,29 @@ def train(encoded: DataFrame, words: Dictionary, counts: DataFrame) -> Model:
             return learn(shared.value, batches)
 
         part = texts.where(F.pmod(F.xxhash64("row"), F.lit(ROUNDS)) == turn)
-        change = total(part, steps, np.zeros((len(weights), CLASSES + 1), np.float32))
-        weights = weights + change[:, :-1] / np.maximum(change[:, -1:], 1)
-        model = Model(classes, model.totals, weights)
+        change = total(part, steps, np.zeros((len(model.weights), WIDTH + 1), np.float32))
+        model = replace(model, weights=model.weights + change[:, :-1] / np.maximum(change[:, -1:], 1))
     return model
 
 
+def plant(order: np.ndarray, sizes: np.ndarray, slots: int) -> Model:
+    """An untrained model, which gives each unit its share of all sizes whatever the context."""
+    place = np.empty(UNITS, np.int64)
+    place[order] = np.arange(UNITS)
+    leaves = np.empty(UNITS)
+    leaves[place] = sizes
+    choices, nodes, bias, first = [], [], [], 0
+    for level in range(LEVELS):
+        below = WIDTH ** (LEVELS - level - 1)
+        choices.append(place // below % WIDTH)
+        nodes.append(first + place // below // WIDTH)
+        found = leaves.reshape(-1, WIDTH, below).sum(axis=2)
+        bias.append(found / np.maximum(found.sum(axis=1, keepdims=True), 1e-20))
+        first += len(bias[-1])
+    return Model(np.array(choices), np.array(nodes), np.log(np.maximum(np.concatenate(bias), 1e-20)).astype(np.float32),
+                 np.log10(np.maximum(sizes, 1e-20)), np.zeros((slots, WIDTH), np.float32))
+
+
 def total(texts: DataFrame, work: Callable[[Iterable], np.ndarray], nothing: np.ndarray) -> np.ndarray:
     """The sum of the arrays that `work` makes of each partition, added up in a tree of tasks."""
     shape, kind = nothing.shape, nothing.dtype
@@ -233,40 +272,37 @@ def contexts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def features(flat: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Rows of the weight table for each token: one per word back, and the pair of the last two."""
+    """Numbers of each token's features: one per word back, and the pair of the last two."""
     back = [flat[at - i].astype(np.int64) for i in range(1, BACK + 1)]
-    pair = (back[0] * 40_503 + back[1] * 9_176_263) % UNITS
-    return np.stack([*(b + i * UNITS for i, b in enumerate(back)), pair + BACK * UNITS], axis=1)
-
-
-def activate(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    logits = weights[rows[:, 0]] + weights[-1]
-    for column in range(1, rows.shape[1]):
-        logits += weights[rows[:, column]]
-    return logits
+    return np.stack([*(b + i * UNITS for i, b in enumerate(back)), (BACK + back[0]) * UNITS + UNITS + back[1]], axis=1)
 
 
 def learn(model: Model, batches: Iterable) -> np.ndarray:
     """Adaptive gradient steps over texts: change times tokens seen for each weight row, and the tokens seen."""
-    weights = model.weights.copy()
-    squares = np.ones(weights.shape, np.float32)
-    seen = np.zeros(len(weights))
-    for part, target in joined(batches):
-        slope = activate(weights, part)
-        slope -= slope.max(axis=1, keepdims=True)
-        np.exp(slope, out=slope)
-        slope /= slope.sum(axis=1, keepdims=True)
-        slope[np.arange(len(part)), model.classes[target]] -= 1
-        slope = np.ascontiguousarray(slope.T)
-        push = np.zeros(weights.shape, np.float32)
-        for column, rows in enumerate(part.T):
-            own = slice(column * UNITS, column * UNITS + UNITS)
-            for c in range(CLASSES):
-                push[own, c] = np.bincount(rows - own.start, slope[c], UNITS)
-            seen[own] += np.bincount(rows - own.start, minlength=UNITS)
-        squares += push * push
-        weights -= RATE * push / np.sqrt(squares)
-    return np.column_stack([(weights - model.weights) * seen[:, None], seen])
+    before, model = model.weights, replace(model, weights=model.weights.copy())
+    squares = np.ones(before.shape, np.float32)
+    seen = np.zeros(len(before), np.float32)
+    place = np.empty(len(before), np.int64)
+    for context, target in joined(batches):
+        for choices, nodes in zip(model.choices, model.nodes):
+            slots = model.slots(context, nodes[target])
+            slope = np.exp(model.logits(slots, nodes[target]))
+            slope /= slope.sum(axis=1, keepdims=True)
+            slope[np.arange(len(target)), choices[target]] -= 1
+            used = np.zeros(len(before), bool)
+            used[slots] = True
+            used = np.flatnonzero(used)
+            place[used] = np.arange(len(used))
+            rows = place[slots.T].ravel()
+            push = np.empty((WIDTH, len(used)), np.float32)
+            for choice, column in enumerate(np.ascontiguousarray(slope.T, np.float64)):
+                push[choice] = np.bincount(rows, np.tile(column, slots.shape[1]))
+            push = np.ascontiguousarray(push.T)
+            seen[used] += np.bincount(rows)
+            sums = np.take(squares, used, axis=0) + push * push
+            squares[used] = sums
+            model.weights[used] -= RATE * push / np.sqrt(sums)
+    return np.column_stack([(model.weights - before) * seen[:, None], seen])
 
 
 def joined(batches: Iterable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -284,24 +320,22 @@ def joined(batches: Iterable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield tuple(map(np.concatenate, zip(*held)))
 
 
-def cluster(neighbours: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The class of every unit: k-means on the square roots of its neighbours' shares, weighted by count."""
+def arrange(neighbours: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All units, those with alike neighbours together: halved again and again along the line on which they differ most."""
     neighbours = neighbours[:, :-1]  # the last column counts the words that are no anchors
     share = neighbours.sum(axis=0) / max(neighbours.sum(), 1)
     points = np.sqrt((neighbours + 10 * share) / (neighbours.sum(axis=1, keepdims=True) + 10))
-    heavy = counts.astype(float) + 1e-9
-    near = np.full(len(points), np.inf)
-    centres = []
-    for _ in range(CLASSES):  # spread the first centres: far from the others, and frequent
-        centres.append(points[(np.minimum(near, 1) * heavy).argmax()])
-        near = np.minimum(near, ((points - centres[-1]) ** 2).sum(axis=1))
-    centres = np.array(centres)
-    for _ in range(20):
-        classes = ((centres ** 2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
-        weight = np.bincount(classes, heavy, CLASSES)
-        for c in np.flatnonzero(weight):
-            centres[c] = heavy[classes == c] @ points[classes == c] / weight[c]
-    return classes
+    order, spans = np.arange(len(points)), [(0, len(points))]
+    while spans:
+        start, end = spans.pop()
+        own = order[start:end]
+        weight = counts[own] + 1e-9
+        away = points[own] - weight @ points[own] / weight.sum()
+        line = np.linalg.eigh((away * weight[:, None]).T @ away)[1][:, -1]
+        order[start:end] = own[np.argsort(away @ line, kind="stable")]
+        if end - start > WIDTH:
+            spans += [(start, (start + end) // 2), ((start + end) // 2, end)]
+    return order
 
 
 def apply(encoded: DataFrame, model: Model) -> DataFrame:

@@ -40,18 +40,46 @@ def test_rare_words_are_counted_by_the_join(make_docs, monkeypatch):
     assert few.n_known.tolist() == whole.n_known.tolist()
 
 
-def test_probabilities_sum_to_one():
-    rng = np.random.default_rng(9)
+def small_model():
+    """A model of four words, all of different counts, with random weights."""
     words = lm.Dictionary([b"", b"x", b"y", b"z"], np.array([5, 4, 3, 2]))
-    classes = np.arange(lm.UNITS) % lm.CLASSES
-    counts, distinct = np.bincount(classes[:4], words.counts, lm.CLASSES), np.bincount(classes[:4], minlength=lm.CLASSES)
-    model = lm.Model(classes, np.log10(counts + .1 * distinct + .1), rng.normal(size=((lm.BACK + 1) * lm.UNITS + 1, lm.CLASSES)).astype(np.float32))
+    sizes = np.zeros(lm.UNITS)
+    sizes[:4], sizes[lm.OWN:] = words.counts + lm.SMOOTH, lm.SMOOTH
+    model = lm.plant(np.arange(lm.UNITS), sizes, 1 << 10)
+    model.weights[:] = np.random.default_rng(9).normal(size=model.weights.shape)
+    return words, model
+
+
+def test_probabilities_sum_to_one():
+    words, model = small_model()
     context = lm.features(np.array([0, 0, 0, 1, 2], np.uint16), np.array([4]))
     known = sum(10 ** model.log10(context, np.array([u]))[0] * (words.counts[u] + .1) for u in range(4))
-    unknown = sum(10 ** model.log10(context, np.array([u]))[0] * .1 for u in range(lm.CLASSES))
+    unknown = sum(10 ** model.log10(context, np.array([u]))[0] * .1 for u in range(lm.OWN, lm.UNITS))
     assert known + unknown == pytest.approx(1, abs=1e-5)
 
 
+def test_training_follows_the_gradient():
+    """One step on one token moves the weights of its features, and only those, towards its choices."""
+    _, model = small_model()
+    model.weights[:] = 0
+    flat, at = np.array([0, 1, 2, 3], np.uint16), np.array([3])
+    change = lm.learn(model, [(flat, at)])
+    moved = {int(s) for nodes in model.nodes for s in model.slots(lm.features(flat, at), nodes[flat[at]]).ravel()}
+    assert set(np.flatnonzero(change[:, -1])) == moved
+    before = model.log10(lm.features(flat, at), flat[at])
+    model.weights += change[:, :-1]
+    assert model.log10(lm.features(flat, at), flat[at])[0] > before[0]
+
+
+def test_context_tells_equally_frequent_words_of_a_class_apart(make_docs):
+    """In these invented texts "s0" follows "a" and "s1" follows "b", all four equally often."""
+    rows = [(i, " ".join(random.Random(i).choices(["a s0", "b s1"], k=60))) for i in range(1, 200)]
+    rows += [(1000, "a s0 b s1 " * 20), (2000, "a s1 b s0 " * 20)]
+    got = lm.score(make_docs(rows), F.col("doc_id") >= 1000).toPandas().set_index("doc_id")
+    assert got.base_score[1000] == pytest.approx(got.base_score[2000])
+    assert got.score[1000] > got.score[2000] + 5
+
+
 def test_tables_without_training_texts(make_docs):
     docs = make_docs([(1, "a b"), (2, None)])
     got = lm.score(docs, F.lit(True)).toPandas()
