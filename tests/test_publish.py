@@ -80,3 +80,10 @@ def test_prune_removes_every_table(spark, published):
     for name in publish.REPORTED_TABLES:
         df = publish.published_table(spark, copy, name)
         assert df is None or df.filter(df.project == victim).count() == 0
+
+
+def test_each_project_has_few_files_however_many_tasks_write(spark, tmp_path):
+    rows = spark.range(0, 3000, 1, 10).selectExpr("id", "concat('survey-', id % 30) AS project")
+    written = publish.write_tables({"lines": rows}, str(tmp_path))["lines"]
+    assert written.count() == 3000 and written.select("project").distinct().count() == 30
+    assert len(list(tmp_path.glob("lines/project=*/*.parquet"))) < 2 * 30
