@@ -48,10 +48,14 @@ ANCHORS = 64
 SLOTS = 14, 18
 #: Training tokens per task for each row of that table, so that the changes sent on stay smaller than the texts.
 TOKENS_PER_SLOT = 32
+#: Tasks that add up what the others have learnt.
+PIECES = 64
 ROUNDS = 2
 RATE = 0.3
 #: Tokens per gradient step.
 STEP = 1 << 16
+#: Tokens whose arrays fit a processor's cache.
+BLOCK = 1 << 12
 SMOOTH = 0.1
 #: Highest activation of a choice; its exponential must fit 32 bits.
 LARGEST = 80
@@ -76,15 +80,17 @@ class Model:
 
     def logits(self, slots: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         found = np.take(self.bias, nodes, axis=0)
-        for column in slots.T:
-            found += np.take(self.weights, column, axis=0)
+        for start in range(0, len(found), BLOCK):
+            part = found[start:start + BLOCK]
+            for column in slots[start:start + BLOCK].T:
+                part += np.take(self.weights, column, axis=0)
         return np.minimum(found, LARGEST, out=found)
 
     def log10(self, context: np.ndarray, units: np.ndarray) -> np.ndarray:
         """log10 of P(unit | context) / total(unit) for tokens; the word's count is left to add."""
         found = -self.totals[units]
-        for start in range(0, len(units), STEP):
-            part = slice(start, start + STEP)
+        for start in range(0, len(units), BLOCK):
+            part = slice(start, start + BLOCK)
             for choices, nodes in zip(self.choices, self.nodes):
                 node, chosen = nodes[units[part]], choices[units[part]]
                 logits = self.logits(self.slots(context[part], node), node)
@@ -250,14 +256,22 @@ def plant(order: np.ndarray, sizes: np.ndarray, slots: int) -> Model:
 
 
 def total(texts: DataFrame, work: Callable[[Iterable], np.ndarray], nothing: np.ndarray) -> np.ndarray:
-    """The sum of the arrays that `work` makes of each partition, added up in a tree of tasks."""
-    shape, kind = nothing.shape, nothing.dtype
+    """The sum of the arrays that `work` makes of each partition.
+
+    Their rows are dealt to PIECES tasks, each of which adds up its own, so every array is sent on only once.
+    """
+    kind = nothing.dtype
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_arrays([pa.array([work(map(contexts, slices(batches))).astype(kind).tobytes()], pa.binary())], ["sum"])
+        for number, piece in enumerate(np.array_split(work(map(contexts, slices(batches))).astype(kind), PIECES)):
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([piece.tobytes()], pa.binary())], ["piece", "sum"])
 
-    sums = texts.select("units").mapInArrow(run, "sum binary").rdd.map(lambda row: np.frombuffer(row[0], kind).reshape(shape))
-    return sums.treeAggregate(nothing, np.add, np.add, depth=3)
+    pieces = texts.select("units").mapInArrow(run, "piece int, sum binary").rdd.map(lambda row: (row[0], np.frombuffer(row[1], kind)))
+    whole = nothing.copy()
+    parts = np.array_split(whole, PIECES)
+    for number, found in pieces.reduceByKey(np.add, PIECES).collect():
+        parts[number][:] = found.reshape(parts[number].shape)
+    return whole
 
 
 def contexts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -294,14 +308,18 @@ def learn(model: Model, batches: Iterable) -> np.ndarray:
             used = np.flatnonzero(used)
             place[used] = np.arange(len(used))
             rows = place[slots.T].ravel()
-            push = np.empty((WIDTH, len(used)), np.float32)
-            for choice, column in enumerate(np.ascontiguousarray(slope.T, np.float64)):
-                push[choice] = np.bincount(rows, np.tile(column, slots.shape[1]))
+            push, spread = np.empty((WIDTH, len(used)), np.float32), np.empty(slots.T.shape)
+            for choice, column in enumerate(np.ascontiguousarray(slope.T)):
+                spread[:] = column
+                push[choice] = np.bincount(rows, spread.ravel())
             push = np.ascontiguousarray(push.T)
             seen[used] += np.bincount(rows)
-            sums = np.take(squares, used, axis=0) + push * push
+            sums = np.take(squares, used, axis=0)
+            sums += push * push
             squares[used] = sums
-            model.weights[used] -= RATE * push / np.sqrt(sums)
+            push *= RATE
+            push /= np.sqrt(sums, out=sums)
+            model.weights[used] -= push
     return np.column_stack([(model.weights - before) * seen[:, None], seen])
 
 

@@ -85,3 +85,14 @@ def test_tables_without_training_texts(make_docs):
     got = lm.score(docs, F.lit(True)).toPandas()
     assert got.n_known.tolist() == [0, 0] and np.isfinite(got.score).all()
     assert lm.score(docs.limit(0), F.lit(False)).count() == 0
+
+
+def test_what_tasks_learn_is_sent_on_once(spark):
+    """The arrays of many tasks are added up in one step after them, not in several that each write them again."""
+    texts = spark.range(40, numPartitions=20).select(F.expr("unhex(repeat('0100', int(id)))").alias("units"))
+    spark.sparkContext.setJobGroup("sum", "sum")
+    found = lm.total(texts, lambda batches: np.bincount(np.concatenate([flat[at] for flat, at in batches]), minlength=100), np.zeros(100, np.int64))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found.tolist() == [0, sum(range(40))] + [0] * 98
+    status = spark.sparkContext.statusTracker()
+    assert [len(status.getJobInfo(job).stageIds) for job in status.getJobIdsForGroup("sum")] == [2]
