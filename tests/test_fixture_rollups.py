@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from chorus.functions.text import spot_key, spot_key_usable
 from chorus.operators import clean as C
 from chorus.operators import projects, rollups
 from chorus.plans.catalogue import Catalogue
@@ -135,3 +136,19 @@ def test_colocated_spots(spark):
     cat = Catalogue(spark, tables=build(spark, extra={"geo_points": geo}))
     (row,) = places.colocated_spots(cat.placed).collect()
     assert (row.geo_key, row.spot_count, row.spots) == ("28.54100:77.16950", 2, ["demo/sitea", "demo/siteb"])
+
+
+def test_spot_text_is_folded_once_to_filter_lines(spark):
+    lines = spark.createDataFrame([("Site A",)], "spot string")
+
+    def folds(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("translate(")
+
+    key = lines.select(spot_key(F.col("spot")).alias("spot_key"))
+    assert folds(key.filter(spot_key_usable(F.col("spot_key"))).select(F.lit(1))) <= folds(key)
+
+
+@pytest.mark.parametrize("key, usable", [("sitea", True), ("", False), ("nan", False), ("none", False), (None, False)])
+def test_usable_spot_keys(spark, key, usable):
+    (row,) = spark.createDataFrame([(key,)], "spot_key string").select(spot_key_usable(F.col("spot_key")).alias("ok")).collect()
+    assert row.ok is usable
