@@ -152,3 +152,20 @@ def test_spot_text_is_folded_once_to_filter_lines(spark):
 def test_usable_spot_keys(spark, key, usable):
     (row,) = spark.createDataFrame([(key,)], "spot_key string").select(spot_key_usable(F.col("spot_key")).alias("ok")).collect()
     assert row.ok is usable
+
+
+def test_spot_summary_counts_labels_and_files(spark):
+    lines = [("demo", "a", label, name, dt.date(2025, 1, day), floor) for label, name, day, floor in
+             [("B", "1.wav", 3, 0.1), ("A", "1.wav", 2, None), ("B", "2.wav", 5, 0.2), ("A", None, 4, 0.1), ("C", "2.wav", 1, 0.1)]]
+    clean = spark.createDataFrame(lines, "project string, spot_key string, spot_label string, filename string, observation_date date, min_confidence double")
+    clean = clean.withColumn("scientific_name", F.lit("Turdus merula"))
+    daily = rollups.spot_species_daily(clean)
+    nothing = spark.createDataFrame([], "project string, spot_key string, file_count bigint")
+    spots = rollups.spot_rollup(clean, daily.select(*rollups.SPOT_SPECIES).distinct(), daily, nothing)
+    # Lines are only summed: an aggregate that keeps their texts would sort them all.
+    assert "mode(" not in spots._jdf.queryExecution().optimizedPlan().toString()
+    (row,) = spots.collect()
+    assert (row.spot_label, row.label_variants) == ("A", ["A", "B", "C"])
+    assert (row.total_detections, row.recording_count, row.active_days) == (5, 2, 5)
+    assert (row.first_recording_date, row.last_recording_date) == (dt.date(2025, 1, 1), dt.date(2025, 1, 5))
+    assert (row.confidence_floor, row.heterogeneous_floor) == (0.2, True)
