@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chorus.functions.text import spot_key, spot_key_usable
 from chorus.operators import clean as C
 from chorus.operators import projects, rollups
+from chorus.operators.species import project_names
 from chorus.plans.catalogue import Catalogue
 from fixture_tables import LINES, build, detection_rows
 
@@ -169,3 +170,11 @@ def test_spot_summary_counts_labels_and_files(spark):
     assert (row.total_detections, row.recording_count, row.active_days) == (5, 2, 5)
     assert (row.first_recording_date, row.last_recording_date) == (dt.date(2025, 1, 1), dt.date(2025, 1, 5))
     assert (row.confidence_floor, row.heterogeneous_floor) == (0.2, True)
+
+
+def test_species_names_come_from_the_spot_rows(spark):
+    rows = spark.createDataFrame([("demo", "a", "x", "First", None), ("demo", "b", "x", "Second", "LC"), ("demo", "c", "x", None, "NT"),
+                                  ("demo", "a", "y", None, None)],
+                                 "project string, spot_key string, scientific_name string, common_name string, iucn_category string")
+    got = {r.scientific_name: (r.common_name, r.category) for r in project_names(rows).collect()}
+    assert got == {"x": ("First", "LC"), "y": (None, None)}
