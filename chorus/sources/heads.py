@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 HEAD_BYTES = 1 << 16
 
 
-def read_heads(spark: SparkSession, folder: str, size: int = HEAD_BYTES, pattern: str = "*") -> DataFrame:
+def read_heads(spark: SparkSession, folder: str, size: int = HEAD_BYTES, pattern: str = "*",
+               compression: str | None = None) -> DataFrame:
     """(file, length, modification_time, head) of the files below a folder whose name fits; only their first bytes are read.
 
-    A file that can't be opened has a null head.
+    A file that can't be opened has a null head. With `compression` "detect", files compressed according to their names are unpacked.
     """
     found = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", pattern).load(folder)
              .select(F.col("path").alias("file"), "length", "modificationTime"))
@@ -29,7 +30,7 @@ def read_heads(spark: SparkSession, folder: str, size: int = HEAD_BYTES, pattern
                 try:
                     local = name.startswith("file:")
                     store, path = (fs.LocalFileSystem(), name[5:]) if local else fs.FileSystem.from_uri(quote(name, ":/"))
-                    with store.open_input_file(path) as file:
+                    with store.open_input_stream(path, compression=compression) as file:
                         heads.append(file.read(size))
                 except OSError:
                     heads.append(None)
